@@ -110,7 +110,7 @@ def new_rows(master: DataFrame, source: DataFrame,
     """Source rows whose key matches no master row; NULL keys always count."""
     master_keys = _keyed(master, spec.key).select(spec.key)
     matched_none = _keyed(source, spec.key).join(master_keys, spec.key, "left_anti")
-    return matched_none.unionByName(_unkeyed(source, spec.key))
+    return matched_none.select(*source.columns).unionByName(_unkeyed(source, spec.key))
 
 
 def retained_rows(master: DataFrame, source: DataFrame,
@@ -118,7 +118,7 @@ def retained_rows(master: DataFrame, source: DataFrame,
     """Master rows that no source row matches; NULL keys always count."""
     source_keys = _keyed(source, spec.key).select(spec.key)
     untouched = _keyed(master, spec.key).join(source_keys, spec.key, "left_anti")
-    return untouched.unionByName(_unkeyed(master, spec.key))
+    return untouched.select(*master.columns).unionByName(_unkeyed(master, spec.key))
 
 
 def cardinality_violations(master: DataFrame, source: DataFrame,
