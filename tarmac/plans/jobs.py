@@ -16,7 +16,7 @@ from tarmac import airports as A
 from tarmac.functions import (empty_to_null, null_default, parse_double, parse_int,
                               province_from_region, upper_text)
 from tarmac.operators import duplicates, ingest, merge
-from tarmac.plans import refresh
+from tarmac.plans import refresh, replay
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
 from tarmac.sources.feed import as_timestamp, feed_records, read_table
@@ -285,3 +285,11 @@ def staging_resume_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     if result is None or result.status != "ok":
         return _failed_master(spark)
     return refresh.merged_master(spark, wh, result.master_version)
+
+
+def feed_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The master after applying every landed feed file in snapshot order."""
+    wh = Warehouse(work_dir(spark, "replay"))
+    result = replay.replay(spark, read_table(spark, folder, "airport_feed"),
+                           _master(spark, folder), wh, order="snapshot")
+    return result.master(spark)
