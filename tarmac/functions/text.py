@@ -51,9 +51,11 @@ def upper_text(c) -> Column:
     """Upper-case one character at a time.
 
     Text without a multi-character case (nearly all of it) takes Spark's
-    ``upper`` directly. Otherwise the text is cut into runs of ordinary
-    characters, upper-cased with ``upper``, and single special characters,
-    mapped with ``translate``; all of it stays in JVM expressions.
+    ``upper`` directly; the test removes those characters with ``translate``
+    (one table lookup per character) and compares. Otherwise the text is cut
+    into runs of ordinary characters, upper-cased with ``upper``, and single
+    special characters, mapped with ``translate``; all of it stays in JVM
+    expressions.
     """
     c = _col(c)
     tokens = F.regexp_extract_all(c, F.lit(_TOKEN_PATTERN), 1)
@@ -62,7 +64,8 @@ def upper_text(c) -> Column:
         lambda t: F.when(t.rlike(f"\\A{_MULTI_CLASS}\\z"),
                          F.translate(t, _MULTI_SOURCES, _MULTI_TARGETS))
         .otherwise(F.upper(t)))
-    return F.when(c.rlike(_MULTI_CLASS), F.array_join(mapped, "")).otherwise(F.upper(c))
+    plain = F.translate(c, _MULTI_SOURCES, "") == c
+    return F.when(plain, F.upper(c)).otherwise(F.array_join(mapped, ""))
 
 
 def province_from_region(region, country) -> Column:
