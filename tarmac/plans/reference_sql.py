@@ -370,3 +370,14 @@ BY_NAME = {
     "run_report": RUN_REPORT,
     "staging_resume_merge": STAGING_RESUME_MERGE,
 }
+
+
+def merge_sql(source_sql: str, target: str, run_ts: str) -> str:
+    """The merge of normalised source rows into ``target`` (a table or subquery)."""
+    return _merge(source_sql, target, run_ts)
+
+
+def feed_source_sql(where: str) -> str:
+    """Normalised staged rows of the distinct feed records that satisfy ``where``."""
+    return (f"SELECT {_NORMALIZE_SELECT} FROM (SELECT {_STAGING_SELECT} FROM "
+            f"(SELECT DISTINCT * FROM airport_feed WHERE {where}) r) st WHERE id IS NOT NULL")

@@ -22,6 +22,7 @@ required names.
 
 from __future__ import annotations
 
+import fnmatch
 import re
 import sys
 from collections.abc import Iterator
@@ -115,13 +116,40 @@ def _decode(content: bytes) -> str:
     return bytes(content).decode("utf-8", errors="replace")
 
 
+def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[str]:
+    """Names of zero-byte files under ``path``, which Spark's file sources skip."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = []
+    listing = fs.listFiles(hpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith(("_", ".")) \
+                and (glob is None or fnmatch.fnmatch(name, glob)):
+            names.append(name)
+    return names
+
+
 def read_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file under ``path``: ``file_name`` and ``content`` bytes."""
+    """One row per file under ``path``: ``file_name`` and ``content`` bytes.
+
+    Empty files are included with empty content: a delivered empty file must
+    still be reported, and the file source alone would drop it.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(path)
-    return df.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+    df = reader.load(path).select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+    empty = _empty_files(spark, path, glob)
+    if empty:
+        df = df.unionByName(spark.createDataFrame(
+            [(name, bytearray()) for name in empty], "file_name string, content binary"))
+    return df
 
 
 # --- record scan ------------------------------------------------------------
