@@ -54,4 +54,21 @@ def feed_records(feed: DataFrame, snapshot_date=None, columns=None,
     if columns is not None:
         wanted = list(dict.fromkeys([*RECORD_KEY, *columns]))
         feed = feed.select(*wanted)
-    return feed.dropDuplicates(list(RECORD_KEY))
+    return distinct_records(feed)
+
+
+def distinct_records(feed: DataFrame) -> DataFrame:
+    """One row per ``(feed_file, line_no)``, keeping any one of its copies.
+
+    Written as a grouping that keeps one struct per key rather than
+    ``dropDuplicates``: Spark cannot hash-aggregate ``first`` over text and
+    falls back to sorting both sides of the shuffle, while this plan hashes
+    and still combines copies map-side before the shuffle.
+    """
+    others = [c for c in feed.columns if c not in RECORD_KEY]
+    if not others:
+        return feed.distinct()
+    kept = (feed.groupBy(*RECORD_KEY)
+            .agg(F.any_value(F.struct(*others)).alias("_record"))
+            .select(*RECORD_KEY, "_record.*"))
+    return kept.select(*feed.columns)

@@ -36,7 +36,7 @@ from tarmac.operators import ingest
 from tarmac.plans import refresh
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
-from tarmac.sources.feed import RECORD_KEY
+from tarmac.sources.feed import distinct_records
 
 log = logging.getLogger("tarmac.stream")
 
@@ -79,7 +79,7 @@ def _files_taken_before(spark: SparkSession, root: str, epoch: int) -> DataFrame
 
 
 def _new_records(spark: SparkSession, batch: DataFrame, root: str, epoch: int) -> DataFrame:
-    records = batch.dropDuplicates(list(RECORD_KEY))
+    records = distinct_records(batch)
     taken = _files_taken_before(spark, root, epoch)
     if taken is not None:
         records = records.join(taken, "feed_file", "left_anti")
@@ -177,7 +177,7 @@ def upsert_handler(wh: Warehouse, initial_master: DataFrame,
 
 def _apply_file(spark, batch, row, wh, initial_master, before_publish):
     name = row["feed_file"]
-    records = batch.where(F.col("feed_file") == name).dropDuplicates(list(RECORD_KEY))
+    records = distinct_records(batch.where(F.col("feed_file") == name))
     meta = {"feed_file": name, "label": name, "snapshot_date": str(row["snapshot_date"])}
     staging_version, counts = refresh.stage(spark, records, wh, meta)
     if before_publish is not None:
