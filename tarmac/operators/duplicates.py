@@ -33,8 +33,11 @@ def source_duplicate_keys(staged: DataFrame, master: DataFrame, file_col: str =
     repeated = (staged.where(F.col(spec.key).isNotNull())
                 .groupBy(file_col, spec.key).agg(F.count(F.lit(1)).alias("rows"))
                 .where(F.col("rows") > 1))
-    master_keys = (master.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
-                   .withColumn("in_master", F.lit(True)))
-    return (repeated.join(master_keys, spec.key, "left")
+    # Only the repeated keys are looked up in the master (a semi-join against a
+    # short list), so the master's keys are scanned but never de-duplicated.
+    held = (repeated.select(spec.key).distinct()
+            .join(master.select(spec.key), spec.key, "left_semi")
+            .withColumn("in_master", F.lit(True)))
+    return (repeated.join(held, spec.key, "left")
             .select(file_col, spec.key, "rows",
                     F.coalesce(F.col("in_master"), F.lit(False)).alias("in_master")))

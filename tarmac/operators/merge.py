@@ -125,14 +125,18 @@ def cardinality_violations(master: DataFrame, source: DataFrame,
                            spec: MergeSpec = AIRPORT_MERGE) -> DataFrame:
     """Keys held by at least one master row and at least two source rows.
 
-    Both sides are counted per key first (map-side partial aggregation keeps
-    a hot key to one row per task), then the two small count tables join.
+    Source keys are counted first (map-side partial aggregation keeps a hot
+    key to one row per task) and only the repeated ones are kept, normally a
+    handful. Master keys are then semi-joined against that short list, so
+    the master is scanned for its key column but never grouped or shuffled
+    as a whole.
     """
     source_counts = (_keyed(source, spec.key).groupBy(spec.key)
                      .agg(F.count(F.lit(1)).alias("source_rows"))
                      .where(F.col("source_rows") > 1))
-    target_counts = (_keyed(master, spec.key).groupBy(spec.key)
-                     .agg(F.count(F.lit(1)).alias("target_rows")))
+    target_counts = (_keyed(master, spec.key).select(spec.key)
+                     .join(source_counts.select(spec.key), spec.key, "left_semi")
+                     .groupBy(spec.key).agg(F.count(F.lit(1)).alias("target_rows")))
     return (target_counts.join(source_counts, spec.key, "inner")
             .select(spec.key, "target_rows", "source_rows"))
 
@@ -166,7 +170,7 @@ def _apply_changes(joined: DataFrame, master_columns, run_ts,
 
 
 def insert_keys(master: DataFrame, source: DataFrame, spec: MergeSpec = AIRPORT_MERGE,
-                first_id=None, id_col: str = "id") -> DataFrame:
+                first_id=None, id_col: str = "id", max_id: int | None = None) -> DataFrame:
     """Unmatched source rows numbered with fresh ids in ``id_col``.
 
     ids are consecutive above the master's highest id (0 for an empty
@@ -178,9 +182,9 @@ def insert_keys(master: DataFrame, source: DataFrame, spec: MergeSpec = AIRPORT_
 
 
 def _insert_rows(master: DataFrame, source: DataFrame, run_ts, spec: MergeSpec,
-                 first_id=None) -> DataFrame:
+                 first_id=None, max_id: int | None = None) -> DataFrame:
     """New master rows for unmatched source rows, with fresh ids and audit values."""
-    numbered = insert_keys(master, source, spec, first_id, id_col="_new_id")
+    numbered = insert_keys(master, source, spec, first_id, id_col="_new_id", max_id=max_id)
     fields = {f.name: f.dataType for f in master.schema.fields}
     outputs = []
     for name, dtype in fields.items():
@@ -220,7 +224,7 @@ def merge_update(master: DataFrame, source: DataFrame, run_ts,
 
 def merge_upsert(master: DataFrame, source: DataFrame, run_ts,
                  spec: MergeSpec = AIRPORT_MERGE, first_id=None,
-                 check: bool = True) -> DataFrame:
+                 check: bool = True, max_id: int | None = None) -> DataFrame:
     """The merged master: one row per master row plus one per inserted row.
 
     Adds ``action`` (``insert``, ``update``, ``unchanged`` or ``retained``).
@@ -235,7 +239,7 @@ def merge_upsert(master: DataFrame, source: DataFrame, run_ts,
     joined = joined_with_source(master, source, spec)
     matched_or_kept = _apply_changes(joined, master.columns, run_ts, spec)
     null_keys = _unkeyed(master, spec.key).withColumn("action", F.lit("retained"))
-    inserted = _insert_rows(master, source, run_ts, spec, first_id)
+    inserted = _insert_rows(master, source, run_ts, spec, first_id, max_id)
     return matched_or_kept.unionByName(null_keys).unionByName(inserted)
 
 

@@ -131,17 +131,20 @@ def stage(spark: SparkSession, records: DataFrame, wh: Warehouse, meta: dict | N
 
 def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
                       wh: Warehouse, run_ts, first_id=None, meta: dict | None = None,
-                      carry_history: bool = False) -> RunResult:
+                      carry_history: bool = False, max_id: int | None = None) -> RunResult:
     """Merge staged rows into ``master`` and publish the result.
 
     With ``carry_history`` the master carries ``history_action``, the
     strongest action any earlier run took on the row, and it is updated with
-    this run's action.
+    this run's action. ``max_id`` is the master's highest id when known; the
+    published snapshot records its own, counted while it is written.
     """
     run_ts = as_timestamp(run_ts)
     source = A.normalize_source(staged)
+    if max_id is None:
+        max_id = known_max_id(spark, wh)
     try:
-        merged = merge_upsert(master, source, run_ts, first_id=first_id)
+        merged = merge_upsert(master, source, run_ts, first_id=first_id, max_id=max_id)
     except MergeCardinalityError as err:
         log.warning("run refused, nothing published: %s", err)
         return RunResult("failed", run_ts, failed_keys=err.keys, label=(meta or {}).get("label"))
@@ -151,9 +154,11 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     stats = Observation("merge_counts")
     observed = merged.observe(stats,
                               F.count_if(F.col("action") == "update").alias("updated"),
-                              F.count_if(F.col("action") == "insert").alias("inserted"))
+                              F.count_if(F.col("action") == "insert").alias("inserted"),
+                              F.max("id").alias("max_id"))
     version = snapshots.publish(observed, wh.master,
-                                {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")})
+                                {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")},
+                                late_meta=lambda: {"max_id": stats.get["max_id"]})
     counts = stats.get
     result = RunResult("ok", run_ts, updated=int(counts["updated"] or 0),
                        inserted=int(counts["inserted"] or 0), master_version=version,
@@ -163,6 +168,17 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     return result
 
 
+def known_max_id(spark: SparkSession, wh: Warehouse):
+    """The highest id of the latest published master, from its commit marker."""
+    version = snapshots.latest_version(spark, wh.master)
+    if version is None:
+        return None
+    value = snapshots.metadata(spark, wh.master, version).get("max_id", "unknown")
+    if value == "unknown":
+        return None
+    return 0 if value is None else int(value)
+
+
 def _stronger(a, b):
     rank = F.create_map(*[x for k, v in ACTION_RANK.items() for x in (F.lit(k), F.lit(v))])
     return F.when(a.isNull(), b).when(rank[a] >= rank[b], a).otherwise(b)

@@ -9,7 +9,10 @@ inserted the row, else ``update`` if some run updated it, else ``unchanged``
 if some run matched it, else ``retained``.
 
 Only the list of files (one small row per file) reaches the driver; each
-run's work is a set of Spark jobs over that file's records.
+run's work is a set of Spark jobs over that file's records. The feed is
+de-duplicated once and written partitioned by file in the warehouse, so each
+run reads only its own file's partition instead of scanning the whole feed
+again: the replay costs one pass over the feed plus one pass per file.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import refresh
 from tarmac.plans.refresh import RunResult, Warehouse
-from tarmac.sources.feed import feed_records
+from tarmac.sources.feed import distinct_records
 
 log = logging.getLogger("tarmac.replay")
 
@@ -60,12 +63,19 @@ def feed_file_list(feed: DataFrame, order: str = "snapshot") -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: tuple(r[k] for k in keys))
 
 
-def run_file(spark: SparkSession, feed: DataFrame, file: dict, wh: Warehouse,
+def partition_by_file(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Distinct feed records written once, partitioned by ``feed_file``."""
+    root = f"{wh.root.rstrip('/')}/records_by_file"
+    distinct_records(feed).write.partitionBy("feed_file").parquet(root)
+    return spark.read.schema(feed.schema).parquet(root)
+
+
+def run_file(spark: SparkSession, by_file: DataFrame, file: dict, wh: Warehouse,
              initial_master: DataFrame | None = None) -> RunResult:
-    """Apply one feed file to the warehouse's current master."""
+    """Apply one feed file (its records already distinct) to the current master."""
     landed: dt.datetime = file["landed_at"]
     run_ts = landed.replace(microsecond=0)
-    records = feed_records(feed, feed_files=[file["feed_file"]])
+    records = by_file.where(F.col("feed_file") == file["feed_file"])
     result = refresh.run_refresh(
         spark, records, wh, run_ts, initial_master=initial_master,
         meta={"feed_file": file["feed_file"], "label": file["feed_file"],
@@ -81,8 +91,10 @@ def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh:
            order: str = "snapshot") -> ReplayResult:
     """Apply every file of ``feed`` in ``order`` and return what each run did."""
     out = ReplayResult(wh)
-    for file in feed_file_list(feed, order):
-        out.runs.append(run_file(spark, feed, file, wh, initial_master))
+    files = feed_file_list(feed, order)
+    by_file = partition_by_file(spark, feed, wh)
+    for file in files:
+        out.runs.append(run_file(spark, by_file, file, wh, initial_master))
     if refresh.snapshots.latest_version(spark, wh.master) is None:
         # Nothing applied: publish the starting master, every row retained.
         refresh.snapshots.publish(

@@ -100,11 +100,13 @@ def metadata(spark: SparkSession, root: str, version: int) -> dict:
 
 
 def publish(df: DataFrame, root: str, meta: dict | None = None,
-            partitions: int | None = None) -> int:
+            partitions: int | None = None, late_meta=None) -> int:
     """Write ``df`` as the next snapshot under ``root`` and return its number.
 
     The number is one above every folder present, committed or not, so a
     half-written folder of a failed run is never reused or read.
+    ``late_meta`` is called after the data is written and its result added to
+    the commit marker (for figures observed during the write).
     """
     spark = df.sparkSession
     taken = [v for v, _ in _versions(spark, root)]
@@ -112,8 +114,10 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
     target = snapshot_path(root, version)
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(f"{target}/data")
-    write_text(spark, f"{target}/{MARKER}", json.dumps({"version": version, **(meta or {})},
-                                                       default=str, sort_keys=True))
+    extra = late_meta() if late_meta is not None else {}
+    write_text(spark, f"{target}/{MARKER}",
+               json.dumps({"version": version, **(meta or {}), **extra},
+                          default=str, sort_keys=True))
     return version
 
 
