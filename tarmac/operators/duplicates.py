@@ -41,3 +41,32 @@ def source_duplicate_keys(staged: DataFrame, master: DataFrame, file_col: str =
     return (repeated.join(held, spec.key, "left")
             .select(file_col, spec.key, "rows",
                     F.coalesce(F.col("in_master"), F.lit(False)).alias("in_master")))
+
+
+def near_miss_keys(staged: DataFrame, master: DataFrame, file_col: str = "feed_file",
+                   spec: MergeSpec = AIRPORT_MERGE) -> DataFrame:
+    """Staged keys that match no master key exactly but do after trimming or case-folding.
+
+    Keys match by plain equality, so ``'kjfk'`` or ``' KJFK'`` against a
+    master ``'KJFK'`` is inserted as a new row on every run; this report
+    lists such pairs per file with the kind of difference (``case``,
+    ``spaces`` or ``case_and_spaces``) and the staged rows involved. Both
+    sides are reduced to distinct exact keys before they meet on the folded
+    key, so a folded key shared by many rows costs one pair per distinct
+    spelling, not per row.
+    """
+    def fold(c):
+        return F.upper(F.trim(c))
+
+    master_keys = master.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    staged_keys = (staged.where(F.col(spec.key).isNotNull())
+                   .groupBy(file_col, spec.key).agg(F.count(F.lit(1)).alias("rows"))
+                   .join(master_keys, spec.key, "left_anti")
+                   .withColumnRenamed(spec.key, "ident")
+                   .withColumn("_fold", fold(F.col("ident"))))
+    folded_master = master_keys.withColumn("_fold", fold(F.col(spec.key)))
+    pairs = staged_keys.join(folded_master, "_fold")
+    kind = (F.when(F.upper(F.col("ident")) == F.upper(F.col(spec.key)), F.lit("case"))
+            .when(F.trim(F.col("ident")) == F.trim(F.col(spec.key)), F.lit("spaces"))
+            .otherwise(F.lit("case_and_spaces")))
+    return pairs.select(file_col, "ident", spec.key, kind.alias("kind"), "rows")

@@ -293,3 +293,19 @@ def feed_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     result = replay.replay(spark, read_table(spark, folder, "airport_feed"),
                            _master(spark, folder), wh, order="snapshot")
     return result.master(spark)
+
+
+def near_miss_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged identifiers that differ from a master identifier only in case or spaces."""
+    records = _records(spark, folder, ["id", "ident"])
+    source = records.where(~ingest.key_rejected()).select(
+        "feed_file", empty_to_null("ident").alias("identifier"))
+    return duplicates.near_miss_keys(source, _master(spark, folder))
+
+
+def master_change_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every master row version written while replaying all landed feed files."""
+    wh = Warehouse(work_dir(spark, "change-log"))
+    result = replay.replay(spark, read_table(spark, folder, "airport_feed"),
+                           _master(spark, folder), wh, order="snapshot")
+    return result.change_log(spark)

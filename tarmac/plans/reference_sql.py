@@ -336,6 +336,21 @@ FROM r
 
 STAGING_RESUME_MERGE = _merge(_STAGING_SOURCE, "airport_master", "2026-03-01 01:00:00")
 
+NEAR_MISS_KEYS = f"""
+WITH st AS (SELECT feed_file, NULLIF(ident, '') AS identifier FROM ({_RECORDS}) r
+            WHERE ({_int('id')}) IS NOT NULL),
+mk AS (SELECT DISTINCT identifier FROM airport_master WHERE identifier IS NOT NULL),
+sk AS (SELECT feed_file, identifier AS ident, count(*) AS n FROM st
+       WHERE identifier IS NOT NULL AND identifier NOT IN (SELECT identifier FROM mk)
+       GROUP BY 1, 2)
+SELECT sk.feed_file, sk.ident, mk.identifier,
+       CASE WHEN upper(sk.ident) = upper(mk.identifier) THEN 'case'
+            WHEN trim(sk.ident) = trim(mk.identifier) THEN 'spaces'
+            ELSE 'case_and_spaces' END AS kind,
+       CAST(sk.n AS BIGINT) AS rows
+FROM sk JOIN mk ON upper(trim(sk.ident)) = upper(trim(mk.identifier))
+"""
+
 #: Reference SQL by job name.
 BY_NAME = {
     "parse_int": PARSE_INT,
@@ -369,6 +384,7 @@ BY_NAME = {
     "initial_load": INITIAL_LOAD,
     "run_report": RUN_REPORT,
     "staging_resume_merge": STAGING_RESUME_MERGE,
+    "near_miss_keys": NEAR_MISS_KEYS,
 }
 
 

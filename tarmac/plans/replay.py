@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac import airports as A
 from tarmac.plans import refresh
 from tarmac.plans.refresh import RunResult, Warehouse
 from tarmac.sources.feed import distinct_records
@@ -51,6 +52,10 @@ class ReplayResult:
         """The master after the last run, with the action taken over all runs."""
         return refresh.merged_master(spark, self.warehouse, history=True)
 
+    def change_log(self, spark: SparkSession) -> DataFrame:
+        """Every version a run wrote: see :func:`change_log`."""
+        return change_log(spark, self.warehouse)
+
 
 def feed_file_list(feed: DataFrame, order: str = "snapshot") -> list[dict]:
     """Distinct files with their snapshot date and landing time, in apply order."""
@@ -101,3 +106,32 @@ def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh:
             initial_master.withColumn("action", F.lit("retained"))
             .withColumn("history_action", F.lit("retained")), wh.master, {"empty_replay": True})
     return out
+
+
+def change_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every inserted or updated master row version, with the run that wrote it.
+
+    A type-1 master keeps only the latest values; the numbered snapshots keep
+    the rest. One row per master row and published snapshot whose run
+    inserted or updated it, with the snapshot number and the feed file of
+    the run. Each snapshot is read with a pushed-down filter on ``action``.
+    """
+    parts = []
+    for version in refresh.snapshots.committed_versions(spark, wh.master):
+        meta = refresh.snapshots.metadata(spark, wh.master, version)
+        if not meta.get("feed_file"):
+            continue
+        parts.append(refresh.snapshots.read(spark, wh.master, version)
+                     .where(F.col("action").isin("insert", "update"))
+                     .select(*A.MASTER_COLUMNS, "action",
+                             F.lit(version).cast("bigint").alias("snapshot"),
+                             F.lit(meta["feed_file"]).alias("feed_file")))
+    if not parts:
+        return spark.createDataFrame([], A.MASTER_SCHEMA).select(
+            *A.MASTER_COLUMNS, F.lit(None).cast("string").alias("action"),
+            F.lit(None).cast("bigint").alias("snapshot"),
+            F.lit(None).cast("string").alias("feed_file"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

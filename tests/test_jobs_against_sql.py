@@ -40,6 +40,7 @@ JOBS = {
     "initial_load": jobs.initial_load_job,
     "run_report": jobs.run_report_job,
     "staging_resume_merge": jobs.staging_resume_merge_job,
+    "near_miss_keys": jobs.near_miss_keys_job,
 }
 
 

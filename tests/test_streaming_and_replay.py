@@ -170,3 +170,18 @@ def test_replay_matches_step_by_step_sql(spark, data_root, scratch):
         con.execute("CREATE OR REPLACE TABLE cur AS SELECT * EXCLUDE (action) FROM nxt")
     want = con.sql("SELECT * EXCLUDE (hist), hist AS action FROM cur").fetchall()
     assert as_bag(result.master(spark).collect()) == as_bag(want)
+
+
+def test_change_log_ends_in_the_final_master(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    result = replay.replay(spark, _feed(spark), _master(spark), wh, order="snapshot")
+    log = result.change_log(spark).collect()
+    final = {r["id"]: r for r in result.master(spark).collect()}
+    last = {}
+    for row in sorted(log, key=lambda r: r["snapshot"]):
+        last[row["id"]] = row
+    assert set(last) == {i for i, r in final.items() if r["action"] in ("insert", "update")}
+    for i, row in last.items():
+        assert tuple(row[c] for c in A.MASTER_COLUMNS) == \
+            tuple(final[i][c] for c in A.MASTER_COLUMNS)
+    assert {r["feed_file"] for r in log} <= {"f1.csv", "f2.csv", "f4.csv"}
