@@ -187,7 +187,11 @@ def _stronger(a, b):
 def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
                 initial_master: DataFrame | None = None, first_id=None,
                 meta: dict | None = None, carry_history: bool = False) -> RunResult:
-    """Stage ``records`` and merge them into the warehouse's current master."""
+    """Stage ``records`` and merge them into the warehouse's current master.
+
+    ``run_ts`` of None reads the clock once for the whole run.
+    """
+    run_ts = as_timestamp(run_ts)
     meta = dict(meta or {})
     staging_version, counts = stage(spark, records, wh, meta)
     staged = snapshots.read(spark, wh.staging, staging_version)

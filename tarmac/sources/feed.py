@@ -27,8 +27,14 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def as_timestamp(value) -> dt.datetime:
-    """A run time as a naive timestamp in whole seconds."""
+def as_timestamp(value=None) -> dt.datetime:
+    """A run time as a naive timestamp in whole seconds.
+
+    ``None`` reads the clock (UTC) once; a run passes the result everywhere,
+    so all rows it writes share one time.
+    """
+    if value is None:
+        value = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         ts = value
     elif isinstance(value, dt.date):

@@ -155,15 +155,25 @@ def applied_files(spark: SparkSession, wh: Warehouse) -> set[str]:
 
 def upsert_handler(wh: Warehouse, initial_master: DataFrame,
                    before_publish: Callable[[str], None] | None = None):
-    """A ``foreachBatch`` function applying each new feed file as one run."""
+    """A ``foreachBatch`` function applying each new feed file as one run.
+
+    The set of applied files is read from storage once when the query starts
+    (a restart reads it again) and then kept up to date in memory, so a
+    long-running stream does not re-read every snapshot marker per batch.
+    """
+    done: set[str] = set()
+    loaded = []
+
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        if not loaded:
+            done.update(applied_files(spark, wh))
+            loaded.append(True)
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             files = (kept.groupBy("feed_file")
                      .agg(F.min("landed_at").alias("landed_at"),
                           F.min("snapshot_date").alias("snapshot_date")).collect())
-            done = applied_files(spark, wh)
             for row in sorted(files, key=lambda r: (r["landed_at"], r["feed_file"])):
                 if row["feed_file"] in done:
                     log.info("skipping %s: already applied", row["feed_file"])
