@@ -23,7 +23,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +56,10 @@ class Warehouse:
     def diagnostics(self) -> str:
         return f"{self.root.rstrip('/')}/diagnostics"
 
+    @property
+    def raw(self) -> str:
+        return f"{self.root.rstrip('/')}/raw"
+
 
 @dataclass
 class RunResult:
@@ -99,31 +102,33 @@ def current_master(spark: SparkSession, wh: Warehouse, initial: DataFrame | None
     return initial if initial is not None else empty_master(spark)
 
 
-def stage(spark: SparkSession, records: DataFrame, wh: Warehouse, meta: dict | None = None):
+def stage(spark: SparkSession, records: DataFrame, wh: Warehouse, meta: dict | None = None,
+          fixed: bool = False):
     """Parse ``records`` and publish staging rows and diagnostics.
 
     Returns ``(staging_version, counts)`` with counts of records, rejected,
-    staged and warnings. The records are persisted for the two writes, so
-    the de-duplicating shuffle upstream runs once.
+    staged and warnings. Unless ``fixed`` says they already are a stored
+    table, the records are first written once as a raw-text snapshot next to
+    staging: the de-duplicating shuffle upstream then runs once, both outputs
+    read the same rows, and the raw records stay as an audit of what was read.
     """
-    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = Observation("load_counts")
-        rejected = ingest.key_rejected()
-        observed = kept.observe(
-            stats,
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(rejected).alias("rejected"),
-            F.sum(F.when(~rejected, ingest._warnings_per_record()).otherwise(0))
-            .cast("long").alias("warnings"))
-        typed = ingest.typed_projection(observed, keep=())
-        version = snapshots.publish(typed, wh.staging, {**(meta or {}), "merged": False})
-        counts = {k: int(v or 0) for k, v in stats.get.items()}
-        counts["staged"] = counts["records"] - counts["rejected"]
-        snapshots.publish(ingest.parse_diagnostics(kept), wh.diagnostics,
-                          {**(meta or {}), "staging_version": version})
-    finally:
-        kept.unpersist()
+    if not fixed:
+        raw_version = snapshots.publish(records, wh.raw, dict(meta or {}))
+        records = snapshots.read(spark, wh.raw, raw_version)
+    stats = Observation("load_counts")
+    rejected = ingest.key_rejected()
+    observed = records.observe(
+        stats,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(rejected).alias("rejected"),
+        F.sum(F.when(~rejected, ingest._warnings_per_record()).otherwise(0))
+        .cast("long").alias("warnings"))
+    typed = ingest.typed_projection(observed, keep=())
+    version = snapshots.publish(typed, wh.staging, {**(meta or {}), "merged": False})
+    counts = {k: int(v or 0) for k, v in stats.get.items()}
+    counts["staged"] = counts["records"] - counts["rejected"]
+    snapshots.publish(ingest.parse_diagnostics(records), wh.diagnostics,
+                      {**(meta or {}), "staging_version": version})
     log.info("staged %(staged)d of %(records)d records (%(rejected)d rejected, "
              "%(warnings)d field warnings)", counts)
     return version, counts
@@ -186,14 +191,16 @@ def _stronger(a, b):
 
 def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
                 initial_master: DataFrame | None = None, first_id=None,
-                meta: dict | None = None, carry_history: bool = False) -> RunResult:
+                meta: dict | None = None, carry_history: bool = False,
+                fixed: bool = False) -> RunResult:
     """Stage ``records`` and merge them into the warehouse's current master.
 
-    ``run_ts`` of None reads the clock once for the whole run.
+    ``run_ts`` of None reads the clock once for the whole run. ``fixed``
+    tells that ``records`` are already a stored table of distinct records.
     """
     run_ts = as_timestamp(run_ts)
     meta = dict(meta or {})
-    staging_version, counts = stage(spark, records, wh, meta)
+    staging_version, counts = stage(spark, records, wh, meta, fixed=fixed)
     staged = snapshots.read(spark, wh.staging, staging_version)
     master = current_master(spark, wh, initial_master,
                             keep_extra=("history_action",) if carry_history else ())

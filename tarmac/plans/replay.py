@@ -85,7 +85,7 @@ def run_file(spark: SparkSession, by_file: DataFrame, file: dict, wh: Warehouse,
         spark, records, wh, run_ts, initial_master=initial_master,
         meta={"feed_file": file["feed_file"], "label": file["feed_file"],
               "snapshot_date": str(file["snapshot_date"])},
-        carry_history=True)
+        carry_history=True, fixed=True)
     if result.status != "ok":
         log.warning("file %s refused; keys matched twice: %s", file["feed_file"],
                     result.failed_keys[:20])
