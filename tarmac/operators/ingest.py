@@ -47,7 +47,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
             .select("feed_file", "line_no", F.col(A.RECORD_KEY).alias("raw_id"), "ident"))
 
 
-def _warnings_per_record():
+def warnings_per_record():
     """Number of non-empty numeric fields that fail to parse in one record."""
     flags = [int_warning(c) for c in A.WARN_INT_COLUMNS] + \
             [double_warning(c) for c in A.DOUBLE_COLUMNS]
@@ -95,7 +95,7 @@ def load_counts(records: DataFrame, keys=("feed_file",)) -> DataFrame:
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(rejected).alias("rejected"),
-                 F.sum(F.when(~rejected, _warnings_per_record()).otherwise(0))
+                 F.sum(F.when(~rejected, warnings_per_record()).otherwise(0))
                  .cast("long").alias("warnings"))
             .select(*keys, "records", "rejected",
                     (F.col("records") - F.col("rejected")).alias("staged"), "warnings"))

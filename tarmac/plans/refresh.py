@@ -121,7 +121,7 @@ def stage(spark: SparkSession, records: DataFrame, wh: Warehouse, meta: dict | N
         stats,
         F.count(F.lit(1)).alias("records"),
         F.count_if(rejected).alias("rejected"),
-        F.sum(F.when(~rejected, ingest._warnings_per_record()).otherwise(0))
+        F.sum(F.when(~rejected, ingest.warnings_per_record()).otherwise(0))
         .cast("long").alias("warnings"))
     typed = ingest.typed_projection(observed, keep=())
     version = snapshots.publish(typed, wh.staging, {**(meta or {}), "merged": False})

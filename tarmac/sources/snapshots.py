@@ -27,7 +27,8 @@ MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -38,13 +39,13 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -53,7 +54,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     stream = fs.open(hpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -70,7 +71,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """All snapshot numbers under ``root`` and whether each is committed."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = filesystem(spark, root)
     if not fs.exists(hroot):
         return []
     found = []
@@ -130,3 +131,11 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
     elif version not in committed_versions(spark, root):
         raise FileNotFoundError(f"snapshot {version} under {root} is not committed")
     return spark.read.parquet(f"{snapshot_path(root, version)}/data")
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the files directly inside ``folder`` (none if it is missing)."""
+    fs, path = filesystem(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [s.getPath().toString() for s in fs.listStatus(path) if s.isFile()]

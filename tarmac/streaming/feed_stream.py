@@ -144,12 +144,8 @@ def applied_files(spark: SparkSession, wh: Warehouse) -> set[str]:
         name = snapshots.metadata(spark, wh.master, version).get("feed_file")
         if name:
             done.add(name)
-    failed_dir = f"{wh.root.rstrip('/')}/failed_files"
-    if snapshots.exists(spark, failed_dir):
-        fs, path = snapshots._fs(spark, failed_dir)
-        for status in fs.listStatus(path):
-            meta = json.loads(snapshots.read_text(spark, status.getPath().toString()))
-            done.add(meta["feed_file"])
+    for path in snapshots.list_files(spark, f"{wh.root.rstrip('/')}/failed_files"):
+        done.add(json.loads(snapshots.read_text(spark, path))["feed_file"])
     return done
 
 
@@ -221,9 +217,5 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
 
 def failed_files(spark: SparkSession, wh: Warehouse) -> list[dict]:
     """Files whose run was refused, with the keys matched more than once."""
-    failed_dir = f"{wh.root.rstrip('/')}/failed_files"
-    if not snapshots.exists(spark, failed_dir):
-        return []
-    fs, path = snapshots._fs(spark, failed_dir)
-    return [json.loads(snapshots.read_text(spark, s.getPath().toString()))
-            for s in fs.listStatus(path)]
+    return [json.loads(snapshots.read_text(spark, path))
+            for path in snapshots.list_files(spark, f"{wh.root.rstrip('/')}/failed_files")]
