@@ -56,10 +56,19 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str):
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def _run(stream: DataFrame, handler, checkpoint: str, name: str,
+         processing_time: str | None = None):
+    """Start the query; drain what has landed and stop, or keep running.
+
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps
+    running and is returned at once; otherwise it processes everything that
+    has landed (``availableNow``) and returns when done.
+    """
+    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -119,10 +128,11 @@ def ingest_handler(root: str, outputs=OUTPUTS):
 
 
 def run_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-               outputs=OUTPUTS, files_per_batch: int | None = None) -> None:
-    """Process everything that has landed, then stop (``availableNow``)."""
-    _run(read_landing(spark, landing, files_per_batch), ingest_handler(root, outputs),
-         checkpoint, "feed_ingest")
+               outputs=OUTPUTS, files_per_batch: int | None = None,
+               processing_time: str | None = None):
+    """Write the append outputs for landed files; see :func:`_run` for triggers."""
+    return _run(read_landing(spark, landing, files_per_batch), ingest_handler(root, outputs),
+                checkpoint, "feed_ingest", processing_time)
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -203,16 +213,18 @@ def _apply_file(spark, batch, row, wh, initial_master, before_publish):
 
 def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master: DataFrame,
                checkpoint: str, files_per_batch: int | None = None,
-               before_publish: Callable[[str], None] | None = None) -> None:
-    """Apply everything that has landed to the master, then stop.
+               before_publish: Callable[[str], None] | None = None,
+               processing_time: str | None = None):
+    """Apply landed files to the master; see :func:`_run` for triggers.
 
     ``before_publish`` is called with each file name after its rows are
     staged and before the master is published; an exception there stops the
     query as a failure would, and a restart with the same ``checkpoint``
     redoes that run.
     """
-    _run(read_landing(spark, landing, files_per_batch),
-         upsert_handler(wh, initial_master, before_publish), checkpoint, "feed_upsert")
+    return _run(read_landing(spark, landing, files_per_batch),
+                upsert_handler(wh, initial_master, before_publish), checkpoint, "feed_upsert",
+                processing_time)
 
 
 def failed_files(spark: SparkSession, wh: Warehouse) -> list[dict]:
