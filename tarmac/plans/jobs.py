@@ -248,8 +248,8 @@ def initial_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first master built from the full snapshot into an empty table."""
     wh = Warehouse(work_dir(spark, "initial"))
     records = _records(spark, folder, snapshot_date=DEFAULT_SNAPSHOT)
-    result = refresh.run_refresh(spark, records, wh, as_timestamp(DEFAULT_RUN_TS),
-                                 initial_master=refresh.empty_master(spark))
+    refresh.run_refresh(spark, records, wh, as_timestamp(DEFAULT_RUN_TS),
+                        initial_master=refresh.empty_master(spark))
     return refresh.current_master(spark, wh)
 
 

@@ -61,9 +61,3 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of partitions to aim for when the data size gives no hint."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-

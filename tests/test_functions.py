@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions import (empty_to_null, null_default, parse_double, parse_int,
                               province_from_region, upper_text)
