@@ -33,10 +33,19 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in its l
 
 
 def number_rows(df: DataFrame, order_cols, base: int, id_col: str = "id") -> DataFrame:
-    """Add ``id_col`` = ``base`` + 1-based rank of each row by ``order_cols``."""
+    """Add ``id_col`` = ``base`` + 1-based rank of each row by ``order_cols``.
+
+    With ``order_cols`` empty the rows keep the partitioning they arrive
+    with and are numbered partition by partition: ids are still distinct,
+    consecutive and fixed once written, without the cost of a global sort
+    (useful for a first load of a very large feed).
+    """
     spark = df.sparkSession
     table = f"{shared_dir(spark).rstrip('/')}/tarmac/keys-{uuid.uuid4().hex}"
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    if order_cols:
+        ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    else:
+        ordered = df
     (ordered.select("*", F.spark_partition_id().alias("_part"),
                     F.monotonically_increasing_id()
                     .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"))

@@ -170,7 +170,8 @@ def _apply_changes(joined: DataFrame, master_columns, run_ts,
 
 
 def insert_keys(master: DataFrame, source: DataFrame, spec: MergeSpec = AIRPORT_MERGE,
-                first_id=None, id_col: str = "id", max_id: int | None = None) -> DataFrame:
+                first_id=None, id_col: str = "id", max_id: int | None = None,
+                key_order: bool = True) -> DataFrame:
     """Unmatched source rows numbered with fresh ids in ``id_col``.
 
     ids are consecutive above the master's highest id (0 for an empty
@@ -178,13 +179,15 @@ def insert_keys(master: DataFrame, source: DataFrame, spec: MergeSpec = AIRPORT_
     attributes and source id; they never collide with existing ids.
     """
     base = high_water_mark(master, spec.id_column, first_id)
-    return number_rows(new_rows(master, source, spec), spec.insert_order, base, id_col=id_col)
+    order = spec.insert_order if key_order else ()
+    return number_rows(new_rows(master, source, spec), order, base, id_col=id_col)
 
 
 def _insert_rows(master: DataFrame, source: DataFrame, run_ts, spec: MergeSpec,
-                 first_id=None, max_id: int | None = None) -> DataFrame:
+                 first_id=None, max_id: int | None = None, key_order: bool = True) -> DataFrame:
     """New master rows for unmatched source rows, with fresh ids and audit values."""
-    numbered = insert_keys(master, source, spec, first_id, id_col="_new_id", max_id=max_id)
+    numbered = insert_keys(master, source, spec, first_id, id_col="_new_id", max_id=max_id,
+                           key_order=key_order)
     fields = {f.name: f.dataType for f in master.schema.fields}
     outputs = []
     for name, dtype in fields.items():
@@ -224,7 +227,8 @@ def merge_update(master: DataFrame, source: DataFrame, run_ts,
 
 def merge_upsert(master: DataFrame, source: DataFrame, run_ts,
                  spec: MergeSpec = AIRPORT_MERGE, first_id=None,
-                 check: bool = True, max_id: int | None = None) -> DataFrame:
+                 check: bool = True, max_id: int | None = None,
+                 key_order: bool = True) -> DataFrame:
     """The merged master: one row per master row plus one per inserted row.
 
     Adds ``action`` (``insert``, ``update``, ``unchanged`` or ``retained``).
@@ -232,14 +236,14 @@ def merge_upsert(master: DataFrame, source: DataFrame, run_ts,
     becomes ``run_ts`` and ``version`` goes up by one (NULL stays NULL).
     Raises :class:`MergeCardinalityError` first when the merge must not run.
     Columns the master has beyond the standard ones are kept on update and
-    NULL on insert.
+    NULL on insert. ``key_order`` False numbers new rows without a global sort.
     """
     if check:
         check_cardinality(master, source, spec)
     joined = joined_with_source(master, source, spec)
     matched_or_kept = _apply_changes(joined, master.columns, run_ts, spec)
     null_keys = _unkeyed(master, spec.key).withColumn("action", F.lit("retained"))
-    inserted = _insert_rows(master, source, run_ts, spec, first_id, max_id)
+    inserted = _insert_rows(master, source, run_ts, spec, first_id, max_id, key_order)
     return matched_or_kept.unionByName(null_keys).unionByName(inserted)
 
 

@@ -25,6 +25,13 @@ def test_ids_follow_key_order_whatever_the_partitioning(spark, keys, parts, base
     assert [(r["k"] is not None, r["k"] or "", r["i"]) for r in ordered] == expect
 
 
+def test_unordered_numbering_is_distinct_and_consecutive(spark):
+    df = spark.range(0, 500, numPartitions=7).selectExpr("id AS k")
+    got = number_rows(df, (), 1000).collect()
+    assert sorted(r["id"] for r in got) == list(range(1001, 1501))
+    assert sorted(r["k"] for r in got) == list(range(500))
+
+
 def test_publish_and_read_latest(spark, scratch):
     root = os.path.join(scratch, "t")
     assert snapshots.latest_version(spark, root) is None
