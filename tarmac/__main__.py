@@ -33,6 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--snapshot-date", required=True)
     run.add_argument("--run-ts", default=None, help="defaults to now, whole seconds")
     run.add_argument("--first-id", type=int, default=None)
+    run.add_argument("--unordered-ids", action="store_true",
+                     help="number new rows without a global sort (large first loads)")
     rep = sub.add_parser("replay", help="apply every landed file in order")
     rep.add_argument("--order", choices=sorted(replay.ORDERS), default="snapshot")
     csv = sub.add_parser("csv-refresh", help="apply raw CSV files from a landing folder")
@@ -57,7 +59,8 @@ def main(argv=None) -> int:
         records = feed_records(read_table(spark, args.tables, "airport_feed"), args.snapshot_date)
         result = refresh.run_refresh(spark, records, wh, args.run_ts, initial_master=master,
                                      first_id=args.first_id,
-                                     meta={"snapshot_date": args.snapshot_date})
+                                     meta={"snapshot_date": args.snapshot_date},
+                                     key_order=not args.unordered_ids)
         print(json.dumps({"status": result.status, "records": result.records,
                           "rejected": result.rejected, "staged": result.staged,
                           "warnings": result.warnings, "updated": result.updated,

@@ -136,7 +136,8 @@ def stage(spark: SparkSession, records: DataFrame, wh: Warehouse, meta: dict | N
 
 def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
                       wh: Warehouse, run_ts, first_id=None, meta: dict | None = None,
-                      carry_history: bool = False, max_id: int | None = None) -> RunResult:
+                      carry_history: bool = False, max_id: int | None = None,
+                      key_order: bool = True) -> RunResult:
     """Merge staged rows into ``master`` and publish the result.
 
     With ``carry_history`` the master carries ``history_action``, the
@@ -149,7 +150,8 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     if max_id is None:
         max_id = known_max_id(spark, wh)
     try:
-        merged = merge_upsert(master, source, run_ts, first_id=first_id, max_id=max_id)
+        merged = merge_upsert(master, source, run_ts, first_id=first_id, max_id=max_id,
+                              key_order=key_order)
     except MergeCardinalityError as err:
         log.warning("run refused, nothing published: %s", err)
         return RunResult("failed", run_ts, failed_keys=err.keys, label=(meta or {}).get("label"))
@@ -192,11 +194,12 @@ def _stronger(a, b):
 def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
                 initial_master: DataFrame | None = None, first_id=None,
                 meta: dict | None = None, carry_history: bool = False,
-                fixed: bool = False) -> RunResult:
+                fixed: bool = False, key_order: bool = True) -> RunResult:
     """Stage ``records`` and merge them into the warehouse's current master.
 
     ``run_ts`` of None reads the clock once for the whole run. ``fixed``
     tells that ``records`` are already a stored table of distinct records.
+    ``key_order`` False numbers new rows without a global sort.
     """
     run_ts = as_timestamp(run_ts)
     meta = dict(meta or {})
@@ -208,7 +211,7 @@ def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
         master = master.withColumn("history_action", F.lit(None).cast("string"))
     result = merge_and_publish(spark, staged, master, wh, run_ts, first_id,
                                {**meta, "staging_version": staging_version},
-                               carry_history=carry_history)
+                               carry_history=carry_history, key_order=key_order)
     result.staging_version = staging_version
     for key, value in counts.items():
         setattr(result, key, value)
