@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tarmac import airports as A
 from tarmac.operators import ingest
-from tarmac.operators.merge import MergeCardinalityError, merge_upsert
+from tarmac.operators.merge import (MergeCardinalityError, cardinality_violations,
+                                     merge_upsert)
 from tarmac.sources import snapshots
 from tarmac.sources.feed import as_timestamp
 
@@ -60,6 +61,10 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root.rstrip('/')}/raw"
 
+    @property
+    def refused(self) -> str:
+        return f"{self.root.rstrip('/')}/refused"
+
 
 @dataclass
 class RunResult:
@@ -77,6 +82,7 @@ class RunResult:
     staging_version: int | None = None
     failed_keys: list = field(default_factory=list)
     label: str | None = None
+    refused_version: int | None = None
 
     @property
     def affected(self):
@@ -153,8 +159,14 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
         merged = merge_upsert(master, source, run_ts, first_id=first_id, max_id=max_id,
                               key_order=key_order)
     except MergeCardinalityError as err:
-        log.warning("run refused, nothing published: %s", err)
-        return RunResult("failed", run_ts, failed_keys=err.keys, label=(meta or {}).get("label"))
+        # The error carries a sample for the log; every offending key is
+        # written as a table next to the run, without passing the driver.
+        refused = snapshots.publish(cardinality_violations(master, source), wh.refused,
+                                    {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")})
+        log.warning("run refused, nothing published (keys in %s v%d): %s",
+                    wh.refused, refused, err)
+        return RunResult("failed", run_ts, failed_keys=err.keys,
+                         label=(meta or {}).get("label"), refused_version=refused)
     if carry_history:
         merged = merged.withColumn("history_action", _stronger(F.col("history_action"),
                                                                F.col("action")))

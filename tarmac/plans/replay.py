@@ -45,9 +45,22 @@ class ReplayResult:
 
     @property
     def failed(self) -> list[tuple[str, list]]:
-        """Files whose run was refused, with the keys matched more than once."""
+        """Files whose run was refused, with a sample of the keys matched twice."""
         return [(r.label, r.failed_keys) for r in self.runs if r.status != "ok"]
 
+    def refused_keys(self, spark: SparkSession) -> DataFrame:
+        """Every key that made a run refuse, with the file of that run."""
+        parts = [refresh.snapshots.read(spark, self.warehouse.refused, r.refused_version)
+                 .withColumn("feed_file", F.lit(r.label))
+                 for r in self.runs if r.refused_version is not None]
+        if not parts:
+            return spark.createDataFrame(
+                [], "identifier string, target_rows bigint, source_rows bigint, feed_file string")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def master(self, spark: SparkSession) -> DataFrame:
         """The master after the last run, with the action taken over all runs."""
         return refresh.merged_master(spark, self.warehouse, history=True)

@@ -45,6 +45,9 @@ def test_refused_merge_publishes_nothing(spark, scratch):
     second = refresh.run_refresh(spark, _records(spark, [("1", "K", "A"), ("2", "K", "B")]),
                                  wh, "2024-01-02 00:00:00")
     assert second.status == "failed" and second.failed_keys == ["K"]
+    refused = snapshots.read(spark, wh.refused, second.refused_version).collect()
+    assert [(r["identifier"], r["target_rows"], r["source_rows"]) for r in refused] == \
+        [("K", 1, 2)]
     assert snapshots.latest_version(spark, wh.master) == first.master_version
     assert sorted(map(tuple, refresh.merged_master(spark, wh).collect())) == before
     # The stopped run left its staging behind; nothing marks it merged.

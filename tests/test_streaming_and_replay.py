@@ -83,6 +83,8 @@ def test_replay_actions_and_refusal(spark, scratch):
     wh = Warehouse(os.path.join(scratch, "wh"))
     result = replay.replay(spark, _feed(spark), _master(spark), wh, order="snapshot")
     assert [name for name, _ in result.failed] == ["f3.csv"]
+    assert [(r["feed_file"], r["identifier"], r["source_rows"])
+            for r in result.refused_keys(spark).collect()] == [("f3.csv", "B", 2)]
     rows = {r["identifier"]: r for r in result.master(spark).collect()}
     assert rows["A"]["action"] == "update" and rows["A"]["name"] == "ALPHA 2"
     assert rows["A"]["version"] == 1 and rows["A"]["id"] == 5
