@@ -177,8 +177,14 @@ def insert_keys(master: DataFrame, source: DataFrame, spec: MergeSpec = AIRPORT_
     ids are consecutive above the master's highest id (0 for an empty
     master), or from ``first_id`` when that is higher, in the order of key,
     attributes and source id; they never collide with existing ids.
+    ``max_id``, when the caller knows the master's highest id (a snapshot
+    records it), saves a scan of the id column. ``key_order`` False skips
+    the global sort and numbers rows in their partition order.
     """
-    base = high_water_mark(master, spec.id_column, first_id)
+    if max_id is None:
+        base = high_water_mark(master, spec.id_column, first_id)
+    else:
+        base = max(int(max_id), int(first_id) - 1 if first_id is not None else 0)
     order = spec.insert_order if key_order else ()
     return number_rows(new_rows(master, source, spec), order, base, id_col=id_col)
 
