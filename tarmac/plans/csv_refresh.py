@@ -69,20 +69,26 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
 
     ``landed`` lists ``file_name`` and ``landed_at`` for the files (one small
     row per file); ties in landing time go by file name. Each run's
-    ``run_ts`` is its landing time cut to whole seconds.
+    ``run_ts`` is its landing time cut to whole seconds. Every file is parsed
+    once: the bound records of all loadable files are written partitioned by
+    file, and each run reads only its own partition.
     """
     report = validate(spark, landing, wh)
     runs = (report.where(F.col("status") == "ok").select("file_name")
             .join(landed.select("file_name", "landed_at"), "file_name")
             .collect())
+    bound = feed_records_of(spark, landing)
+    root = f"{wh.root.rstrip('/')}/records_by_file"
+    bound.write.partitionBy("feed_file").parquet(root)
+    by_file = spark.read.schema(bound.schema).parquet(root)
     out = ReplayResult(wh)
     for row in sorted(runs, key=lambda r: (r["landed_at"], r["file_name"])):
-        records = feed_records_of(spark, landing, row["file_name"])
+        records = by_file.where(F.col("feed_file") == row["file_name"])
         result = refresh.run_refresh(
             spark, records, wh, row["landed_at"].replace(microsecond=0),
             initial_master=initial_master,
             meta={"feed_file": row["file_name"], "label": row["file_name"]},
-            carry_history=True)
+            carry_history=True, fixed=True)
         out.runs.append(result)
     if snapshots.latest_version(spark, wh.master) is None:
         snapshots.publish(initial_master.withColumn("action", F.lit("retained"))
