@@ -206,16 +206,22 @@ def _stronger(a, b):
 def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
                 initial_master: DataFrame | None = None, first_id=None,
                 meta: dict | None = None, carry_history: bool = False,
-                fixed: bool = False, key_order: bool = True) -> RunResult:
+                fixed: bool = False, key_order: bool = True,
+                after_stage=None) -> RunResult:
     """Stage ``records`` and merge them into the warehouse's current master.
 
     ``run_ts`` of None reads the clock once for the whole run. ``fixed``
     tells that ``records`` are already a stored table of distinct records.
     ``key_order`` False numbers new rows without a global sort.
+    ``after_stage``, if given, is called once the staging rows are published
+    and before the merge; an exception there stops the run with nothing
+    published but its staging.
     """
     run_ts = as_timestamp(run_ts)
     meta = dict(meta or {})
     staging_version, counts = stage(spark, records, wh, meta, fixed=fixed)
+    if after_stage is not None:
+        after_stage()
     staged = snapshots.read(spark, wh.staging, staging_version)
     master = current_master(spark, wh, initial_master,
                             keep_extra=("history_action",) if carry_history else ())

@@ -194,20 +194,16 @@ def upsert_handler(wh: Warehouse, initial_master: DataFrame,
 def _apply_file(spark, batch, row, wh, initial_master, before_publish):
     name = row["feed_file"]
     records = distinct_records(batch.where(F.col("feed_file") == name))
-    meta = {"feed_file": name, "label": name, "snapshot_date": str(row["snapshot_date"])}
-    staging_version, counts = refresh.stage(spark, records, wh, meta)
-    if before_publish is not None:
-        before_publish(name)
-    staged = snapshots.read(spark, wh.staging, staging_version)
-    master = refresh.current_master(spark, wh, initial_master, keep_extra=("history_action",))
-    if "history_action" not in master.columns:
-        master = master.withColumn("history_action", F.lit(None).cast("string"))
-    result = refresh.merge_and_publish(
-        spark, staged, master, wh, row["landed_at"].replace(microsecond=0),
-        meta={**meta, "staging_version": staging_version}, carry_history=True)
+    result = refresh.run_refresh(
+        spark, records, wh, row["landed_at"].replace(microsecond=0),
+        initial_master=initial_master,
+        meta={"feed_file": name, "label": name, "snapshot_date": str(row["snapshot_date"])},
+        carry_history=True,
+        after_stage=(lambda: before_publish(name)) if before_publish is not None else None)
     if result.status != "ok":
-        snapshots.write_text(spark, _failed_marker(wh, name),
-                             json.dumps({"feed_file": name, "keys": result.failed_keys[:100]}))
+        snapshots.write_text(spark, _failed_marker(wh, name), json.dumps(
+            {"feed_file": name, "keys": result.failed_keys[:100],
+             "refused_version": result.refused_version}))
         log.warning("file %s refused; keys matched twice: %s", name, result.failed_keys[:20])
 
 
