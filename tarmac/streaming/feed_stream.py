@@ -110,20 +110,22 @@ def stream_outputs(records: DataFrame) -> dict[str, DataFrame]:
 
 
 def ingest_handler(root: str, outputs=OUTPUTS):
-    """A ``foreachBatch`` function writing the chosen append outputs."""
+    """A ``foreachBatch`` function writing the chosen append outputs.
+
+    The batch's new records are written once as ``raw/epoch=<id>`` (replaced
+    whole if the batch is replayed); every output and the file ledger are
+    derived from that copy, so the batch is read and de-duplicated once.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records = _new_records(spark, kept, root, epoch).persist(StorageLevel.MEMORY_AND_DISK)
-            built = stream_outputs(records)
-            for name in outputs:
-                built[name].write.mode("overwrite").parquet(_epoch_path(root, name, epoch))
-            (records.select("feed_file").distinct()
-             .write.mode("overwrite").parquet(_epoch_path(root, "files", epoch)))
-            records.unpersist()
-        finally:
-            kept.unpersist()
+        raw = _epoch_path(root, "raw", epoch)
+        _new_records(spark, batch, root, epoch).write.mode("overwrite").parquet(raw)
+        records = spark.read.parquet(raw)
+        built = stream_outputs(records)
+        for name in outputs:
+            built[name].write.mode("overwrite").parquet(_epoch_path(root, name, epoch))
+        (records.select("feed_file").distinct()
+         .write.mode("overwrite").parquet(_epoch_path(root, "files", epoch)))
     return handle
 
 
