@@ -187,3 +187,16 @@ def test_change_log_ends_in_the_final_master(spark, scratch):
         assert tuple(row[c] for c in A.MASTER_COLUMNS) == \
             tuple(final[i][c] for c in A.MASTER_COLUMNS)
     assert {r["feed_file"] for r in log} <= {"f1.csv", "f2.csv", "f4.csv"}
+
+
+def test_continuous_trigger_processes_what_lands(spark, scratch, landed):
+    root = os.path.join(scratch, "continuous")
+    query = feed_stream.run_ingest(spark, landed, root, os.path.join(scratch, "ck"),
+                                   outputs=("counts",), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = {r["feed_file"]: r["records"]
+              for r in feed_stream.read_output(spark, root, "counts").collect()}
+    assert counts == {"f1.csv": 3, "f2.csv": 3, "f3.csv": 2, "f4.csv": 2}
