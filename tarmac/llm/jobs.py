@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, near_duplicates, quality, toxicity
+from tarmac.llm import (
+    decontamination, language, licenses, mixing, near_duplicates, quality, toxicity, vector_search)
 from tarmac.llm.tables import held_out, read
 
 
@@ -35,3 +36,25 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents.where(~held_out(F.col("doc_id"))))
     return language.predict(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of every document in a mix that weighs its sources 5, 2, 1 in turn."""
+    return mixing.mix(read(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", vector_search.quantised().alias("vector"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names and units."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.scan(read(spark, folder, "documents"))

@@ -9,8 +9,8 @@ in four million cases.
 Documents with equal sets collapse into a class first, so copies cost nothing
 further. Within a band's bucket, every class is compared on full sets with the
 bucket's smallest one. That joins nearly all groups; the classes it leaves
-apart from their bucket's main component are then compared with the bucket's
-other classes. No links between members of one component are looked for.
+apart from their bucket's main component are then compared with all of the
+bucket's other classes, many at a time against an index of their shingles.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 PERMUTATIONS = 80
 BAND_PERMUTATIONS = 2
-#: Comparisons with one document that a single task may be given.
-COMPARISONS_PER_TASK = 2000
+#: Documents that a comparing task holds, and that it streams past them, for one team.
+HELD_PER_TASK = 500
+OTHERS_PER_TASK = 20_000
 _BLOCK = 1 << 13
 
 
@@ -95,46 +96,100 @@ def signatures(documents: DataFrame) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.
-
-    Rows arrive sorted so that document ``b`` comes before those to compare
-    with it: a task holds one document's set at a time. A document with many
-    comparisons is dealt to several tasks.
+class _Block:
+    """A few documents' sets, held to find which of them a further set is similar to."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+        self.ids, self.sizes = np.array(ids, np.int64), np.array([len(x) for x in sets])
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], owners[order]
+        self.joined = np.arange(len(sets))
+
+    def links(self, shingles: np.ndarray) -> np.ndarray:
+        """The held documents that share enough with ``shingles``; they become one group."""
+        first = np.searchsorted(self.shingles, shingles, "left")
+        count = np.searchsorted(self.shingles, shingles, "right") - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        shared = np.bincount(self.owners[at], minlength=len(self.ids))
+        near = np.flatnonzero((shared > 0) & (
+            100 * shared >= SIMILARITY_PERCENT * (self.sizes + len(shingles) - shared)))
+        groups = np.unique(self.joined[near])
+        if len(groups) > 1:
+            self.joined[np.isin(self.joined, groups)] = groups[0]
+        return near
+
+    def own_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each held document with the first of its group."""
+        return self.ids, self.ids[self.joined]
+
+
+def _confirmed(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all documents found similar on full sets.
+
+    ``wanted`` (team, part, other, id) says what to compare: within a team's
+    part, every document marked ``other`` with every one not so marked. The
+    latter arrive first and are held; the others stream past them. A document
+    similar to several held ones gives one link, and the held ones are linked
+    to each other, so the links never outnumber the documents compared.
     """
-    load = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / COMPARISONS_PER_TASK).alias("parts"))
-    dealt = pairs.join(load, "b").select("a", "b", F.expr("pmod(xxhash64(a), parts)").alias("part"))
-    wanted = dealt.select("b", "part", F.lit(True).alias("other"), F.col("a").alias("id")).unionByName(
-        dealt.select("b", "part", F.lit(False).alias("other"), F.col("b").alias("id")).distinct())
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    rows = (wanted.join(texts, "id").repartition("b", "part")
-            .sortWithinPartitions("b", "part", "other").select("b", "part", "other", "id", "text"))
+    rows = (wanted.join(texts, "id").repartition("team", "part")
+            .sortWithinPartitions("team", "part", "other").select("team", "part", "other", "id", "text"))
 
     def compare(batches):
-        group, sets = None, []
+        team, ids, sets, block = None, [], [], None
+        pack = lambda a, b: pa.RecordBatch.from_arrays(
+            [pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
         for batch in batches:
             a, b = [], []
             columns = [batch.column(i).to_pylist() for i in range(4)]
-            for centre, part, other, doc, row in zip(*columns, _row_sets(batch.column(4)), strict=True):
-                if (centre, part) != group:
-                    group, sets = (centre, part), []
+            for own, part, other, doc, row in zip(*columns, _row_sets(batch.column(4)), strict=True):
+                if (own, part) != team:
+                    if block:
+                        yield pack(*block.own_links())
+                    team, ids, sets, block = (own, part), [], [], None
                 if not other:
+                    ids.append(doc)
                     sets.append(row)
-                    continue
-                for full in sets:
-                    small, large = sorted((row, full), key=len)
-                    if 100 * len(small) < SIMILARITY_PERCENT * len(large) or not len(small):
-                        continue
-                    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                    shared = int((large[at] == small).sum())
-                    if 100 * shared >= SIMILARITY_PERCENT * (len(small) + len(large) - shared):
+                elif ids:
+                    block = block or _Block(ids, sets)
+                    near = block.links(row)
+                    if len(near):
                         a.append(doc)
-                        b.append(centre)
-                        break
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                             names=["a", "b"])
+                        b.append(int(block.ids[near[0]]))
+            yield pack(a, b)
+        if block:
+            yield pack(*block.own_links())
+
+    return rows.mapInArrow(compare, "a long, b long").where("a != b")
+
+
+def _with_heads(pairs: DataFrame) -> DataFrame:
+    """What to compare so that each ``a`` meets its ``b``."""
+    load = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / OTHERS_PER_TASK).alias("parts"))
+    dealt = pairs.join(load, "b").select(F.col("b").alias("team"), "a", F.expr("pmod(xxhash64(a), parts)").alias("part"))
+    return dealt.select("team", "part", F.lit(True).alias("other"), F.col("a").alias("id")).unionByName(
+        dealt.select("team", "part", F.lit(False).alias("other"), F.col("team").alias("id")).distinct())
 
-    return rows.mapInArrow(compare, "a long, b long")
+
+def _with_rest(placed: DataFrame) -> DataFrame:
+    """What to compare so that classes left apart meet all others of their buckets.
+
+    Buckets with the same main component make one team, so that classes that
+    meet in many buckets are compared once. Large teams are cut both ways.
+    """
+    apart = placed.where("own != main").select(F.col("main").alias("team"), "id").distinct()
+    with_apart = placed.where("own != main").select("band").distinct()
+    others = placed.join(with_apart, "band", "left_semi").select(F.col("main").alias("team"), "id").distinct()
+    parts = lambda rows, size, name: rows.groupBy("team").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
+    load = parts(apart, HELD_PER_TASK, "down").join(parts(others, OTHERS_PER_TASK, "across"), "team")
+    held = apart.join(load, "team").select("team", "id", F.expr(
+        "explode(transform(sequence(0L, across - 1), k -> pmod(xxhash64(id), down) * across + k))").alias("part"))
+    passing = others.join(load, "team").select("team", "id", F.expr(
+        "explode(transform(sequence(0L, down - 1), k -> k * across + pmod(xxhash64(id), across)))").alias("part"))
+    return held.select("team", "part", F.lit(False).alias("other"), "id").unionByName(
+        passing.select("team", "part", F.lit(True).alias("other"), "id"))
 
 
 def _compatible(n: str, m: str) -> str:
@@ -167,20 +222,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     near_head = buckets.where(f"id != head and {_compatible('n', 'head_n')}").select(
         F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    links = stored(_confirmed(near_head, documents), "confirmed")
+    links = stored(_confirmed(_with_heads(near_head), documents), "confirmed")
     found = stored(connected_components(links), "components")
 
     # Classes that their bucket's smallest one did not draw in, against the rest of the bucket.
     part_of = lambda name, to: found.select(F.col("id").alias(name), F.col("component").alias(to))
-    placed = (buckets.join(part_of("id", "own"), "id", "left").join(part_of("head", "main"), "head", "left")
-              .select("band", "id", "n", "head", F.coalesce("own", "id").alias("own"),
-                      F.coalesce("main", "head").alias("main")))
-    apart = placed.where("own != main").select(
-        "band", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("own").alias("x_own"))
-    others = placed.where("id != head").select("band", "id", "n", "own")
-    pairs = (apart.join(others, "band").where(f"own != x_own and {_compatible('n', 'x_n')}")
-             .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
-    more = _confirmed(stored(pairs, "pairs"), documents)
+    placed = stored(
+        buckets.join(part_of("id", "own"), "id", "left").join(part_of("head", "main"), "head", "left")
+        .select("band", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "head").alias("main")), "placed")
+    more = _confirmed(_with_rest(placed), documents)
     final = connected_components(links.unionByName(more))
 
     return members.join(final.withColumnRenamed("id", "class_id"), "class_id", "left").select(

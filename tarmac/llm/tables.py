@@ -33,9 +33,11 @@ def held_out(doc_id: Column) -> Column:
 def sampled_rows(labelled: DataFrame, id_column: str, label: str, per_label: int) -> DataFrame:
     """Up to ``per_label`` rows of each label value, the same ones on every run.
 
-    Only ids and labels are ranked; the rank is cut before the shuffle too, so
-    a label with most of the rows sends few of them.
+    Each label's ids are dealt by hash into 16 groups that give a sixteenth
+    each. Groups are cut before the shuffle too, so a label with most of the
+    rows sends few of them and never meets in one task.
     """
-    ranked = labelled.withColumn("_rank", F.expr(
-        f"row_number() over (partition by {label} order by xxhash64({id_column}), {id_column})"))
-    return ranked.where(F.col("_rank") <= per_label).drop("_rank")
+    dealt = labelled.withColumn("_deal", F.expr(f"pmod(xxhash64({id_column}), 16)"))
+    ranked = dealt.withColumn("_rank", F.expr(
+        f"row_number() over (partition by {label}, _deal order by xxhash64({id_column}, 1), {id_column})"))
+    return ranked.where(F.col("_rank") <= -(-per_label // 16)).drop("_rank", "_deal")
