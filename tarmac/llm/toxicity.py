@@ -122,22 +122,22 @@ def word_scores(table: np.ndarray, subsequence_weights: np.ndarray) -> np.ndarra
     return out
 
 
-def _kernel(table: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kernel of words with landmarks, and the landmarks' own subsequence weights."""
-    weights = np.zeros((_CODES**3, len(landmarks)), np.float32)
-    for rows, found, weight, norm in _by_length(landmarks):
-        for i, own in enumerate(rows):
-            np.add.at(weights[:, own], found[i], weight / norm)
-    weights[0] = 0
-    used = np.flatnonzero(weights.any(axis=1))
+def _kernel(table: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kernel of words with landmarks; the landmarks' subsequences, and their weights in each."""
+    parts = [(np.repeat(rows, found.shape[1]), found.reshape(-1), np.tile(weight / norm, len(rows)))
+             for rows, found, weight, norm in _by_length(landmarks)]
+    owner, found_there, weight_there = map(np.concatenate, zip(*parts, strict=True))
+    used = np.unique(found_there[found_there > 0])
     place = np.zeros(_CODES**3, np.int32)
     place[used] = np.arange(1, len(used) + 1)
-    small = np.concatenate([np.zeros((1, len(landmarks)), np.float32), weights[used]])
+    weights = np.zeros((len(used) + 1, len(landmarks)), np.float32)
+    np.add.at(weights, (place[found_there], owner), weight_there)
+    weights[0] = 0
     out = np.zeros((len(table), len(landmarks)), np.float32)
     for rows, found, weight, norm in _by_length(table):
         for i in range(0, len(rows), 64):
-            out[rows[i:i + 64]] = np.einsum("wtm,t->wm", small[place[found[i:i + 64]]], weight / norm)
-    return out, weights
+            out[rows[i:i + 64]] = np.einsum("wtm,t->wm", weights[place[found[i:i + 64]]], weight / norm)
+    return out, used, weights[1:]
 
 
 @dataclass
@@ -191,14 +191,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
     for table, key, number, row, n in _distinct(texts):
         tables.append(table)
         keys.append(key)
-        pairs.append(np.stack([key[number], (row + at).astype(np.uint64)], axis=1))
+        once = np.unique(row * max(len(key), 1) + number)
+        pairs.append((key[once % max(len(key), 1)], (once // max(len(key), 1) + at).astype(np.int32)))
         at += n
     keys, first = np.unique(np.concatenate(keys), return_index=True)
     table = np.concatenate(tables)[first]
-    pairs = np.concatenate(pairs)
-    word, doc = np.searchsorted(keys, pairs[:, 0]), pairs[:, 1].astype(np.int64)
-    once = np.unique(word * at + doc)
-    word, doc = once // at, once % at
+    word = np.concatenate([np.searchsorted(keys, own).astype(np.int32) for own, _ in pairs])
+    doc = np.concatenate([rows for _, rows in pairs])
     in_toxic = np.bincount(word, toxic[doc], minlength=len(keys))
     in_clean = np.bincount(word, 1 - toxic[doc], minlength=len(keys))
     a, b = in_toxic / toxic.sum(), in_clean / (len(toxic) - toxic.sum())
@@ -208,13 +207,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
     ranked = np.argsort(-tie, kind="stable")
     common = np.argsort(-in_clean, kind="stable")[:LANDMARKS // 3]
     landmarks = table[np.unique(np.concatenate([ranked[:LANDMARKS - len(common)], common]))]
-    own, _ = _kernel(landmarks, landmarks)
+    own = _kernel(landmarks, landmarks)[0]
     values, vectors = np.linalg.eigh(own.astype(np.float64))
     keep = values > 1e-4
     whiten = vectors[:, keep] / np.sqrt(values[keep])
 
-    order = np.argsort(doc, kind="stable")
-    word, doc = word[order], doc[order]
     starts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
     owner = doc[starts]
     clean_words = np.flatnonzero(in_clean > 0)
@@ -233,11 +230,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
         hardest = clean_words[np.argsort(-score[clean_words], kind="stable")[:4000]]
         spread = clean_words[np.linspace(0, len(clean_words) - 1, 4000).astype(np.int64)]
         negatives = np.setdiff1d(np.concatenate([negatives, hardest, spread, common]), positives)
-        x, subsequences = _kernel(table[np.concatenate([positives, negatives])], landmarks)
+        x, used, in_landmarks = _kernel(table[np.concatenate([positives, negatives])], landmarks)
         y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
         cost = _COST * np.concatenate([np.minimum(times, 20.0), 1 + np.minimum(in_clean[negatives], 20.0)])
         w = _linear_svm(x @ whiten, y, cost)
-        weights = (subsequences @ (whiten @ w[:-1])).astype(np.float32)
+        weights = np.zeros(_CODES**3, np.float32)
+        weights[used] = in_landmarks @ (whiten @ w[:-1])
         score = word_scores(table, weights) + w[-1]
 
     worst = np.full(len(toxic), -1.0)
