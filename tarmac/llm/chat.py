@@ -75,7 +75,7 @@ def format_turns(messages: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id", F.size("messages").cast("long").alias("n_turns"),
         F.flatten(F.transform("messages", lambda m: F.array(
-            segment(F.concat(F.lit("<|"), escape(m["role"]), F.lit("|>\n")), F.lit(False)),
+            segment(F.concat(F.lit("<|"), F.replace(escape(m["role"]), F.lit("|>"), F.lit("|\\>")), F.lit("|>\n")), F.lit(False)),
             segment(m["text"], m["role"] == "assistant"), segment(F.lit(END), F.lit(False))))).alias("segments"),
         F.flatten(F.transform("messages", lambda m: m["attachments"])).alias("attachments"))
 

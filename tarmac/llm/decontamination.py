@@ -35,10 +35,18 @@ UNITS = (
     "mph kph percent degrees dollars cents euros usd eur gbp"
 ).split()
 
+# Words that open sentences and questions; a capital does not make them names.
+OPENERS = (
+    "A An The This That These Those If When While What Which Who Whose Why Where How Is Are Was Were Do Does Did "
+    "Can Could Should Would Will Find Calculate Given Suppose Let In On At For From After Before Each Every Some All "
+    "He She It They We You I Then And But Or So"
+).split()
+
 _MARK = "\u0001"
 _NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
-_UNIT = rf"(?<={_MARK} ) ?(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
-_NAME = r"\p{Lu}(?<=[\p{L}\p{M},;] \p{Lu})\p{Ll}+(?: \p{Lu}\p{Ll}+)*"
+_UNIT = rf"(?<={_MARK} )\s?(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
+_PROPER = rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}"
+_NAME = rf"{_PROPER}(?<=[\p{{L}}\p{{M}},;]\s\p{{Lu}})\p{{Ll}}+(?:\s{_PROPER}\p{{Ll}}+)*"
 
 
 def _marked(text: Column) -> Column:
@@ -84,7 +92,7 @@ def _plain_words(words: Column) -> Column:
 def _slots(rows: DataFrame, key: str) -> DataFrame:
     """Each placeholder of each text, by position: (key, at, value)."""
     return rows.select(key, F.posexplode(_valued_words(F.col("text"))).alias("at", "value")).where(
-        F.col("value").contains(_MARK))
+        F.col("value").contains(_MARK)).withColumn("value", F.regexp_replace("value", r"\s+", " "))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:

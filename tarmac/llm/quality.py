@@ -23,7 +23,7 @@ from tarmac.llm.tables import sampled_rows
 
 BUCKETS = 1 << 16
 #: Rated documents that the model learns from, for each grade.
-SAMPLE_PER_GRADE = 1500
+SAMPLE_PER_GRADE = 1000
 _SCALE = 30.0
 
 # Character kinds: word end, lower-case or non-ASCII letter, upper case, digit, and each other sign.

@@ -30,7 +30,7 @@ from tarmac.llm import text_arrays as TA
 from tarmac.llm.tables import sampled_rows
 
 #: Labelled documents that the machine learns from, for either label.
-SAMPLE_PER_LABEL = 2500
+SAMPLE_PER_LABEL = 1500
 LANDMARKS = 192
 #: Log-likelihood gain from which a word counts as toxic wherever it stands.
 SURE_GAIN = 10.0
