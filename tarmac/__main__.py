@@ -64,14 +64,14 @@ def main(argv=None) -> int:
         print(json.dumps({"status": result.status, "records": result.records,
                           "rejected": result.rejected, "staged": result.staged,
                           "warnings": result.warnings, "updated": result.updated,
-                          "inserted": result.inserted, "failed_keys": result.failed_keys[:20],
+                          "inserted": result.inserted, "refused_keys": result.refused_keys, "first_refused_keys": result.failed_keys[:20],
                           "master_version": result.master_version}))
         return 0 if result.status == "ok" else 2
     if args.command == "replay":
         result = replay.replay(spark, read_table(spark, args.tables, "airport_feed"), master,
                                wh, order=args.order)
     elif args.command == "csv-refresh":
-        landed = (spark.read.format("binaryFile").load(args.landing)
+        landed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(args.landing)
                   .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
                           F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")))
         result = csv_refresh.csv_replay(spark, args.landing, landed, master, wh)

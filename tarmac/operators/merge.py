@@ -38,10 +38,12 @@ ACTIONS = ("insert", "update", "unchanged", "retained")
 class MergeCardinalityError(RuntimeError):
     """Source rows would update one master row more than once."""
 
-    def __init__(self, keys):
+    def __init__(self, keys, total=None):
+        #: The first offending keys in order; ``total`` says how many there are.
         self.keys = list(keys)
+        self.total = len(self.keys) if total is None else total
         super().__init__(
-            f"merge refused: {len(self.keys)} master key(s) matched by several "
+            f"merge refused: {self.total} master key(s) matched by several "
             f"source rows, e.g. {self.keys[:10]}")
 
 
@@ -143,10 +145,16 @@ def cardinality_violations(master: DataFrame, source: DataFrame,
 
 def check_cardinality(master: DataFrame, source: DataFrame,
                       spec: MergeSpec = AIRPORT_MERGE) -> None:
-    """Raise :class:`MergeCardinalityError` when the merge must not run."""
-    offending = cardinality_violations(master, source, spec).select(spec.key).limit(100).collect()
+    """Raise :class:`MergeCardinalityError` when the merge must not run.
+
+    The error counts every offending key and carries the first 100 of them;
+    :func:`cardinality_violations` gives them all as a table.
+    """
+    violations = cardinality_violations(master, source, spec).select(spec.key)
+    offending = violations.orderBy(spec.key).limit(100).collect()
     if offending:
-        raise MergeCardinalityError(sorted(r[0] for r in offending))
+        total = len(offending) if len(offending) < 100 else violations.count()
+        raise MergeCardinalityError([r[0] for r in offending], total)
 
 
 def _apply_changes(joined: DataFrame, master_columns, run_ts,

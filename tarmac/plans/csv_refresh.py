@@ -9,6 +9,7 @@ landed feed records, one run per file in landing order.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +72,24 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
     row per file); ties in landing time go by file name. Each run's
     ``run_ts`` is its landing time cut to whole seconds. Every file is parsed
     once: the bound records of all loadable files are written partitioned by
-    file, and each run reads only its own partition.
+    file, and each run reads only its own partition. Files that the warehouse
+    has applied or refused before are left out, so the refresh can be repeated
+    on a growing folder. Loadable files that ``landed`` does not list stop it
+    before anything is applied.
     """
     report = validate(spark, landing, wh)
     runs = (report.where(F.col("status") == "ok").select("file_name")
-            .join(landed.select("file_name", "landed_at"), "file_name")
+            .join(landed.select("file_name", "landed_at"), "file_name", "left")
             .collect())
+    unlisted = sorted(r["file_name"] for r in runs if r["landed_at"] is None)
+    if unlisted:
+        raise ValueError(f"no landing time for {len(unlisted)} loadable file(s): {', '.join(unlisted)}")
+    done = refresh.files_done(spark, wh)
+    runs = [r for r in runs if r["file_name"] not in done]
     bound = feed_records_of(spark, landing)
-    root = f"{wh.root.rstrip('/')}/records_by_file"
+    if done:
+        bound = bound.where(F.col("feed_file").isin([r["file_name"] for r in runs]))
+    root = f"{wh.root.rstrip('/')}/records_by_file/{uuid.uuid4().hex}"
     bound.write.partitionBy("feed_file").parquet(root)
     by_file = spark.read.schema(bound.schema).parquet(root)
     out = ReplayResult(wh)
@@ -90,8 +101,5 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
             meta={"feed_file": row["file_name"], "label": row["file_name"]},
             carry_history=True, fixed=True)
         out.runs.append(result)
-    if snapshots.latest_version(spark, wh.master) is None:
-        snapshots.publish(initial_master.withColumn("action", F.lit("retained"))
-                          .withColumn("history_action", F.lit("retained")), wh.master,
-                          {"empty_replay": True})
+    refresh.publish_if_none(spark, wh, initial_master)
     return out

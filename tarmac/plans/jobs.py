@@ -188,8 +188,14 @@ def merge_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_attributes_job(spark: SparkSession, folder: str) -> DataFrame:
-    """For every updated master row, which attributes changed and how."""
-    return merge.changed_attributes(_master(spark, folder), _source(spark, folder))
+    """For every updated master row, which attributes changed and how; none if the merge is refused."""
+    master, source = _master(spark, folder), _source(spark, folder)
+    changed = merge.changed_attributes(master, source)
+    try:
+        merge.check_cardinality(master, source)
+    except merge.MergeCardinalityError:
+        return changed.limit(0)
+    return changed
 
 
 def master_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -278,7 +278,9 @@ u AS (SELECT t.id AS t_id, t.identifier, t.name AS o_name, s.name AS n_name, t.c
              s.city AS n_city, t.province AS o_province, s.province AS n_province,
              t.country AS o_country, s.country AS n_country, t.latitude AS o_lat,
              s.latitude AS n_lat, t.longitude AS o_lon, s.longitude AS n_lon
-      FROM airport_master t JOIN s ON t.identifier = s.identifier WHERE {_CHANGED})
+      FROM airport_master t JOIN s ON t.identifier = s.identifier WHERE {_CHANGED}
+      AND NOT EXISTS (SELECT 1 FROM s d WHERE d.identifier IN (SELECT identifier FROM airport_master)
+                      GROUP BY d.identifier HAVING count(*) > 1))
 SELECT t_id, identifier, 'name' AS column_name, o_name AS old_text, n_name AS new_text,
        CAST(NULL AS DOUBLE) AS old_number, CAST(NULL AS DOUBLE) AS new_number
 FROM u WHERE o_name IS DISTINCT FROM n_name

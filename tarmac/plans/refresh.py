@@ -80,7 +80,9 @@ class RunResult:
     inserted: int | None = None
     master_version: int | None = None
     staging_version: int | None = None
+    #: The first keys that refused the run; ``refused_keys`` counts them all.
     failed_keys: list = field(default_factory=list)
+    refused_keys: int = 0
     label: str | None = None
     refused_version: int | None = None
 
@@ -96,15 +98,17 @@ def empty_master(spark: SparkSession) -> DataFrame:
 
 
 def current_master(spark: SparkSession, wh: Warehouse, initial: DataFrame | None = None,
-                   keep_extra=()) -> DataFrame:
+                   history: bool = False) -> DataFrame:
     """The latest published master without its run columns.
 
+    Columns beyond the standard ones stay; ``history`` keeps history_action.
+
     Falls back to ``initial``, then to an empty master, when nothing has
     been published yet.
     """
     if snapshots.latest_version(spark, wh.master) is not None:
         df = snapshots.read(spark, wh.master)
-        return df.select(*A.MASTER_COLUMNS, *[c for c in keep_extra if c in df.columns])
+        return df.drop("action", *([] if history else ["history_action"]))
     return initial if initial is not None else empty_master(spark)
 
 
@@ -165,7 +169,7 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
                                     {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")})
         log.warning("run refused, nothing published (keys in %s v%d): %s",
                     wh.refused, refused, err)
-        return RunResult("failed", run_ts, failed_keys=err.keys,
+        return RunResult("failed", run_ts, failed_keys=err.keys, refused_keys=err.total,
                          label=(meta or {}).get("label"), refused_version=refused)
     if carry_history:
         merged = merged.withColumn("history_action", _stronger(F.col("history_action"),
@@ -224,7 +228,7 @@ def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
         after_stage()
     staged = snapshots.read(spark, wh.staging, staging_version)
     master = current_master(spark, wh, initial_master,
-                            keep_extra=("history_action",) if carry_history else ())
+                            history=carry_history)
     if carry_history and "history_action" not in master.columns:
         master = master.withColumn("history_action", F.lit(None).cast("string"))
     result = merge_and_publish(spark, staged, master, wh, run_ts, first_id,
@@ -240,9 +244,24 @@ def merged_master(spark: SparkSession, wh: Warehouse, version: int | None = None
                   history: bool = False) -> DataFrame:
     """A published master with its ``action`` column (or the replay history)."""
     df = snapshots.read(spark, wh.master, version)
-    if history:
-        return df.select(*A.MASTER_COLUMNS, F.col("history_action").alias("action"))
-    return df.select(*A.MASTER_COLUMNS, "action")
+    extra = [c for c in df.columns if c not in (*A.MASTER_COLUMNS, "action", "history_action")]
+    action = F.col("history_action").alias("action") if history else F.col("action")
+    return df.select(*A.MASTER_COLUMNS, *extra, action)
+
+
+def files_done(spark: SparkSession, wh: Warehouse) -> set[str]:
+    """Feed files that a published master or a refused run names."""
+    named = (snapshots.metadata(spark, root, version).get("feed_file")
+             for root in (wh.master, wh.refused) for version in snapshots.committed_versions(spark, root))
+    return {name for name in named if name}
+
+
+def publish_if_none(spark: SparkSession, wh: Warehouse, initial_master: DataFrame) -> None:
+    """Publish the starting master, every row retained, when no run has published one."""
+    if snapshots.latest_version(spark, wh.master) is None:
+        snapshots.publish(initial_master.withColumn("action", F.lit("retained"))
+                          .withColumn("history_action", F.lit("retained")), wh.master,
+                          {"empty_replay": True})
 
 
 def pending_staging(spark: SparkSession, wh: Warehouse):

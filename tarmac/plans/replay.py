@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,9 +83,14 @@ def feed_file_list(feed: DataFrame, order: str = "snapshot") -> list[dict]:
 
 
 def partition_by_file(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Distinct feed records written once, partitioned by ``feed_file``."""
-    root = f"{wh.root.rstrip('/')}/records_by_file"
-    distinct_records(feed).write.partitionBy("feed_file").parquet(root)
+    """Distinct feed records written once, partitioned by ``feed_file``.
+
+    Each call writes a folder of its own. Rebalancing gathers a file's rows
+    in few tasks, and splits large files, so that files are neither many nor huge.
+    """
+    root = f"{wh.root.rstrip('/')}/records_by_file/{uuid.uuid4().hex}"
+    (distinct_records(feed).hint("rebalance", F.col("feed_file"))
+     .write.partitionBy("feed_file").parquet(root))
     return spark.read.schema(feed.schema).parquet(root)
 
 
@@ -107,17 +113,19 @@ def run_file(spark: SparkSession, by_file: DataFrame, file: dict, wh: Warehouse,
 
 def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh: Warehouse,
            order: str = "snapshot") -> ReplayResult:
-    """Apply every file of ``feed`` in ``order`` and return what each run did."""
+    """Apply every new file of ``feed`` in ``order`` and return what each run did.
+
+    Files that the warehouse has applied or refused before are left out, so a
+    replay can be repeated as the feed grows.
+    """
     out = ReplayResult(wh)
-    files = feed_file_list(feed, order)
-    by_file = partition_by_file(spark, feed, wh)
+    done = refresh.files_done(spark, wh)
+    files = [file for file in feed_file_list(feed, order) if file["feed_file"] not in done]
+    new = feed.where(F.col("feed_file").isin([file["feed_file"] for file in files])) if done else feed
+    by_file = partition_by_file(spark, new, wh) if files else None
     for file in files:
         out.runs.append(run_file(spark, by_file, file, wh, initial_master))
-    if refresh.snapshots.latest_version(spark, wh.master) is None:
-        # Nothing applied: publish the starting master, every row retained.
-        refresh.snapshots.publish(
-            initial_master.withColumn("action", F.lit("retained"))
-            .withColumn("history_action", F.lit("retained")), wh.master, {"empty_replay": True})
+    refresh.publish_if_none(spark, wh, initial_master)
     return out
 
 

@@ -3,14 +3,18 @@
 The stream reads delivered feed records (Parquet files in a landing folder,
 the columns of a landed feed table) with Structured Streaming; every
 micro-batch is handled by ``foreachBatch``. A delivered file can land more
-than once (a re-send); each distinct ``feed_file`` is taken exactly once:
+than once (a re-send) and in several parts, which may reach the stream in
+different batches; each of its records is taken exactly once:
 
 * Append outputs (typed staging history, diagnostics, per-file counts) are
   written per micro-batch into ``<table>/epoch=<id>`` folders, replaced as a
-  whole when Spark replays a batch after a failure, together with a ledger
-  of the files the batch took. Files taken by an earlier epoch are skipped.
+  whole when Spark replays a batch after a failure. Records that an earlier
+  epoch took, known by file and line, are skipped.
 * The upsert applies each new file as one refresh run and publishes a master
-  snapshot whose commit marker names the file. The set of applied files is
+  snapshot whose commit marker names the file. A batch only tells which files
+  have news; a run reads all of a file's parts from the landing folder. With a
+  manifest of record counts it waits until they are all there; without one,
+  deliveries have to be moved into the folder whole. The set of applied files is
   read back from those markers, so a run cut off before its publish leaves
   no trace and is redone in full after a restart, and a published run is
   never applied twice.
@@ -79,20 +83,15 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{table}/epoch={epoch:09d}"
 
 
-def _files_taken_before(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    ledger = f"{root.rstrip('/')}/files"
-    if not snapshots.exists(spark, ledger):
-        return None
-    taken = spark.read.parquet(ledger)
-    return taken.where(F.col("epoch") < epoch).select("feed_file")
-
-
 def _new_records(spark: SparkSession, batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """The batch's distinct records that no earlier epoch holds."""
     records = distinct_records(batch)
-    taken = _files_taken_before(spark, root, epoch)
-    if taken is not None:
-        records = records.join(taken, "feed_file", "left_anti")
-    return records
+    earlier = f"{root.rstrip('/')}/raw"
+    if not snapshots.exists(spark, earlier):
+        return records
+    taken = (spark.read.schema(T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())]))
+             .parquet(earlier).where(F.col("epoch") < epoch).select("feed_file", "line_no"))
+    return records.join(taken, ["feed_file", "line_no"], "left_anti")
 
 
 def stream_outputs(records: DataFrame) -> dict[str, DataFrame]:
@@ -113,8 +112,8 @@ def ingest_handler(root: str, outputs=OUTPUTS):
     """A ``foreachBatch`` function writing the chosen append outputs.
 
     The batch's new records are written once as ``raw/epoch=<id>`` (replaced
-    whole if the batch is replayed); every output and the file ledger are
-    derived from that copy, so the batch is read and de-duplicated once.
+    whole if the batch is replayed); every output is derived from that copy,
+    so the batch is read and de-duplicated once.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -124,8 +123,6 @@ def ingest_handler(root: str, outputs=OUTPUTS):
         built = stream_outputs(records)
         for name in outputs:
             built[name].write.mode("overwrite").parquet(_epoch_path(root, name, epoch))
-        (records.select("feed_file").distinct()
-         .write.mode("overwrite").parquet(_epoch_path(root, "files", epoch)))
     return handle
 
 
@@ -138,8 +135,16 @@ def run_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An append output over all epochs, without the epoch column."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}").drop("epoch")
+    """An append output over all epochs, without the epoch column.
+
+    Counts of a file that came in several batches are added up.
+    """
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{name}").drop("epoch")
+    if name != "counts":
+        return rows
+    return rows.groupBy("feed_file").agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.min("landed_at").alias("landed_at"),
+        *[F.sum(c).alias(c) for c in ("records", "rejected", "staged", "warnings")])
 
 
 # --- upsert -------------------------------------------------------------------
@@ -149,19 +154,18 @@ def _failed_marker(wh: Warehouse, feed_file: str) -> str:
     return f"{wh.root.rstrip('/')}/failed_files/{digest}.json"
 
 
-def applied_files(spark: SparkSession, wh: Warehouse) -> set[str]:
-    """Files already applied (a master snapshot names them) or refused."""
-    done = set()
-    for version in snapshots.committed_versions(spark, wh.master):
-        name = snapshots.metadata(spark, wh.master, version).get("feed_file")
-        if name:
-            done.add(name)
-    for path in snapshots.list_files(spark, f"{wh.root.rstrip('/')}/failed_files"):
-        done.add(json.loads(snapshots.read_text(spark, path))["feed_file"])
-    return done
+def _complete(landed: DataFrame, files: list, manifest: str | None) -> list:
+    """Of ``files``, those whose records have all landed."""
+    if manifest is None:
+        return files
+    spark = landed.sparkSession
+    arrived = landed.groupBy("feed_file").agg(F.countDistinct("line_no").alias("n"))
+    whole = {r["feed_file"] for r in spark.read.parquet(manifest).join(arrived, "feed_file")
+             .where("n >= records").select("feed_file").collect()}
+    return [f for f in files if f["feed_file"] in whole]
 
 
-def upsert_handler(wh: Warehouse, initial_master: DataFrame,
+def upsert_handler(wh: Warehouse, initial_master: DataFrame, landing: str, manifest: str | None = None,
                    before_publish: Callable[[str], None] | None = None):
     """A ``foreachBatch`` function applying each new feed file as one run.
 
@@ -175,21 +179,22 @@ def upsert_handler(wh: Warehouse, initial_master: DataFrame,
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         if not loaded:
-            done.update(applied_files(spark, wh))
+            done.update(refresh.files_done(spark, wh))
             loaded.append(True)
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        files = [r for r in (batch.groupBy("feed_file")
+                             .agg(F.min("landed_at").alias("landed_at"),
+                                  F.min("snapshot_date").alias("snapshot_date")).collect())
+                 if r["feed_file"] not in done]
+        if not files:
+            return
+        landed = (spark.read.schema(FEED_SCHEMA).parquet(landing)
+                  .where(F.col("feed_file").isin([r["feed_file"] for r in files])).persist(StorageLevel.DISK_ONLY))
         try:
-            files = (kept.groupBy("feed_file")
-                     .agg(F.min("landed_at").alias("landed_at"),
-                          F.min("snapshot_date").alias("snapshot_date")).collect())
-            for row in sorted(files, key=lambda r: (r["landed_at"], r["feed_file"])):
-                if row["feed_file"] in done:
-                    log.info("skipping %s: already applied", row["feed_file"])
-                    continue
-                _apply_file(spark, kept, row, wh, initial_master, before_publish)
+            for row in sorted(_complete(landed, files, manifest), key=lambda r: (r["landed_at"], r["feed_file"])):
+                _apply_file(spark, landed, row, wh, initial_master, before_publish)
                 done.add(row["feed_file"])
         finally:
-            kept.unpersist()
+            landed.unpersist()
     return handle
 
 
@@ -204,7 +209,7 @@ def _apply_file(spark, batch, row, wh, initial_master, before_publish):
         after_stage=(lambda: before_publish(name)) if before_publish is not None else None)
     if result.status != "ok":
         snapshots.write_text(spark, _failed_marker(wh, name), json.dumps(
-            {"feed_file": name, "keys": result.failed_keys[:100],
+            {"feed_file": name, "first_keys": result.failed_keys, "refused_keys": result.refused_keys,
              "refused_version": result.refused_version}))
         log.warning("file %s refused; keys matched twice: %s", name, result.failed_keys[:20])
 
@@ -212,20 +217,27 @@ def _apply_file(spark, batch, row, wh, initial_master, before_publish):
 def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master: DataFrame,
                checkpoint: str, files_per_batch: int | None = None,
                before_publish: Callable[[str], None] | None = None,
-               processing_time: str | None = None):
+               processing_time: str | None = None, manifest: str | None = None):
     """Apply landed files to the master; see :func:`_run` for triggers.
 
+    ``manifest``, if given, is a Parquet table (feed_file, records) that says
+    how many records each file has; a file's row has to be there before its
+    last part. A drained stream that applied nothing publishes the starting master.
+
     ``before_publish`` is called with each file name after its rows are
     staged and before the master is published; an exception there stops the
     query as a failure would, and a restart with the same ``checkpoint``
     redoes that run.
     """
-    return _run(read_landing(spark, landing, files_per_batch),
-                upsert_handler(wh, initial_master, before_publish), checkpoint, "feed_upsert",
-                processing_time)
+    query = _run(read_landing(spark, landing, files_per_batch),
+                 upsert_handler(wh, initial_master, landing, manifest, before_publish), checkpoint,
+                 "feed_upsert", processing_time)
+    if not processing_time:
+        refresh.publish_if_none(spark, wh, initial_master)
+    return query
 
 
 def failed_files(spark: SparkSession, wh: Warehouse) -> list[dict]:
-    """Files whose run was refused, with the keys matched more than once."""
+    """Files whose run was refused, with how many keys did so and the first of them."""
     return [json.loads(snapshots.read_text(spark, path))
             for path in snapshots.list_files(spark, f"{wh.root.rstrip('/')}/failed_files")]

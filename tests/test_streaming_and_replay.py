@@ -200,3 +200,46 @@ def test_continuous_trigger_processes_what_lands(spark, scratch, landed):
     counts = {r["feed_file"]: r["records"]
               for r in feed_stream.read_output(spark, root, "counts").collect()}
     assert counts == {"f1.csv": 3, "f2.csv": 3, "f3.csv": 2, "f4.csv": 2}
+
+
+def _parts(spark, folder, rows, parts):
+    """Land made-up rows as ``parts`` Parquet files."""
+    frame = spark.createDataFrame(rows, feed_stream.FEED_SCHEMA)
+    frame.repartition(parts).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_a_delivery_in_parts_loses_nothing(spark, scratch, files_per_batch):
+    rows = [_feed_row("p.csv", i, f"K{i}", f"Name {i}") for i in range(1, 101)]
+    landing = os.path.join(scratch, "landing")
+    _parts(spark, landing, rows, 4)
+    root = os.path.join(scratch, "out")
+    ingest = lambda: feed_stream.run_ingest(spark, landing, root, f"{root}-ck", files_per_batch=files_per_batch)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    upsert = lambda: feed_stream.run_upsert(spark, landing, wh, _master(spark), f"{wh.root}/ck", files_per_batch=files_per_batch)
+    for _ in range(2):  # the second time the delivery is sent again and the stream restarted
+        ingest()
+        upsert()
+        assert feed_stream.read_output(spark, root, "staging").count() == 100
+        assert [r["records"] for r in feed_stream.read_output(spark, root, "counts").collect()] == [100]
+        assert refresh.merged_master(spark, wh, history=True).where("action = 'insert'").count() == 100
+        _parts(spark, landing, rows, 2)
+
+
+def test_a_listed_delivery_waits_for_its_last_part(spark, scratch):
+    rows = [_feed_row("p.csv", i, f"K{i}", f"Name {i}") for i in range(1, 21)]
+    landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
+    spark.createDataFrame([("p.csv", 20)], "feed_file string, records long").write.parquet(manifest)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    for part, inserted in ((rows[:8], 0), (rows[8:], 20)):
+        _parts(spark, landing, part, 1)
+        feed_stream.run_upsert(spark, landing, wh, _master(spark), f"{wh.root}/ck", manifest=manifest)
+        assert refresh.merged_master(spark, wh, history=True).where("action = 'insert'").count() == inserted
+
+
+def test_replay_again_applies_only_new_files(spark, scratch):
+    wh, feed = Warehouse(os.path.join(scratch, "wh")), _feed(spark)
+    first = replay.replay(spark, feed.where("feed_file != 'f4.csv'"), _master(spark), wh)
+    second = replay.replay(spark, feed, _master(spark), wh)
+    assert len(first.runs) == 3 and [r.label for r in second.runs] == ["f4.csv"]
+    assert not replay.replay(spark, feed, _master(spark), wh).runs
