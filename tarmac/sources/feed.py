@@ -66,10 +66,9 @@ def feed_records(feed: DataFrame, snapshot_date=None, columns=None,
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per ``(feed_file, line_no)``, keeping any one of its copies.
 
-    Written as a grouping that keeps one struct per key rather than
-    ``dropDuplicates``: Spark cannot hash-aggregate ``first`` over text and
-    falls back to sorting both sides of the shuffle, while this plan hashes
-    and still combines copies map-side before the shuffle.
+    Copies are combined on each task before the shuffle, so a re-sent file does
+    not travel twice. Spark sorts both sides of it, as text cannot be kept in a
+    hash aggregate's buffer.
     """
     others = [c for c in feed.columns if c not in RECORD_KEY]
     if not others:

@@ -92,3 +92,45 @@ def test_bad_csv_files_change_nothing(spark, scratch):
     rows = result.master(spark).collect()
     assert [(r["name"], r["action"], r["modified"]) for r in rows] == [
         ("RENAMED", "update", dt.datetime(2024, 1, 1, 2))]
+
+
+def test_all_refused_keys_are_counted_and_stored(spark, scratch):
+    keys = [f"K{i:03d}" for i in range(250)]
+    master = spark.createDataFrame([(i, k, "OLD", 1.0, 2.0, None, None, None, TS, TS, 0) for i, k in enumerate(keys)],
+                                   A.MASTER_SCHEMA)
+    rows = [(str(i), k, name) for i, k in enumerate(keys) for name in ("A", "B")]
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    result = refresh.run_refresh(spark, _records(spark, rows), wh, "2024-01-01 00:00:00", initial_master=master)
+    assert result.refused_keys == 250 and result.failed_keys == keys[:100]
+    assert snapshots.read(spark, wh.refused, result.refused_version).count() == 250
+
+
+def test_extra_master_columns_outlive_runs(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    master = _master(spark).withColumn("note", F.lit("keep me"))
+    for day, name in ((1, "New"), (2, "Newer")):
+        refresh.run_refresh(spark, _records(spark, [("1", "K", name), ("2", f"N{day}", "X")]), wh,
+                            f"2024-01-0{day} 00:00:00", initial_master=master)
+    notes = {r["identifier"]: r["note"] for r in refresh.merged_master(spark, wh).collect()}
+    assert notes == {"K": "keep me", "N1": None, "N2": None}
+
+
+def test_csv_refresh_again_takes_only_new_files(spark, scratch):
+    wh, landing = Warehouse(os.path.join(scratch, "wh")), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    values = dict.fromkeys(A.FEED_COLUMNS, "") | {"id": "1", "latitude_deg": "1.0"}
+
+    def land(name):
+        with open(os.path.join(landing, name), "w") as out:
+            out.write(HEADER + "\n" + ",".join({**values, "ident": name}[c] for c in A.FEED_COLUMNS) + "\n")
+
+    def refreshed(*names):
+        times = spark.createDataFrame([(n, TS) for n in names], "file_name string, landed_at timestamp_ntz")
+        return [r.label for r in csv_refresh.csv_replay(spark, landing, times, _master(spark), wh).runs]
+
+    land("a.csv")
+    assert refreshed("a.csv") == ["a.csv"]
+    land("b.csv")
+    with pytest.raises(ValueError, match="b.csv"):
+        refreshed("a.csv")
+    assert refreshed("a.csv", "b.csv") == ["b.csv"] and refreshed("a.csv", "b.csv") == []
