@@ -15,7 +15,8 @@ from tarmac.functions import (double_warning, empty_to_null, int_warning, parse_
                               parse_int)
 
 
-def _typed_column(name: str):
+def typed_column(name: str):
+    """A feed field parsed to its type; NULL when it is empty or does not parse."""
     if name in A.INT_COLUMNS:
         return parse_int(name).alias(name)
     if name in A.DOUBLE_COLUMNS:
@@ -38,7 +39,7 @@ def typed_projection(records: DataFrame, keep=("feed_file", "line_no")) -> DataF
     keep = [c for c in keep if c in records.columns]
     return (records
             .where(~key_rejected())
-            .select(*keep, *[_typed_column(c) for c in A.FEED_COLUMNS]))
+            .select(*keep, *[typed_column(c) for c in A.FEED_COLUMNS]))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

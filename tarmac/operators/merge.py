@@ -289,19 +289,35 @@ def changed_attributes(master: DataFrame, source: DataFrame,
     ``old_text``/``new_text``, numbers ``old_number``/``new_number``.
     """
     joined = joined_with_source(master, source, spec).where(F.col("_changed"))
+    return _differences(joined, spec, "old", "new").withColumnRenamed(spec.id_column, "t_id")
+
+
+def unresolved_differences(master: DataFrame, source: DataFrame,
+                           spec: MergeSpec = AIRPORT_MERGE) -> DataFrame:
+    """Values of matched but unchanged master rows that still differ from their source row.
+
+    The change rule never brings them over: a NULL in the source, a NULL
+    master number, or NULL master text against a single space.
+    """
+    joined = joined_with_source(master, source, spec).where(
+        F.col("_matched").isNotNull() & ~F.col("_changed"))
+    return _differences(joined, spec, "master", "feed")
+
+
+def _differences(joined: DataFrame, spec: MergeSpec, old: str, new: str) -> DataFrame:
+    """A row for each tracked attribute whose two values differ, NULL equal to NULL only."""
     none_text = F.lit(None).cast("string")
     none_number = F.lit(None).cast("double")
     entries = []
     for name in spec.tracked:
         is_text = name in spec.text_columns
-        old, new = F.col(name), F.col(_s(name))
-        entries.append(F.when(~old.eqNullSafe(new), F.struct(
+        before, after = F.col(name), F.col(_s(name))
+        entries.append(F.when(~before.eqNullSafe(after), F.struct(
             F.lit(name).alias("column_name"),
-            (old.cast("string") if is_text else none_text).alias("old_text"),
-            (new.cast("string") if is_text else none_text).alias("new_text"),
-            (none_number if is_text else old.cast("double")).alias("old_number"),
-            (none_number if is_text else new.cast("double")).alias("new_number"))))
+            (before.cast("string") if is_text else none_text).alias(f"{old}_text"),
+            (after.cast("string") if is_text else none_text).alias(f"{new}_text"),
+            (none_number if is_text else before.cast("double")).alias(f"{old}_number"),
+            (none_number if is_text else after.cast("double")).alias(f"{new}_number"))))
     return (joined
-            .select(F.col(spec.id_column).alias("t_id"), spec.key,
-                    F.explode(F.array_compact(F.array(*entries))).alias("c"))
-            .select("t_id", spec.key, "c.*"))
+            .select(spec.id_column, spec.key, F.explode(F.array_compact(F.array(*entries))).alias("c"))
+            .select(spec.id_column, spec.key, "c.*"))

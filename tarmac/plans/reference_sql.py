@@ -354,7 +354,56 @@ FROM sk JOIN mk ON upper(trim(sk.ident)) = upper(trim(mk.identifier))
 """
 
 #: Reference SQL by job name.
+AIRPORT_DIRECTORY = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY ident ORDER BY snapshot_date DESC, landed_at DESC,
+                               feed_file DESC, line_no DESC) AS newest
+  FROM ({_RECORDS}) WHERE ({_int('id')}) IS NOT NULL AND ident <> '')
+SELECT t.id, t.identifier, t.name, t.latitude, t.longitude, t.city, t.province, t.country,
+       NULLIF(r.type, '') AS type, {_int('r.elevation_ft')} AS elevation_ft,
+       NULLIF(continent, '') AS continent, NULLIF(scheduled_service, '') AS scheduled_service,
+       NULLIF(gps_code, '') AS gps_code, NULLIF(iata_code, '') AS iata_code,
+       NULLIF(local_code, '') AS local_code, NULLIF(home_link, '') AS home_link,
+       NULLIF(wikipedia_link, '') AS wikipedia_link, NULLIF(keywords, '') AS keywords,
+       snapshot_date AS last_listed
+FROM airport_master t LEFT JOIN r ON t.identifier = r.ident AND newest = 1
+"""
+
+REKEYED_AIRPORTS = f"""
+WITH m AS ({AIRPORT_ENRICH})
+SELECT * FROM (
+  SELECT o.id, o.identifier AS old_identifier, n.identifier AS new_identifier, n.name,
+         2 * 6371.0088 * asin(sqrt(least(1,
+           power(sin(radians(n.latitude - o.latitude) / 2), 2)
+           + cos(radians(o.latitude)) * cos(radians(n.latitude))
+             * power(sin(radians(n.longitude - o.longitude) / 2), 2)))) AS distance_km
+  FROM m o JOIN m n ON upper(o.name) = upper(n.name) AND o.action = 'retained' AND n.action = 'insert')
+WHERE distance_km <= 1
+"""
+
+UNRESOLVED_DIFFERENCES = f"""
+WITH s AS ({_FEED_SOURCE_D}),
+u AS (SELECT t.id, t.identifier, t.name AS m_name, s.name AS f_name, t.city AS m_city, s.city AS f_city,
+             t.province AS m_province, s.province AS f_province, t.country AS m_country,
+             s.country AS f_country, t.latitude AS m_lat, s.latitude AS f_lat, t.longitude AS m_lon,
+             s.longitude AS f_lon
+      FROM airport_master t JOIN s ON t.identifier = s.identifier
+      WHERE NOT {_CHANGED} AND EXISTS (FROM ({AIRPORT_ENRICH}))),
+v AS (SELECT id, identifier, 'name' AS column_name, m_name AS master_text, f_name AS feed_text,
+             CAST(NULL AS DOUBLE) AS master_number, CAST(NULL AS DOUBLE) AS feed_number FROM u
+      UNION ALL SELECT id, identifier, 'city', m_city, f_city, NULL, NULL FROM u
+      UNION ALL SELECT id, identifier, 'province', m_province, f_province, NULL, NULL FROM u
+      UNION ALL SELECT id, identifier, 'country', m_country, f_country, NULL, NULL FROM u
+      UNION ALL SELECT id, identifier, 'latitude', NULL, NULL, m_lat, f_lat FROM u
+      UNION ALL SELECT id, identifier, 'longitude', NULL, NULL, m_lon, f_lon FROM u)
+SELECT * FROM v
+WHERE master_text IS DISTINCT FROM feed_text OR master_number IS DISTINCT FROM feed_number
+"""
+
 BY_NAME = {
+    "airport_directory": AIRPORT_DIRECTORY,
+    "rekeyed_airports": REKEYED_AIRPORTS,
+    "unresolved_differences": UNRESOLVED_DIFFERENCES,
     "parse_int": PARSE_INT,
     "parse_double": PARSE_DOUBLE,
     "empty_to_null": EMPTY_TO_NULL,

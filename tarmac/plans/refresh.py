@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tarmac import airports as A
 from tarmac.operators import ingest
+from tarmac.operators.compare import diff
 from tarmac.operators.merge import (MergeCardinalityError, cardinality_violations,
                                      merge_upsert)
 from tarmac.sources import snapshots
@@ -181,7 +182,7 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
                               F.max("id").alias("max_id"))
     version = snapshots.publish(observed, wh.master,
                                 {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")},
-                                late_meta=lambda: {"max_id": stats.get["max_id"]})
+                                late_meta=lambda: {k: stats.get[k] for k in ("max_id", "updated", "inserted")})
     counts = stats.get
     result = RunResult("ok", run_ts, updated=int(counts["updated"] or 0),
                        inserted=int(counts["inserted"] or 0), master_version=version,
@@ -232,7 +233,7 @@ def run_refresh(spark: SparkSession, records: DataFrame, wh: Warehouse, run_ts,
     if carry_history and "history_action" not in master.columns:
         master = master.withColumn("history_action", F.lit(None).cast("string"))
     result = merge_and_publish(spark, staged, master, wh, run_ts, first_id,
-                               {**meta, "staging_version": staging_version},
+                               {**meta, **counts, "staging_version": staging_version},
                                carry_history=carry_history, key_order=key_order)
     result.staging_version = staging_version
     for key, value in counts.items():
@@ -249,6 +250,13 @@ def merged_master(spark: SparkSession, wh: Warehouse, version: int | None = None
     return df.select(*A.MASTER_COLUMNS, *extra, action)
 
 
+def snapshot_diff(spark: SparkSession, wh: Warehouse, first: int, second: int) -> DataFrame:
+    """What differs between two published masters, named by snapshot number."""
+    before, after = (snapshots.read(spark, wh.master, version).drop("action", "history_action")
+                     for version in (first, second))
+    return diff(before, after)
+
+
 def files_done(spark: SparkSession, wh: Warehouse) -> set[str]:
     """Feed files that a published master or a refused run names."""
     named = (snapshots.metadata(spark, root, version).get("feed_file")

@@ -14,7 +14,7 @@ Rules: comma separator; a field wholly in double quotes may hold commas,
 line breaks and doubled quotes (one quote each); CRLF counts as LF; blank
 lines are skipped and not numbered; a leading byte-order mark is dropped;
 empty fields are ``''`` and nothing is trimmed. A file fails, with the first
-reason that applies, when it is ``empty`` (no header record), has a
+reason that applies, when it is not UTF-8 (``encoding``), is ``empty`` (no header record), has a
 ``bad_quote`` (a quote anywhere else, or an unterminated quoted field), a
 ``field_count`` mismatch with the header, or a ``missing_header`` among the
 required names.
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The parsing functions run in Python workers; ship this module's code with
@@ -40,7 +40,7 @@ _QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"')
 _BOM = "\ufeff"
 _PLAIN = re.compile(r'[^,\n]*')
 
-REASONS = ("empty", "bad_quote", "field_count", "missing_header")
+REASONS = ("encoding", "empty", "bad_quote", "field_count", "missing_header")
 
 
 class CsvError(ValueError):
@@ -112,8 +112,13 @@ def header_positions(header: list[str]) -> dict[str, int]:
     return {name: i for i, name in enumerate(header)}
 
 
-def _decode(content: bytes) -> str:
-    return bytes(content).decode("utf-8", errors="replace")
+def check_content(content: bytes | None, required=()) -> tuple[list[list[str]] | None, str | None]:
+    """:func:`check_file` for a file's bytes, which must be UTF-8; NULL counts as no bytes."""
+    try:
+        text = bytes(content or b"").decode("utf-8")
+    except UnicodeDecodeError:
+        return None, "encoding"
+    return check_file(text, required)
 
 
 def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[str]:
@@ -161,7 +166,7 @@ def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         names, numbers, fields = [], [], []
         for name, content in zip(batch["file_name"], batch["content"]):
-            records, reason = check_file(_decode(content))
+            records, reason = check_content(content)
             if reason is not None:
                 continue
             names.extend([name] * len(records))
@@ -189,7 +194,7 @@ def _validate_batches(required):
         for batch in batches:
             rows = []
             for name, content in zip(batch["file_name"], batch["content"]):
-                records, reason = check_file(_decode(content), required)
+                records, reason = check_content(content, required)
                 if reason is None:
                     rows.append((name, "ok", None, len(records) - 1))
                 else:
@@ -205,6 +210,17 @@ def validate_files(files: DataFrame, required=()) -> DataFrame:
     return files.mapInPandas(_validate_batches(tuple(required)), VALIDATION_SCHEMA)
 
 
+def refusal_reason(content: str, required=()) -> Column:
+    """Why a file with these bytes must not be loaded; NULL if it may be."""
+    required = tuple(required)
+
+    @F.pandas_udf("string")
+    def reason(contents: pd.Series) -> pd.Series:
+        return pd.Series([check_content(c, required)[1] for c in contents], dtype=object)
+
+    return reason(content)
+
+
 # --- header binding ---------------------------------------------------------
 
 HEADER_SCHEMA = "file_name string, column_name string, position int, required boolean"
@@ -215,7 +231,7 @@ def _header_batches(required):
         for batch in batches:
             rows = []
             for name, content in zip(batch["file_name"], batch["content"]):
-                records, reason = check_file(_decode(content))
+                records, reason = check_content(content)
                 if reason is not None:
                     continue
                 positions = header_positions(records[0])
@@ -245,7 +261,7 @@ def _bind_batches(columns):
         for batch in batches:
             out = {"file_name": [], "record_no": [], **{c: [] for c in columns}}
             for name, content in zip(batch["file_name"], batch["content"]):
-                records, reason = check_file(_decode(content), columns)
+                records, reason = check_content(content, columns)
                 if reason is not None:
                     continue
                 positions = header_positions(records[0])

@@ -5,10 +5,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tarmac.plans import jobs, reference_sql
+from tarmac.plans import jobs, reference_sql, reports
 from tests.conftest import as_bag
 
 JOBS = {
+    "airport_directory": reports.airport_directory_job,
+    "rekeyed_airports": reports.rekeyed_airports_job,
+    "unresolved_differences": reports.unresolved_differences_job,
     "parse_int": jobs.parse_int_job,
     "parse_double": jobs.parse_double_job,
     "empty_to_null": jobs.empty_to_null_job,
