@@ -45,7 +45,8 @@ OPENERS = (
 _MARK = "\u0001"
 _NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 _UNIT = rf"(?<={_MARK} )\s?(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
-_PROPER = rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}"
+# The first test is cheap and rules out nearly every position before the list of words is tried.
+_PROPER = rf"(?=\p{{Lu}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}"
 _NAME = rf"{_PROPER}(?<=[\p{{L}}\p{{M}},;]\s\p{{Lu}})\p{{Ll}}+(?:\s{_PROPER}\p{{Ll}}+)*"
 
 
