@@ -69,31 +69,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    """All snapshot numbers under ``root`` and whether each is committed."""
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """All snapshot numbers under ``root``, committed or not."""
     fs, hroot = filesystem(spark, root)
     if not fs.exists(hroot):
         return []
-    found = []
-    for status in fs.listStatus(hroot):
-        match = _VERSION_DIR.match(status.getPath().getName())
-        if status.isDirectory() and match:
-            marker = _path(spark, f"{status.getPath().toString()}/{MARKER}")
-            found.append((int(match.group(1)), bool(fs.exists(marker))))
-    return sorted(found)
+    found = ((_VERSION_DIR.match(status.getPath().getName()), status) for status in fs.listStatus(hroot))
+    return sorted(int(match.group(1)) for match, status in found if match and status.isDirectory())
 
 
 def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:06d}"
 
 
+def _committed(spark: SparkSession, root: str, version: int) -> bool:
+    return exists(spark, f"{snapshot_path(root, version)}/{MARKER}")
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return [v for v, done in _versions(spark, root) if done]
+    return [v for v in _versions(spark, root) if _committed(spark, root, v)]
 
 
 def latest_version(spark: SparkSession, root: str):
-    done = committed_versions(spark, root)
-    return done[-1] if done else None
+    """The newest committed snapshot's number, or None; older markers are not looked at."""
+    return next((v for v in reversed(_versions(spark, root)) if _committed(spark, root, v)), None)
 
 
 def metadata(spark: SparkSession, root: str, version: int) -> dict:
@@ -110,7 +109,7 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
     the commit marker (for figures observed during the write).
     """
     spark = df.sparkSession
-    taken = [v for v, _ in _versions(spark, root)]
+    taken = _versions(spark, root)
     version = (taken[-1] + 1) if taken else 1
     target = snapshot_path(root, version)
     out = df.coalesce(partitions) if partitions else df
@@ -128,7 +127,7 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
         version = latest_version(spark, root)
         if version is None:
             raise FileNotFoundError(f"no committed snapshot under {root}")
-    elif version not in committed_versions(spark, root):
+    elif not _committed(spark, root, version):
         raise FileNotFoundError(f"snapshot {version} under {root} is not committed")
     return spark.read.parquet(f"{snapshot_path(root, version)}/data")
 
