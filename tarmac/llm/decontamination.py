@@ -119,15 +119,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     texts = documents.select("doc_id", F.col("text").cast("string")).where("doc_id is not null and text is not null")
     doc_windows = texts.select("doc_id", F.posexplode(_windows(words)).alias("doc_at", "window"))
     few = item_windows.count() <= BROADCAST_WINDOWS
-    hits = doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
-        "doc_id", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+    # A window that recurs in the document counts once in the share.
+    hits = stored(doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
+        "doc_id", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
+    covered = hits.select("doc_id", "item_id", "item_at").distinct().groupBy("doc_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n")).join(lengths, "item_id").select(
+        "doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= least_share)
     # One alignment for each pair: the one that most windows agree on.
-    aligned = stored(hits.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("item_at").alias("n")), "aligned")
-    found = aligned.groupBy("doc_id", "item_id").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", (-F.col("shift")).alias("back"))).alias("best")).join(
-        lengths, "item_id").select(
-        "doc_id", "item_id", F.least(F.col("n") / F.col("windows"), F.lit(1.0)).alias("share"),
-        (-F.col("best.back")).alias("shift")).where(F.col("share") >= least_share)
+    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("n", (-F.col("shift")).alias("back"))).alias("best"))
+    found = covered.join(aligned, ["doc_id", "item_id"]).select(
+        "doc_id", "item_id", "share", (-F.col("best.back")).alias("shift"))
     found = stored(found, "candidates")
 
     item_slots = _slots(items, "item_id").join(found, "item_id").select(

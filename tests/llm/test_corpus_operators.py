@@ -183,6 +183,12 @@ def test_leaks_with_other_values(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_phrase_that_recurs_is_no_leak(spark):
+    text = " ".join(f"{prose(i, 9)} how much does Maria earn from the sale?" for i in range(30))
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    assert decontamination.find_leaks(documents(spark, [text]), benchmark).count() == 0
+
+
 def test_licence_wording(spark):
     texts = ["Prose.\nReleased under the MIT License.\nMore.", "Licensed under the Apache License, Version 9.1.",
              "the licence of poets is a copyright of dreams", *ODD_TEXTS]
