@@ -10,7 +10,8 @@ A run follows the job's steps in order:
    allocation all see one fixed copy rather than re-running the parse;
 4. refuse the run if a master key would be updated twice;
 5. merge and publish the master as a new snapshot, with an ``action`` column
-   telling what the run did to each row;
+   telling what the run did to each row. Normally only the rows that the feed
+   touched are written; readers still get the whole master;
 6. log and return the counts.
 
 The master snapshot is the only thing readers of the master see; a failed or
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from tarmac import airports as A
 from tarmac.operators import ingest
 from tarmac.operators.compare import diff
+from tarmac.operators.keys import high_water_mark
 from tarmac.operators.merge import (MergeCardinalityError, cardinality_violations,
                                      merge_upsert)
 from tarmac.sources import snapshots
@@ -39,6 +41,11 @@ log = logging.getLogger("tarmac.refresh")
 # Rank of each action when several runs touch a row: the strongest wins.
 ACTION_RANK = {"retained": 0, "unchanged": 1, "update": 2, "insert": 3}
 
+#: A whole master is written again after this many runs that wrote changes only,
+#: or once their rows add up to this share of it.
+MOST_CHANGES = 10
+MOST_CHANGED_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -160,6 +167,8 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     source = A.normalize_source(staged)
     if max_id is None:
         max_id = known_max_id(spark, wh)
+    if max_id is None:
+        max_id = high_water_mark(master)
     try:
         merged = merge_upsert(master, source, run_ts, first_id=first_id, max_id=max_id,
                               key_order=key_order)
@@ -175,14 +184,27 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     if carry_history:
         merged = merged.withColumn("history_action", _stronger(F.col("history_action"),
                                                                F.col("action")))
+    earlier, whole_rows, changed_rows = _to_build_on(spark, wh, merged.columns)
+    if earlier:
+        merged = merged.where("action != 'retained'")
     stats = Observation("merge_counts")
     observed = merged.observe(stats,
+                              F.count(F.lit(1)).alias("rows"),
                               F.count_if(F.col("action") == "update").alias("updated"),
                               F.count_if(F.col("action") == "insert").alias("inserted"),
                               F.max("id").alias("max_id"))
-    version = snapshots.publish(observed, wh.master,
-                                {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")},
-                                late_meta=lambda: {k: stats.get[k] for k in ("max_id", "updated", "inserted")})
+
+    def figures() -> dict:
+        found = stats.get
+        rows = found["rows"] or 0
+        return {"updated": found["updated"], "inserted": found["inserted"],
+                "max_id": max(max_id, found["max_id"] or 0),
+                "whole_rows": whole_rows if earlier else rows,
+                "changed_rows": changed_rows + rows if earlier else 0}
+
+    version = snapshots.publish(
+        observed, wh.master, {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")}, late_meta=figures,
+        changes={"earlier": earlier, "key": A.AIRPORT_MERGE.key, "untouched": {"action": "retained"}} if earlier else None)
     counts = stats.get
     result = RunResult("ok", run_ts, updated=int(counts["updated"] or 0),
                        inserted=int(counts["inserted"] or 0), master_version=version,
@@ -192,6 +214,21 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     return result
 
 
+def _to_build_on(spark: SparkSession, wh: Warehouse, columns: list[str]) -> tuple[list[int], int, int]:
+    """The snapshots that the next master can add its changes to, and their whole and changed rows.
+
+    No snapshots when a whole master is due: at first, when the columns
+    change, and when the changes have become many.
+    """
+    latest = snapshots.latest_version(spark, wh.master)
+    marker = snapshots.metadata(spark, wh.master, latest) if latest else {}
+    whole, changed = marker.get("whole_rows", 0), marker.get("changed_rows", 0)
+    earlier = [*marker.get("changes", {}).get("earlier", []), latest]
+    if marker.get("columns") != columns or len(earlier) > MOST_CHANGES or changed >= MOST_CHANGED_SHARE * whole:
+        return [], 0, 0
+    return earlier, whole, changed
+
+
 def known_max_id(spark: SparkSession, wh: Warehouse):
     """The highest id of the latest published master, from its commit marker."""
     version = snapshots.latest_version(spark, wh.master)

@@ -135,14 +135,15 @@ def change_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     A type-1 master keeps only the latest values; the numbered snapshots keep
     the rest. One row per master row and published snapshot whose run
     inserted or updated it, with the snapshot number and the feed file of
-    the run. Each snapshot is read with a pushed-down filter on ``action``.
+    the run. Of each snapshot only the rows written with it are read, with a
+    pushed-down filter on ``action``.
     """
     parts = []
     for version in refresh.snapshots.committed_versions(spark, wh.master):
         meta = refresh.snapshots.metadata(spark, wh.master, version)
         if not meta.get("feed_file"):
             continue
-        parts.append(refresh.snapshots.read(spark, wh.master, version)
+        parts.append(refresh.snapshots.own_rows(spark, wh.master, version)
                      .where(F.col("action").isin("insert", "update"))
                      .select(*A.MASTER_COLUMNS, "action",
                              F.lit(version).cast("bigint").alias("snapshot"),

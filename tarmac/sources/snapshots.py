@@ -12,6 +12,10 @@ fails part way leaves a folder without a marker, which readers skip, so
 they keep getting the previous snapshot whole. Earlier snapshots stay
 readable by number. One writer per root is assumed.
 
+A snapshot may also hold changes only: new rows that replace all rows of the
+same key in the snapshots that its marker lists. Readers get the whole table
+either way, and what a run writes follows what it touched.
+
 Folders are listed and markers written through the Hadoop file system API,
 so the same code works on HDFS, object stores and local disks.
 """
@@ -22,6 +26,7 @@ import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
@@ -100,13 +105,19 @@ def metadata(spark: SparkSession, root: str, version: int) -> dict:
 
 
 def publish(df: DataFrame, root: str, meta: dict | None = None,
-            partitions: int | None = None, late_meta=None) -> int:
+            partitions: int | None = None, late_meta=None, changes: dict | None = None) -> int:
     """Write ``df`` as the next snapshot under ``root`` and return its number.
 
     The number is one above every folder present, committed or not, so a
     half-written folder of a failed run is never reused or read.
     ``late_meta`` is called after the data is written and its result added to
     the commit marker (for figures observed during the write).
+
+    With ``changes``, ``df`` holds changed and new rows only. Its entries are
+    ``earlier``, the snapshots that make up the table so far (a whole one,
+    then changes), ``key``, the column whose earlier rows ``df`` replaces (rows
+    with a NULL key replace none), and ``untouched``, the values that some
+    columns take in rows that ``df`` leaves alone.
     """
     spark = df.sparkSession
     taken = _versions(spark, root)
@@ -115,8 +126,10 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(f"{target}/data")
     extra = late_meta() if late_meta is not None else {}
+    if changes:
+        extra = {**extra, "changes": changes}
     write_text(spark, f"{target}/{MARKER}",
-               json.dumps({"version": version, **(meta or {}), **extra},
+               json.dumps({"version": version, "columns": df.columns, **(meta or {}), **extra},
                           default=str, sort_keys=True))
     return version
 
@@ -129,7 +142,39 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
             raise FileNotFoundError(f"no committed snapshot under {root}")
     elif not _committed(spark, root, version):
         raise FileNotFoundError(f"snapshot {version} under {root} is not committed")
-    return spark.read.parquet(f"{snapshot_path(root, version)}/data")
+    own = own_rows(spark, root, version)
+    changes = metadata(spark, root, version).get("changes")
+    return _with_earlier(own, root, version, **changes) if changes else own
+
+
+def own_rows(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The rows that were written with a snapshot: all of a whole one, or its changes."""
+    return spark.read.parquet(_data(root, version))
+
+
+def _data(root: str, version: int) -> str:
+    return f"{snapshot_path(root, version)}/data"
+
+
+def _with_earlier(own: DataFrame, root: str, version: int, earlier: list[int], key: str,
+                  untouched: dict) -> DataFrame:
+    """The whole table: of each key, the rows of the last snapshot that has any.
+
+    Only the keys of changes are grouped. Rows with a NULL key are never
+    replaced and stay out of the join.
+    """
+    reader = own.sparkSession.read.schema(own.schema)
+    written_in = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/data/[^/]+$", 1).cast("long")
+    newest = (reader.parquet(*[_data(root, v) for v in [*earlier[1:], version]])
+              .select(F.col(key).alias("_key"), written_in.alias("_at")).where("_key is not null")
+              .groupBy("_key").agg(F.max("_at").alias("_newest")))
+    rows = reader.parquet(*[_data(root, v) for v in [*earlier, version]]).withColumn("_at", written_in)
+    current = (rows.where(F.col(key).isNotNull())
+               .join(newest, (F.col(key) == F.col("_key")) & (F.col("_at") < F.col("_newest")), "left_anti")
+               .unionByName(rows.where(F.col(key).isNull())))
+    return current.select(*[
+        F.when(F.col("_at") == version, F.col(c)).otherwise(F.lit(untouched[c])).alias(c)
+        if c in untouched else F.col(c) for c in own.columns])
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

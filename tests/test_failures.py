@@ -15,6 +15,7 @@ from tarmac import airports as A
 from tarmac.plans import csv_refresh, refresh
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
+from tests.conftest import as_bag
 
 TS = dt.datetime(2020, 1, 1)
 HEADER = ",".join(A.FEED_COLUMNS)
@@ -115,6 +116,24 @@ def test_extra_master_columns_outlive_runs(spark, scratch):
     assert notes == {"K": "keep me", "N1": None, "N2": None}
 
 
+def test_written_changes_read_like_whole_masters(spark, scratch, monkeypatch):
+    row = lambda i, key: (i, key, "OLD", 1.0, 2.0, None, None, None, TS, TS, 0)
+    master = spark.createDataFrame([row(i, k) for i, k in enumerate(["A", "A", "B", None, None, *"CDEFGHIJKLMNOP"])],
+                                   A.MASTER_SCHEMA)
+    feeds = [[("1", "A", "One")], [("1", "A", "Two"), ("2", "X", "New"), ("3", "", "No key")],
+             [("2", "X", "Newer"), ("4", "B", "Old")], [("1", "A", "Two"), ("5", "C", "Three")]]
+    seen = []
+    for most in (10, 0):
+        monkeypatch.setattr(refresh, "MOST_CHANGES", most)
+        wh = Warehouse(os.path.join(scratch, f"wh{most}"))
+        versions = [refresh.run_refresh(spark, _records(spark, feed), wh, f"2024-01-0{day} 00:00:00", initial_master=master,
+                                        carry_history=True).master_version for day, feed in enumerate(feeds, 1)]
+        seen.append([as_bag(refresh.merged_master(spark, wh, v, history).collect()) for v in versions for history in (False, True)])
+        written = [snapshots.own_rows(spark, wh.master, v).count() for v in versions]
+        assert written == ([19, 4, 2, 3] if most else [19, 21, 21, 21])
+    assert seen[0] == seen[1]
+
+
 def test_csv_refresh_again_takes_only_new_files(spark, scratch):
     wh, landing = Warehouse(os.path.join(scratch, "wh")), os.path.join(scratch, "landing")
     os.makedirs(landing)
