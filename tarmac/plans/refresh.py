@@ -10,8 +10,8 @@ A run follows the job's steps in order:
    allocation all see one fixed copy rather than re-running the parse;
 4. refuse the run if a master key would be updated twice;
 5. merge and publish the master as a new snapshot, with an ``action`` column
-   telling what the run did to each row. Normally only the rows that the feed
-   touched are written; readers still get the whole master;
+   telling what the run did to each row. Of a large master only the rows that
+   the feed touched are written; readers still get the whole master;
 6. log and return the counts.
 
 The master snapshot is the only thing readers of the master see; a failed or
@@ -45,6 +45,9 @@ ACTION_RANK = {"retained": 0, "unchanged": 1, "update": 2, "insert": 3}
 #: or once their rows add up to this share of it.
 MOST_CHANGES = 10
 MOST_CHANGED_SHARE = 0.5
+#: Masters of fewer rows are always written whole: copying them costs little,
+#: and the next reads need not put changes together.
+LEAST_ROWS_FOR_CHANGES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -217,14 +220,15 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
 def _to_build_on(spark: SparkSession, wh: Warehouse, columns: list[str]) -> tuple[list[int], int, int]:
     """The snapshots that the next master can add its changes to, and their whole and changed rows.
 
-    No snapshots when a whole master is due: at first, when the columns
-    change, and when the changes have become many.
+    No snapshots when a whole master is due: at first, while it is small,
+    when the columns change, and when the changes have become many.
     """
     latest = snapshots.latest_version(spark, wh.master)
     marker = snapshots.metadata(spark, wh.master, latest) if latest else {}
     whole, changed = marker.get("whole_rows", 0), marker.get("changed_rows", 0)
     earlier = [*marker.get("changes", {}).get("earlier", []), latest]
-    if marker.get("columns") != columns or len(earlier) > MOST_CHANGES or changed >= MOST_CHANGED_SHARE * whole:
+    if (marker.get("columns") != columns or whole < LEAST_ROWS_FOR_CHANGES or len(earlier) > MOST_CHANGES
+            or changed >= MOST_CHANGED_SHARE * whole):
         return [], 0, 0
     return earlier, whole, changed
 

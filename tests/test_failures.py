@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import airports as A
-from tarmac.plans import csv_refresh, refresh
+from tarmac.plans import csv_refresh, refresh, replay
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
 from tests.conftest import as_bag
@@ -123,12 +123,14 @@ def test_written_changes_read_like_whole_masters(spark, scratch, monkeypatch):
     feeds = [[("1", "A", "One")], [("1", "A", "Two"), ("2", "X", "New"), ("3", "", "No key")],
              [("2", "X", "Newer"), ("4", "B", "Old")], [("1", "A", "Two"), ("5", "C", "Three")]]
     seen = []
+    monkeypatch.setattr(refresh, "LEAST_ROWS_FOR_CHANGES", 1)
     for most in (10, 0):
         monkeypatch.setattr(refresh, "MOST_CHANGES", most)
         wh = Warehouse(os.path.join(scratch, f"wh{most}"))
         versions = [refresh.run_refresh(spark, _records(spark, feed), wh, f"2024-01-0{day} 00:00:00", initial_master=master,
-                                        carry_history=True).master_version for day, feed in enumerate(feeds, 1)]
+                                        carry_history=True, meta={"feed_file": f"{day}.csv"}).master_version for day, feed in enumerate(feeds, 1)]
         seen.append([as_bag(refresh.merged_master(spark, wh, v, history).collect()) for v in versions for history in (False, True)])
+        seen[-1].append(as_bag(replay.change_log(spark, wh).collect()))
         written = [snapshots.own_rows(spark, wh.master, v).count() for v in versions]
         assert written == ([19, 4, 2, 3] if most else [19, 21, 21, 21])
     assert seen[0] == seen[1]
