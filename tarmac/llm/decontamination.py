@@ -1,11 +1,13 @@
 """Benchmark passages in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units after them and names within a sentence
-turn into typed placeholders, and all else into lower-case words. Windows of
-eight template words are joined on their hash. Where enough of an item's windows
-occur in a document, the placeholders' values are compared: a question asked
-again with other values replaces each value by one other value throughout,
-while a chance likeness does not.
+Texts become templates: numbers, units after them and names turn into typed
+placeholders, and all else into lower-case words. Windows of eight template words
+are joined on their hash. Where enough of an item's windows occur in a document,
+the placeholders' values are compared: a question asked again with other values
+replaces each value by one other value throughout, while a chance likeness does
+not. Windows of the plain lower-case words are joined as well, since a copy in
+capitals shows no names; they hold the values themselves, so nothing is left to
+compare.
 
 All of it is DataFrame work: hashes, joins and aggregations.
 """
@@ -13,6 +15,7 @@ All of it is DataFrame work: hashes, joins and aggregations.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +38,21 @@ UNITS = (
     "mph kph percent degrees dollars cents euros usd eur gbp"
 ).split()
 
-# Words that open sentences and questions; a capital does not make them names.
+# Common words that open sentences and questions; any other word with a capital may be a name, "Will" too.
 OPENERS = (
     "A An The This That These Those If When While What Which Who Whose Why Where How Is Are Was Were Do Does Did "
-    "Can Could Should Would Will Find Calculate Given Suppose Let In On At For From After Before Each Every Some All "
-    "He She It They We You I Then And But Or So"
+    "Can Could Should Would Find Calculate Given Suppose Let In On At For From After Before Each Every Some All "
+    "He She It They We You I Then And But Or So There Here Has Have Had Of To With By As My His Her Their Its Our Your "
+    "Them Both Another Other More Not No"
 ).split()
 
 _MARK = "\u0001"
 _NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
-_UNIT = rf"(?<={_MARK} )\s?(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
+_UNIT = rf"(?<={_MARK} )\s?(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
 # The first test is cheap and rules out nearly every position before the list of words is tried.
-_PROPER = rf"(?=\p{{Lu}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}"
-_NAME = rf"{_PROPER}(?<=[\p{{L}}\p{{M}},;]\s\p{{Lu}})\p{{Ll}}+(?:\s{_PROPER}\p{{Ll}}+)*"
+_PROPER = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
+_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*"
+_WORD = r"[\p{L}\p{M}]+"
 
 
 def _marked(text: Column) -> Column:
@@ -61,12 +66,17 @@ def _marked(text: Column) -> Column:
 def template_words(text: Column) -> Column:
     """The template of a text as words; 0 stands for a number, 1 for a name, 2 for a unit."""
     bare = F.regexp_replace(_marked(text), f"{_MARK}[^{_MARK}]*{_MARK}", "")
-    return F.filter(F.split(F.lower(bare), r"[^\p{L}\p{M}0-2]+"), lambda w: w != "")
+    return F.regexp_extract_all(F.lower(bare), F.lit(f"[0-2]|{_WORD}"), F.lit(0))
+
+
+def plain_words(text: Column) -> Column:
+    """The lower-case words and numbers of a text as they stand."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_NUMBER}|{_WORD}"), F.lit(0))
 
 
 def _valued_words(text: Column) -> Column:
-    """The same words, with each placeholder's value behind it."""
-    pattern = rf"[0-2]{_MARK}[^{_MARK}]*{_MARK}|[\p{{L}}\p{{M}}]+"
+    """The template's words, with each placeholder's value behind it."""
+    pattern = rf"[0-2]{_MARK}[^{_MARK}]*{_MARK}|{_WORD}"
     return F.regexp_extract_all(F.lower(_marked(text)), F.lit(pattern), F.lit(0))
 
 
@@ -75,10 +85,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows of an array of words, in order."""
+def _windows(words: Column, verbatim: bool) -> Column:
+    """Hashes of all windows of an array of words, in order; those of templates and plain words never agree."""
     spans = lambda w: F.when(F.size(w) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW))))
+        F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW), F.lit(verbatim))))
     return _once(F.transform(words, lambda w: F.xxhash64(w)), spans)
 
 
@@ -108,28 +118,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     """
     items = benchmark.select("item_id", F.col("text").cast("string")).where(
         "item_id is not null and text is not null").dropDuplicates()
-    words = template_words(F.col("text"))
-    item_windows = (
-        items.select("item_id", F.posexplode(F.arrays_zip(_windows(words).alias("window"), _plain_words(words).alias("plain"))))
-        .where(F.col("col.plain") >= LEAST_PLAIN)
-        .select("item_id", F.col("pos").alias("item_at"), F.col("col.window").alias("window")))
+    words = {False: template_words(F.col("text")), True: plain_words(F.col("text"))}
+    item_windows = reduce(DataFrame.unionByName, (
+        items.select("item_id", F.posexplode(F.arrays_zip(
+            _windows(w, verbatim).alias("window"), _plain_words(w).alias("plain"))))
+        .where(F.lit(verbatim) | (F.col("col.plain") >= LEAST_PLAIN))
+        .select("item_id", F.lit(verbatim).alias("verbatim"), F.col("pos").alias("item_at"), F.col("col.window").alias("window"))
+        for verbatim, w in words.items()))
     item_windows = stored(item_windows, "item-windows")
-    lengths = item_windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
+    lengths = item_windows.groupBy("item_id", "verbatim").agg(F.countDistinct("item_at").alias("windows"))
 
     texts = documents.select("doc_id", F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    doc_windows = texts.select("doc_id", F.posexplode(_windows(words)).alias("doc_at", "window"))
+    doc_windows = texts.select("doc_id", F.explode(F.array(*(_windows(w, verbatim) for verbatim, w in words.items()))).alias(
+        "windows")).select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
     few = item_windows.count() <= BROADCAST_WINDOWS
     # A window that recurs in the document counts once in the share.
     hits = stored(doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
-        "doc_id", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
-    covered = hits.select("doc_id", "item_id", "item_at").distinct().groupBy("doc_id", "item_id").agg(
-        F.count(F.lit(1)).alias("n")).join(lengths, "item_id").select(
-        "doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")).where(F.col("share") >= least_share)
+        "doc_id", "item_id", "verbatim", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
+    covered = hits.select("doc_id", "item_id", "verbatim", "item_at").distinct().groupBy("doc_id", "item_id", "verbatim").agg(
+        F.count(F.lit(1)).alias("n")).join(lengths, ["item_id", "verbatim"]).select(
+        "doc_id", "item_id", "verbatim", (F.col("n") / F.col("windows")).alias("share")).where(
+        F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
     # One alignment for each pair: the one that most windows agree on.
-    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id", "item_id").agg(
+    aligned = hits.where("not verbatim").groupBy("doc_id", "item_id", "shift").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("n", (-F.col("shift")).alias("back"))).alias("best"))
-    found = covered.join(aligned, ["doc_id", "item_id"]).select(
-        "doc_id", "item_id", "share", (-F.col("best.back")).alias("shift"))
+    found = covered.join(aligned, ["doc_id", "item_id"], "left").select(
+        "doc_id", "item_id", "share", "verbatim", (-F.col("best.back")).alias("shift"))
     found = stored(found, "candidates")
 
     item_slots = _slots(items, "item_id").join(found, "item_id").select(
@@ -140,5 +155,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     unlike = (item_slots.join(doc_slots, ["doc_id", "at"]).groupBy("doc_id", "item_id", "old")
               .agg(F.countDistinct("new").alias("kinds"), F.max((F.col("new") != F.col("old")).cast("int")).alias("differs"))
               .groupBy("doc_id", "item_id").agg(F.max("kinds").alias("kinds"), F.max("differs").alias("differs")))
-    return found.join(unlike, ["doc_id", "item_id"], "left").where("coalesce(kinds, 1) = 1").select(
+    return found.join(unlike, ["doc_id", "item_id"], "left").where("verbatim or coalesce(kinds, 1) = 1").select(
         "doc_id", "item_id", "share", (F.coalesce("differs", F.lit(0)) == 1).alias("changed"))

@@ -178,11 +178,20 @@ def test_leaks_with_other_values(spark):
              prose(1, 500), *ODD_TEXTS]
     benchmark = spark.createDataFrame([(1, QUESTION), (2, None), (3, "too short"), (None, QUESTION)], "item_id long, text string")
     found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} >= {(1, 1), (2, 1)} and {r.doc_id for r in found} <= {0, 1, 2}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (2, 1)}
     assert next(r.changed for r in found if r.doc_id == 2)
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_names_that_open_sentences(spark):
+    question = ("Anna has 12 red marbles in a box. Anna gives 5 of them to Tom. "
+                "Tom then loses 3 marbles on the way home.")
+    texts = [question.replace("Anna", "Mia").replace("Tom", "Ben"), question.replace("12 red", "9 red"), prose(2, 90)]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.share, r.changed) for r in found} == {(0, 1.0, True), (1, 1.0, True)}
+
+
 def test_a_phrase_that_recurs_is_no_leak(spark):
     text = " ".join(f"{prose(i, 9)} how much does Maria earn from the sale?" for i in range(30))
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
