@@ -7,7 +7,7 @@ the placeholders' values are compared: a question asked again with other values
 replaces each value by one other value throughout, while a chance likeness does
 not. Windows of the plain lower-case words are joined as well, since a copy in
 capitals shows no names; they hold the values themselves, so nothing is left to
-compare.
+compare. An item of fewer than eight words is one window of its whole length.
 
 All of it is DataFrame work: hashes, joins and aggregations.
 """
@@ -15,7 +15,6 @@ All of it is DataFrame work: hashes, joins and aggregations.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ WINDOW = 8
 LEAST_PLAIN = 4
 #: Share of an item's windows from which a document counts as holding the item.
 LEAST_SHARE = 0.5
+#: Consecutive windows from which it does so whatever their share: a passage of 32 words.
+LEAST_RUN = 25
 #: Most benchmark windows (16 bytes each) that are sent to every executor.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -52,7 +53,11 @@ _UNIT = rf"(?<={_MARK} )\s?(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
 # The first test is cheap and rules out nearly every position before the list of words is tried.
 _PROPER = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
 _NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*"
-_WORD = r"[\p{L}\p{M}]+"
+# Scripts written without spaces, where each letter counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"(?:[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}&&[\p{{L}}\p{{M}}]]\p{{M}}*)"
+# Signs of arithmetic between two terms, which tell sums of the same numbers apart.
+_SIGN = r"(?<=[\p{L}0-9)]\s?)[-+*/^=<>\u00d7\u00f7\u2212](?=\s?[0-9(])"
 
 
 def _marked(text: Column) -> Column:
@@ -70,8 +75,8 @@ def template_words(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The lower-case words and numbers of a text as they stand."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{_NUMBER}|{_WORD}"), F.lit(0))
+    """The lower-case words, numbers and signs of arithmetic of a text as they stand."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_NUMBER}|{_WORD}|{_SIGN}"), F.lit(0))
 
 
 def _valued_words(text: Column) -> Column:
@@ -85,19 +90,41 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(words: Column, verbatim: bool) -> Column:
-    """Hashes of all windows of an array of words, in order; those of templates and plain words never agree."""
-    spans = lambda w: F.when(F.size(w) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW), F.lit(verbatim))))
+def _windows(words: Column, verbatim: bool, length: Column) -> Column:
+    """Hashes of all windows of ``length`` words, in order; those of templates and plain words never agree."""
+    spans = lambda w: F.when(F.size(w) >= length, F.transform(
+        F.sequence(F.lit(1), F.size(w) - length + 1), lambda i: F.xxhash64(F.slice(w, i, length), F.lit(verbatim))))
     return _once(F.transform(words, lambda w: F.xxhash64(w)), spans)
 
 
-def _plain_words(words: Column) -> Column:
+def _plain_words(words: Column, length: Column) -> Column:
     """How many words of each window are no placeholders."""
-    spans = lambda w: F.when(F.size(w) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size(w) - WINDOW + 1),
-        lambda i: F.size(F.filter(F.slice(w, i, WINDOW), lambda x: ~x.isin("0", "1", "2")))))
-    return _once(words, spans)
+    return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1),
+                       lambda i: F.size(F.filter(F.slice(words, i, length), lambda x: ~x.isin("0", "1", "2"))))
+
+
+def _item_windows(items: DataFrame, verbatim: bool) -> DataFrame:
+    """item_id, verbatim, length, item_at and window for all windows that may match."""
+    words, length = F.col("words"), F.col("length")
+    rows = items.select("item_id", (plain_words if verbatim else template_words)(F.col("text")).alias("words")).withColumn(
+        "length", F.least(F.size("words"), F.lit(WINDOW))).where("length > 0")
+    return rows.select("item_id", "length", F.posexplode(F.arrays_zip(
+        _windows(words, verbatim, length).alias("window"), _plain_words(words, length).alias("plain")))).where(
+        F.lit(verbatim) | (F.col("col.plain") >= LEAST_PLAIN)).select(
+        "item_id", F.lit(verbatim).alias("verbatim"), "length", F.col("pos").alias("item_at"), F.col("col.window").alias("window"))
+
+
+def _held(hits: DataFrame, lengths: DataFrame, least_share: float) -> DataFrame:
+    """doc_id, item_id, verbatim and share where the share or one unbroken run of windows is large enough."""
+    pair = ["doc_id", "item_id", "verbatim"]
+    shares = hits.select(*pair, "item_at").distinct().groupBy(pair).agg(F.count(F.lit(1)).alias("n")).join(
+        lengths, ["item_id", "verbatim"]).select(*pair, "n", (F.col("n") / F.col("windows")).alias("share"))
+    # Only pairs with enough windows for a run, but too small a share, need a look at their order.
+    open_ = shares.where((F.col("share") < least_share) & (F.col("n") >= LEAST_RUN))
+    runs = hits.join(open_.select(pair), pair, "left_semi").withColumn("run", F.expr(
+        "item_at - row_number() over (partition by doc_id, item_id, verbatim, shift order by item_at)")).groupBy(
+        *pair, "shift", "run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_RUN).select(pair).distinct()
+    return shares.where(F.col("share") >= least_share).unionByName(open_.join(runs, pair, "left_semi")).drop("n")
 
 
 def _slots(rows: DataFrame, key: str) -> DataFrame:
@@ -111,34 +138,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
 
     share is the part of the item's windows found in the document; changed says
     whether any number, name or unit differs. Case, punctuation and line breaks
-    do not matter. Items without a window of eight words, four of them plain,
-    say too little to be recognised and match nothing, as do NULL and empty
-    texts and rows with a NULL id. Repeated rows give one result; empty tables
+    do not matter. A document also holds an item of which it quotes a long passage,
+    however small its share. Short items count when the document has all their words
+    in a row, even a single one; with other values they are recognised from four
+    plain words on. NULL and wordless texts and rows with a NULL id match nothing. Repeated rows give one result; empty tables
     give none, and other columns are ignored.
     """
     items = benchmark.select("item_id", F.col("text").cast("string")).where(
         "item_id is not null and text is not null").dropDuplicates()
-    words = {False: template_words(F.col("text")), True: plain_words(F.col("text"))}
-    item_windows = reduce(DataFrame.unionByName, (
-        items.select("item_id", F.posexplode(F.arrays_zip(
-            _windows(w, verbatim).alias("window"), _plain_words(w).alias("plain"))))
-        .where(F.lit(verbatim) | (F.col("col.plain") >= LEAST_PLAIN))
-        .select("item_id", F.lit(verbatim).alias("verbatim"), F.col("pos").alias("item_at"), F.col("col.window").alias("window"))
-        for verbatim, w in words.items()))
-    item_windows = stored(item_windows, "item-windows")
+    item_windows = stored(_item_windows(items, False).unionByName(_item_windows(items, True)), "item-windows")
     lengths = item_windows.groupBy("item_id", "verbatim").agg(F.countDistinct("item_at").alias("windows"))
 
     texts = documents.select("doc_id", F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    doc_windows = texts.select("doc_id", F.explode(F.array(*(_windows(w, verbatim) for verbatim, w in words.items()))).alias(
+    # Short windows are made only in the lengths that short items have.
+    kinds = sorted(map(tuple, item_windows.select("verbatim", "length").distinct().collect())) or [(True, WINDOW)]
+    words = texts.select("doc_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
+    doc_windows = words.select("doc_id", F.explode(F.array(*(
+        _windows(F.col("plain" if verbatim else "template"), verbatim, F.lit(length)) for verbatim, length in kinds))).alias(
         "windows")).select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
     few = item_windows.count() <= BROADCAST_WINDOWS
     # A window that recurs in the document counts once in the share.
     hits = stored(doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
         "doc_id", "item_id", "verbatim", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
-    covered = hits.select("doc_id", "item_id", "verbatim", "item_at").distinct().groupBy("doc_id", "item_id", "verbatim").agg(
-        F.count(F.lit(1)).alias("n")).join(lengths, ["item_id", "verbatim"]).select(
-        "doc_id", "item_id", "verbatim", (F.col("n") / F.col("windows")).alias("share")).where(
-        F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(
+    covered = _held(hits, lengths, least_share).groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
     # One alignment for each pair: the one that most windows agree on.
     aligned = hits.where("not verbatim").groupBy("doc_id", "item_id", "shift").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id", "item_id").agg(

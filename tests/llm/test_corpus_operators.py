@@ -192,6 +192,17 @@ def test_leaks_with_names_that_open_sentences(spark):
     assert {(r.doc_id, r.share, r.changed) for r in found} == {(0, 1.0, True), (1, 1.0, True)}
 
 
+def test_leaks_of_short_unspaced_and_long_items(spark):
+    long = prose(7, 300)
+    items = ["Who wrote Hamlet?", "What is 12 + 7?", "小明有十二个苹果，他吃了三个，还剩几个？", long, "12 * 7 + 3 - 4 * 5 = 67"]
+    texts = ["So: who wrote HAMLET? He did.", "Tell me what is 12 + 7 now", "问题：小明有十二个苹果，他吃了三个，还剩几个？答案是九个。",
+             " ".join([prose(8, 50), *long.split()[100:200], prose(9, 50)]), "As 12 * 7 + 3 - 4 * 5 = 67 shows",
+             "who wrote it, Hamlet? what is 12 - 7", " ".join(long.split()[:20]), *ODD_TEXTS]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(5)}
+
+
 def test_a_phrase_that_recurs_is_no_leak(spark):
     text = " ".join(f"{prose(i, 9)} how much does Maria earn from the sale?" for i in range(30))
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
