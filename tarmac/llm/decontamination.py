@@ -5,7 +5,8 @@ placeholders, and all else into lower-case words. Windows of eight template word
 are joined on their hash. Where enough of an item's windows occur in a document,
 the placeholders' values are compared: a question asked again with other values
 replaces each value by one other value throughout, while a chance likeness does
-not. Windows of the plain lower-case words are joined as well, since a copy in
+not. Equal numbers of different things may part, and a value may also stay as it
+is in some places. Windows of the plain lower-case words are joined as well, since a copy in
 capitals shows no names; they hold the values themselves, so nothing is left to
 compare. An item of fewer than eight words is one window of its whole length.
 
@@ -128,16 +129,24 @@ def _held(hits: DataFrame, lengths: DataFrame, least_share: float) -> DataFrame:
 
 
 def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """Each placeholder of each text, by position: (key, at, value)."""
-    return rows.select(key, F.posexplode(_valued_words(F.col("text"))).alias("at", "value")).where(
-        F.col("value").contains(_MARK)).withColumn("value", F.regexp_replace("value", r"\s+", " "))
+    """Each placeholder of each text, by position: (key, at, value, thing).
+
+    thing is the word after a number, unless it is a common one such as "of",
+    which may refer to a quantity named before.
+    """
+    common = [w.lower() for w in OPENERS]
+    following = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("value"), F.get(words, i + 1).alias("next")))
+    return rows.select(key, F.posexplode(_once(_valued_words(F.col("text")), following)).alias("at", "slot")).where(
+        F.col("slot.value").contains(_MARK)).select(
+        key, "at", F.regexp_replace("slot.value", r"\s+", " ").alias("value"),
+        F.when(F.col("slot.value").startswith("0") & ~F.col("slot.next").isin(common), F.col("slot.next")).alias("thing"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """doc_id, item_id, share and changed for each benchmark item that a document holds.
 
     share is the part of the item's windows found in the document; changed says
-    whether any number, name or unit differs. Case, punctuation and line breaks
+    whether any number, name or unit within the matching windows differs. Case, punctuation and line breaks
     do not matter. A document also holds an item of which it quotes a long passage,
     however small its share. Short items count when the document has all their words
     in a row, even a single one; with other values they are recognised from four
@@ -160,22 +169,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     # A window that recurs in the document counts once in the share.
     hits = stored(doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
         "doc_id", "item_id", "verbatim", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
-    covered = _held(hits, lengths, least_share).groupBy("doc_id", "item_id").agg(
-        F.max("share").alias("share"), F.max("verbatim").alias("verbatim"))
-    # One alignment for each pair: the one that most windows agree on.
-    aligned = hits.where("not verbatim").groupBy("doc_id", "item_id", "shift").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("n", (-F.col("shift")).alias("back"))).alias("best"))
-    found = covered.join(aligned, ["doc_id", "item_id"], "left").select(
-        "doc_id", "item_id", "share", "verbatim", (-F.col("best.back")).alias("shift"))
-    found = stored(found, "candidates")
-
-    item_slots = _slots(items, "item_id").join(found, "item_id").select(
-        "doc_id", "item_id", F.col("value").alias("old"), (F.col("at") + F.col("shift")).alias("at"))
-    doc_slots = _slots(texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id").withColumnRenamed(
-        "value", "new").distinct()
-    # A value of the item that stands for several values in the document tells chance from rewording.
-    unlike = (item_slots.join(doc_slots, ["doc_id", "at"]).groupBy("doc_id", "item_id", "old")
-              .agg(F.countDistinct("new").alias("kinds"), F.max((F.col("new") != F.col("old")).cast("int")).alias("differs"))
-              .groupBy("doc_id", "item_id").agg(F.max("kinds").alias("kinds"), F.max("differs").alias("differs")))
-    return found.join(unlike, ["doc_id", "item_id"], "left").where("verbatim or coalesce(kinds, 1) = 1").select(
-        "doc_id", "item_id", "share", (F.coalesce("differs", F.lit(0)) == 1).alias("changed"))
+    pair = ["doc_id", "item_id"]
+    likely = _held(hits, lengths, least_share).select(pair).distinct()
+    hits = stored(hits.join(likely, pair, "left_semi"), "likely-hits")
+
+    # Each placeholder is compared where the windows that cover it lie in the document.
+    item_slots = _slots(items, "item_id").withColumnRenamed("value", "old")
+    spans = hits.where("not verbatim").select(*pair, "shift", "item_at")
+    covered = spans.join(F.broadcast(item_slots) if few else item_slots, "item_id").where(
+        F.col("at").between(F.col("item_at"), F.col("item_at") + WINDOW - 1)).select(
+        *pair, "shift", "old", "thing", (F.col("at") + F.col("shift")).alias("at")).distinct()
+    doc_slots = _slots(texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id").select(
+        "doc_id", "at", F.col("value").alias("new")).distinct()
+    # A value that became more other values than it counted things tells chance from rewording.
+    compared = stored(covered.join(doc_slots, ["doc_id", "at"]).groupBy(*pair, "shift", "old").agg(
+        F.countDistinct(F.when(F.col("new") != F.col("old"), F.col("new"))).alias("others"),
+        F.countDistinct("thing").alias("things")).groupBy(*pair, "shift").agg(
+        F.max(F.col("others") > F.greatest("things", F.lit(1))).alias("unlike"), F.max(F.col("others") > 0).alias("differs")),
+        "compared")
+    alike = hits.join(compared.where("unlike").select(*pair, "shift", F.lit(False).alias("verbatim")),
+                      [*pair, "shift", "verbatim"], "left_anti")
+    found = _held(alike, lengths, least_share).groupBy(pair).agg(F.max("share").alias("share"))
+    changed = compared.groupBy(pair).agg(F.max("differs").alias("differs"))
+    return found.join(changed, pair, "left").select(*pair, "share", F.coalesce("differs", F.lit(False)).alias("changed"))

@@ -203,6 +203,17 @@ def test_leaks_of_short_unspaced_and_long_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(5)}
 
 
+def test_leaks_whose_equal_values_part(spark):
+    shop = "Lena picks 5 apples in the garden and pays 5 dollars for a basket, so what did she spend on every apple?"
+    load = ("The old truck carries 40 kg of sand over the hill and then brings 15 boxes of nails to the yard "
+            "before it returns with 70 kg of stone.")
+    texts = [shop.replace("5 apples", "7 apples").replace("5 dollars", "9 dollars"), QUESTION.replace("12 of", "11 of"),
+             load.replace("to the yard", "to the big yard").replace("70 kg", "80 kg"), f"{QUESTION} {QUESTION.replace('12', '40')}"]
+    benchmark = spark.createDataFrame([(0, shop), (1, QUESTION), (2, load)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(0, 0, True), (1, 1, True), (2, 2, True), (3, 1, True)}
+
+
 def test_a_phrase_that_recurs_is_no_leak(spark):
     text = " ".join(f"{prose(i, 9)} how much does Maria earn from the sale?" for i in range(30))
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
