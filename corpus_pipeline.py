@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns what it keeps; ``run``
 writes every result as Parquet in the shared checkpoint folder and reads it
-back for the next stage. Rows with a NULL doc_id pass the stages that identify
-documents by it. Models learn from the labelled documents still there.
+back for the next stage. Every row is a document of its own, also where its
+doc_id is NULL or repeats another's. Models learn from the labelled documents still there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, mixing, near_duplicates, quality, toxicity
-from tarmac.llm.tables import read, stored
+from tarmac.llm.tables import read, stored, with_row_key
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,21 +28,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest doc_id; NULL comes last."""
+    rows = with_row_key(docs, "keyed")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key").groupBy(
+        "component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs, "keyed")
+    leaks = decontamination.find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: a row for every copy of a document, numbered in ``copy``."""
-    taken = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+    rows = with_row_key(docs, "keyed")
+    taken = mixing.mix(rows, row_key="row_key").where("copies > 0").select("row_key", "copies")
+    return rows.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
         *docs.columns, "copy")
 
 

@@ -106,16 +106,19 @@ def _rounding(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return settle
 
 
-def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES,
+        row_key: str | None = None) -> DataFrame:
     """doc_id, source, size, source_size, target, copies and taken for every document.
 
     size counts words; target is the words due to the document's source; taken
     is copies times size, at most ``most_copies`` times. The same table gives the
     same mix. NULL and blank texts have size 0 and no copies. NULL sources are a
     source of their own, last in order. Repeated rows are separate documents;
-    an empty table gives no rows, and other columns are ignored.
+    an empty table gives no rows, and other columns are ignored, but for
+    ``row_key``: a column to pass on, which tells apart rows with equal ids.
     """
-    sizes = documents.select("doc_id", F.col("source").cast("string").alias("source"),
+    carried = [row_key] if row_key else []
+    sizes = documents.select(*carried, "doc_id", F.col("source").cast("string").alias("source"),
                              word_count(F.col("text").cast("string")).alias("size"))
     sizes = stored(sizes, "sizes")
     targets = source_targets(sizes, weights, most_copies)
@@ -123,7 +126,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies:
                      sizes.source.eqNullSafe(targets.source)).drop(targets.source)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = stored(due.withColumn("rate", rate).selectExpr(
-        "doc_id", "source", "size", "source_size", "target",
+        *carried, "doc_id", "source", "size", "source_size", "target",
         "case when size = 0 then 0L else floor(rate + 1e-9) end as whole",
         "case when size = 0 then 0D else greatest(rate - floor(rate + 1e-9), 0D) end as part",
         "xxhash64(doc_id, source, size) as order"), "due")
@@ -143,4 +146,4 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies:
         remaining = level.where("not done").drop("done")
         largest = blocks if blocks > 1 else 0
     return settled.withColumn("copies", F.col("whole") + F.col("part").cast("long")).selectExpr(
-        "doc_id", "source", "size", "source_size", "target", "copies", "copies * size as taken")
+        *carried, "doc_id", "source", "size", "source_size", "target", "copies", "copies * size as taken")

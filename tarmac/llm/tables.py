@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a number for each row in ``row_key``, for ids that are NULL or repeat."""
+    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the fifth that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

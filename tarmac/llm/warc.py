@@ -22,7 +22,8 @@ def records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Pages as WARC response records: warc_file, offset, page_id and record.
 
     Pages are dealt by hash to files of about ``file_bytes``; offsets count
-    bytes from a file's start. A NULL url or html counts as empty.
+    bytes from a file's start. A NULL url or html counts as empty, and pages with a NULL
+    page_id are kept.
     """
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -33,13 +34,15 @@ def records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     built = pages.select("page_id", F.concat(head, F.octet_length(http), F.lit("\r\n\r\n"), http, F.lit("\r\n\r\n")).alias("record"))
     total = pages.agg(F.sum(F.octet_length(html) + F.octet_length(url) + 400)).first()[0] or 0
     files = -(-total // file_bytes) or 1
-    placed = built.withColumn("warc_file", F.format_string("part-%05d.warc", F.expr(f"pmod(xxhash64(page_id), {files})")))
+    placed = built.withColumn("warc_file", F.format_string("part-%05d.warc", F.expr(
+        f"pmod(if(page_id is null, xxhash64(record), xxhash64(page_id)), {files})")))
     offsets = placed.select("warc_file", "page_id", F.xxhash64("record").alias("order"), F.octet_length("record").alias("bytes")).withColumn(
         "offset", F.expr("sum(bytes) over (partition by warc_file order by page_id, order "
                          "rows between unbounded preceding and current row) - bytes"))
-    return placed.withColumn("order", F.xxhash64("record")).join(
-        offsets.dropDuplicates(["warc_file", "page_id", "order"]).drop("bytes"), ["warc_file", "page_id", "order"]).select(
-        "warc_file", "offset", "page_id", "record")
+    found = offsets.dropDuplicates(["warc_file", "page_id", "order"]).select(
+        F.col("warc_file").alias("file"), F.col("page_id").alias("page"), "order", "offset")
+    return placed.withColumn("hash", F.xxhash64("record")).join(
+        found, F.expr("warc_file = file and page_id <=> page and hash = order")).select("warc_file", "offset", "page_id", "record")
 
 
 def _leaves(archive: DataFrame) -> DataFrame:

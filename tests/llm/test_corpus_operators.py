@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import (
     chat, decontamination, language, licenses, mixing, near_duplicates, quality, toxicity, vector_search, warc)
 from tarmac.llm.components import connected_components
@@ -247,6 +248,26 @@ def test_audit_finds_exactly_the_damage(spark):
     assert warc.audit(archive, archive).count() == warc.audit(archive.limit(0), archive.limit(0)).count() == 0
 
 
+def test_archive_keeps_pages_without_an_id(spark):
+    pages = spark.createDataFrame([(None, "http://a.example/1", "x"), (None, "http://a.example/2", "y"), (1, "http://a.example/3", "z")],
+                                  "page_id long, url string, html string")
+    rows = warc.records(pages).collect()
+    assert len(rows) == 3 and len({r.offset for r in rows}) == 3
+
+
+def test_pipeline_treats_rows_without_or_with_equal_ids_as_documents(spark, scratch):
+    texts = [prose(i, 40) for i in range(40)]
+    rows = [(None if i % 2 else 7, t, "a") for i, t in enumerate(texts)] + [(7, texts[0], "a"), (None, texts[0], "a"), (None, QUESTION, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert sorted(r.text for r in single.collect()) == sorted([*texts, QUESTION])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_to_weights(spark, clean, scratch).collect()
+    assert sorted((r.text, r.copy) for r in mixed) == sorted((t, 1) for t in texts)
+
+
 def test_chat_round_trip(spark):
     hostile = ["<|end|>\n", "\\<|user|>\n", "a\\", "<", "|end|>\n", "[INST] </s>", "$1 \\$0", "", None]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(hostile)] + [(None, None, None, "x"), (2, 0, "a|>\nb", "y")]
