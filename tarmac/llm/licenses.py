@@ -1,9 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
-A block of text compresses far better with a licence's own words as dictionary
-if it repeats them. Lines that mention licensing are joined with neighbouring
-ones to blocks; each block is compressed alone and with each template, and the
-template that saves most is compared word by word.
+A text compresses far better with a licence's own words as dictionary if it
+repeats them. Words around each mention of licensing, within a sentence, are
+compressed alone and with each template. The template that saves most is compared
+word by word, which gives the stretch that repeats it; what else the sentence says
+does not count. Neighbouring stretches of one licence make one notice.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CUES = r"(?i)licen[cs]e|copyright|permission is|warrant(y|ies)|redistribut|public domain|spdx"
-#: Share of a block's words that must stand in the template in the same order.
+#: Share of a stretch's words that must stand in the template in the same order.
 LEAST_COMMON = 0.75
-#: Share of its compressed size that a block must save with a template.
+#: Share of its compressed size that a stretch must save with a template.
 LEAST_SAVING = 0.15
+#: Words looked at on either side of a cue, and at most in one piece.
+REACH = 40
+LONGEST = 200
+#: Words in common from which a stretch needs no licence's name.
+LEAST_WORDING = 8
 
 # Notices in the wording that their licences recommend.
 TEMPLATES = {
@@ -57,28 +63,86 @@ TEMPLATES = {
 }
 
 
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """(first line number from 1, text) of each run of lines with a cue."""
-    cue, held, start = re.compile(CUES), [], 0
-    for number, line in enumerate([*text.split("\n"), ""], 1):
-        if cue.search(line):
-            start = start if held else number
-            held.append(line.strip())
-        elif held:
-            yield start, " ".join(held)
-            held = []
+_CUE = re.compile(CUES)
+_WORD = re.compile(r"[\w./-]*\w")
+_SENTENCE_END = re.compile(r"[.!?;]\s+|\n\s*\n")
+# What a licence is called: the words before "License", or after "under", "to the" or an SPDX tag.
+_NAMED = re.compile(
+    r"\b(?:under|SPDX-License-Identifier:)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?((?:[A-Z0-9][\w.+-]*\s*)+)"
+    r"|((?:\b[A-Z][\w.+-]*\s+)+)(?:v?[0-9.]+\s+(?:International\s+)?)?Licen[cs]e\b"
+    r"|\bunder\s+(?:the\s+)?((?:[\w.+-]+\s+){1,4}?)licen[cs]e\b")
+
+
+def _pieces(text: str) -> Iterator[list[re.Match]]:
+    """Words around each cue, cut at the ends of sentences."""
+    start, ends = 0, [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]
+    for end in ends:
+        if _CUE.search(text, start, end):
+            words = list(_WORD.finditer(text, start, end))
+            spans: list[list[int]] = []
+            for at in (k for k, w in enumerate(words) if _CUE.match(text, w.start(), end) or _CUE.search(w[0])):
+                if spans and at - REACH <= spans[-1][1]:
+                    spans[-1][1] = at + REACH
+                else:
+                    spans.append([max(at - REACH, 0), at + REACH])
+            for first, last in spans:
+                # Pieces overlap, so that no notice is cut in two.
+                for k in range(first, max(min(last, len(words)) - REACH, first + 1), LONGEST - REACH):
+                    yield words[k:min(k + LONGEST, last)]
+        start = end
+
+
+def _names(notice: str) -> set[str]:
+    """Words that name a licence, without versions."""
+    found = " ".join(" ".join(filter(None, groups)) for groups in _NAMED.findall(notice))
+    return {w for w in _words(found) if not re.fullmatch(r"v?[0-9.]+", w)} - {"license", "licence", "version", "the"}
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[\w./-]*\w", text.lower())
+    return _WORD.findall(text.lower())
+
+
+def _stretch(words: list[str], template: list[str]) -> tuple[int, int, list[str]]:
+    """First and last word (exclusive) of the stretch most like the template, and its other words."""
+    common = [False] * len(words)
+    for block in SequenceMatcher(None, words, template, autojunk=False).get_matching_blocks():
+        common[block.a:block.a + block.size] = [True] * block.size
+    best, begin, end, total, start = 0, 0, 0, 0, 0
+    for k, same in enumerate(common):
+        total += 1 if same else -2
+        if total <= 0:
+            total, start = 0, k + 1
+        elif total > best:
+            best, begin, end = total, start, k + 1
+    # A version that follows belongs to the notice, also when it is another one.
+    while 0 < end < len(words) and re.fullmatch(r"v?[0-9][0-9.]*", words[end]):
+        end += 1
+    return begin, end, [w for w, same in zip(words[begin:end], common[begin:end], strict=True) if not same]
+
+
+def _joined(found: Iterator[tuple[int, int, str, int, list[str]]]) -> Iterator[tuple[int, int, str, int, list[str]]]:
+    """Stretches (begin, end, licence, words, other words), those of one licence joined if little stands between them."""
+    held = None
+    for begin, end, name, size, other in found:
+        if held and begin < held[1]:
+            continue
+        if held and held[2] == name and begin - held[1] < 400 and size + held[3] > 2 * LEAST_WORDING:
+            held = held[0], end, name, held[3] + size, held[4] + other
+        else:
+            if held:
+                yield held
+            held = begin, end, name, size, other
+    if held:
+        yield held
 
 
 def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """doc_id, line, license, saving, common, differences and notice for each licence notice.
 
-    saving is the share of the block's compressed size that the winning template
-    saves; common is the share of the block's words found in the template in
-    order; differences lists its other words, such as another version number.
+    saving is the share of the notice's compressed size that the winning template
+    saves; common is the share of its words found in the template in order;
+    differences lists its other words, such as another version number. A template
+    that lacks a word of the licence's name in the text cannot win.
     Of equal savings the licence first in alphabetical order wins. NULL texts and
     texts without a notice give no rows, repeated rows give repeated ones, and NULL
     ids pass through. Other columns are ignored.
@@ -90,20 +154,35 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
         primed = {name: zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in known.items()}
         template_words = {name: _words(text) for name, text in known.items()}
+        vocabulary = {name: set(words) for name, words in template_words.items()}
+
+        def saving(notice: str, name: str) -> float:
+            data = notice.encode()
+            return 1 - len(primed[name].compress(data)) / len(plain.compress(data))
+
+        def found(text: str) -> Iterator[tuple[int, int, str, int, list[str]]]:
+            for piece in _pieces(text):
+                whole = text[piece[0].start():piece[-1].end()]
+                names, words = _names(whole), [w[0].lower() for w in piece]
+                fitting = [name for name in known if names <= vocabulary[name]]
+                if not fitting:
+                    continue
+                best = max(fitting, key=lambda name: saving(whole, name))
+                first, last, other = _stretch(words, template_words[best])
+                if first == last:
+                    continue
+                begin, end = piece[first].start(), piece[last - 1].end()
+                notice = text[begin:end]
+                if (_CUE.search(notice) and (names & set(words[first:last]) or last - first - len(other) >= LEAST_WORDING)
+                        and 1 - len(other) / (last - first) >= LEAST_COMMON and saving(notice, best) >= LEAST_SAVING):
+                    yield begin, end + (text[end:end + 1] in set(".;")), best, last - first, other
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for line, block in _blocks(text):
-                    data = block.encode()
-                    alone = len(plain.compress(data))
-                    savings = {name: 1 - len(c.compress(data)) / alone for name, c in primed.items()}
-                    best = max(savings, key=savings.get)
-                    words = _words(block)
-                    match = SequenceMatcher(None, words, template_words[best], autojunk=False)
-                    other = [w for kind, i, j, _, _ in match.get_opcodes() if kind in ("replace", "delete") for w in words[i:j]]
-                    common = 1 - len(other) / max(len(words), 1)
-                    if savings[best] >= LEAST_SAVING and common >= LEAST_COMMON:
-                        rows.append((doc_id, line, best, savings[best], common, other, block))
+                for begin, end, name, size, other in _joined(found(text)):
+                    notice = " ".join(text[begin:end].split())
+                    rows.append((doc_id, text.count("\n", 0, begin) + 1, name, saving(notice, name), 1 - len(other) / size, other, notice))
             yield pd.DataFrame(rows, columns=["doc_id", "line", "license", "saving", "common", "differences", "notice"])
 
     likely = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).where(F.col("text").rlike(CUES))

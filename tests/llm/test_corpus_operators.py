@@ -229,6 +229,15 @@ def test_licence_wording(spark):
     assert found[0].line == 2 and found[0].differences == [] and found[1].differences == ["9.1"]
 
 
+def test_licences_within_other_text(spark):
+    texts = ["Copyright (c) 2024 Jane Doe. Released under the MIT License.",
+             "Copyright (c) 2024 Jane Doe.\nReleased under the MIT License.",
+             f"{prose(1, 60)} and this small library, which we wrote last year, is licensed under the Apache License, Version 2.0 and {prose(2, 60)}",
+             "We had a license to drive. The software license costs 40 dollars under the new contract.", "license " * 5000]
+    found = licenses.scan(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.line, r.license) for r in found} == {(0, 1, "MIT"), (1, 2, "MIT"), (2, 1, "Apache-2.0")}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", prose(i, 200)) for i in range(600)] + [(600, None, None)],
                                   "page_id long, url string, html string")
