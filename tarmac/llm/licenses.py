@@ -60,17 +60,62 @@ TEMPLATES = {
     "CC-BY": "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-NC": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-ND": "Licensed under CC BY-ND 4.0. This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA": "Licensed under CC BY-NC-SA 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-ND": "Licensed under CC BY-NC-ND 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "CC0-1.0": (
+        "Licensed under CC0 1.0. Released under the Creative Commons CC0 1.0 Universal Public Domain Dedication License. To the extent "
+        "possible under law, the author has waived all copyright and related or neighboring rights to this work. "
+        "SPDX-License-Identifier: CC0-1.0"),
+    "Public domain": (
+        "This work is in the public domain. This is free and unencumbered software released into the public domain. "
+        "Dedicated to the public domain. Placed in the public domain. Released under the Unlicense License. "
+        "SPDX-License-Identifier: Unlicense"),
+    "ISC": (
+        "Licensed under the ISC License. Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in "
+        "all copies. SPDX-License-Identifier: ISC"),
+    "EPL": (
+        "Licensed under the Eclipse Public License. This program and the accompanying materials are made available under the terms of "
+        "the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/ "
+        "SPDX-License-Identifier: EPL-2.0"),
+    "LGPL": (
+        "Licensed under the GNU Lesser General Public License, version 3. This library is free software; you can redistribute it and/or "
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation. Licensed under the LGPL. SPDX-License-Identifier: LGPL-3.0-or-later"),
+    "AGPL": (
+        "Licensed under the GNU Affero General Public License, version 3. This program is free software: you can redistribute it and/or "
+        "modify it under the terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation. Licensed under the AGPL. SPDX-License-Identifier: AGPL-3.0-or-later"),
+    "BSL-1.0": "Licensed under the Boost Software License, Version 1.0. Distributed under the Boost Software License. SPDX-License-Identifier: BSL-1.0",
+    "Zlib": (
+        "Licensed under the zlib License. This software is provided 'as-is', without any express or implied warranty. In no event will "
+        "the authors be held liable for any damages arising from the use of this software. SPDX-License-Identifier: Zlib"),
+    "Artistic-2.0": "Licensed under the Artistic License 2.0. SPDX-License-Identifier: Artistic-2.0",
+    "CDDL": "Licensed under the Common Development and Distribution License. SPDX-License-Identifier: CDDL-1.0",
+    "EUPL": "Licensed under the EUPL. Licensed under the European Union Public License. SPDX-License-Identifier: EUPL-1.2",
+    "GFDL": "Licensed under the GNU Free Documentation License, Version 1.3. SPDX-License-Identifier: GFDL-1.3-or-later",
+    "ODbL": "Licensed under the Open Database License. Licensed under the Open Data Commons Open Database License. SPDX-License-Identifier: ODbL-1.0",
+    "OFL": "Licensed under the SIL Open Font License, Version 1.1. SPDX-License-Identifier: OFL-1.1",
 }
+#: What a notice of a licence without a template is reported as.
+UNKNOWN = "unknown"
 
 
 _CUE = re.compile(CUES)
-_WORD = re.compile(r"[\w./-]*\w")
+_WORD = re.compile(r"[\w./]*\w")
 _SENTENCE_END = re.compile(r"[.!?;]\s+|\n\s*\n")
-# What a licence is called: the words before "License", or after "under", "to the" or an SPDX tag.
+# What a licence is called: the words after "under" or an SPDX tag, or before "License".
 _NAMED = re.compile(
-    r"\b(?:under|SPDX-License-Identifier:)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?((?:[A-Z0-9][\w.+-]*\s*)+)"
-    r"|((?:\b[A-Z][\w.+-]*\s+)+)(?:v?[0-9.]+\s+(?:International\s+)?)?Licen[cs]e\b"
-    r"|\bunder\s+(?:the\s+)?((?:[\w.+-]+\s+){1,4}?)licen[cs]e\b")
+    r"(?:\b(?i:under)|SPDX-License-Identifier:)\s+(?i:the\s+terms\s+of\s+)?(?i:the\s+|an?\s+)?((?:[A-Z0-9][\w.+-]*[^\S\n]*)+)"
+    r"|((?:\b[A-Z][\w.+-]*\s+)+)(?:v?[0-9.]+\s+(?:International\s+)?)?(?i:licen[cs]e)\b"
+    r"|\b(?i:under)\s+(?:the\s+|an?\s+)?((?:[\w.+-]+\s+){1,4}?)(?i:licen[cs]e)\b"
+    r"|\b(?i:is|released|dedicated|placed|donated)\s+(?:\w+\s+){0,3}?(?i:in|into|to)\s+the\s+((?i:public\s+domain))")
+_GRANT = re.compile(
+    r"(?i)\b(?:(?:re)?licen[cs]ed|released|(?:re)?distributed|published|available|provided|covered)\s+(?:\w+\s+){0,3}?under\b"
+    r"|SPDX-License-Identifier:")
+_NO_NAMES = set("license licence licensed version the this that these same your our such a an any each terms of in no under "
+                "only or later and with style international software".split())
 
 
 def _pieces(text: str) -> Iterator[list[re.Match]]:
@@ -92,10 +137,15 @@ def _pieces(text: str) -> Iterator[list[re.Match]]:
         start = end
 
 
-def _names(notice: str) -> set[str]:
-    """Words that name a licence, without versions."""
-    found = " ".join(" ".join(filter(None, groups)) for groups in _NAMED.findall(notice))
-    return {w for w in _words(found) if not re.fullmatch(r"v?[0-9.]+", w)} - {"license", "licence", "version", "the"}
+def _parts(words: list[str]) -> set[str]:
+    """The parts of hyphenated words, without versions and words that name nothing."""
+    return {p for w in words for p in w.split("-") if not re.fullmatch(r"v?[0-9.]*", p)} - _NO_NAMES
+
+
+def _names(notice: str) -> list[set[str]]:
+    """The words of each licence's name in a text."""
+    called = (re.split(r"(?i)licen[cs]e\b|\s(?:or|and)\s", "".join(m)) for m in _NAMED.findall(notice))
+    return [names for parts in called for names in [_parts(_words(p)) for p in parts[:2]] if names]
 
 
 def _words(text: str) -> list[str]:
@@ -142,7 +192,8 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
     saving is the share of the notice's compressed size that the winning template
     saves; common is the share of its words found in the template in order;
     differences lists its other words, such as another version number. A template
-    that lacks a word of the licence's name in the text cannot win.
+    that lacks a word of the licence's name in the text cannot win. Where none has
+    the name, license is "unknown", saving 0 and differences the name's words.
     Of equal savings the licence first in alphabetical order wins. NULL texts and
     texts without a notice give no rows, repeated rows give repeated ones, and NULL
     ids pass through. Other columns are ignored.
@@ -154,26 +205,33 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
         primed = {name: zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in known.items()}
         template_words = {name: _words(text) for name, text in known.items()}
-        vocabulary = {name: set(words) for name, words in template_words.items()}
+        vocabulary = {name: _parts(words) for name, words in template_words.items()}
 
         def saving(notice: str, name: str) -> float:
+            if name == UNKNOWN:
+                return 0.0
             data = notice.encode()
             return 1 - len(primed[name].compress(data)) / len(plain.compress(data))
 
         def found(text: str) -> Iterator[tuple[int, int, str, int, list[str]]]:
             for piece in _pieces(text):
                 whole = text[piece[0].start():piece[-1].end()]
-                names, words = _names(whole), [w[0].lower() for w in piece]
-                fitting = [name for name in known if names <= vocabulary[name]]
-                if not fitting:
+                named, words = _names(whole), [w[0].lower() for w in piece]
+                fits = lambda names: [name for name in known if names <= vocabulary[name]]
+                names = next(filter(fits, named), set())
+                grant = _GRANT.search(whole)
+                if named and not names:
+                    if grant:
+                        begin = piece[0].start() + grant.start()
+                        yield begin, piece[-1].end(), UNKNOWN, len(_words(text[begin:piece[-1].end()])), sorted(named[0])
                     continue
-                best = max(fitting, key=lambda name: saving(whole, name))
+                best = max(fits(names), key=lambda name: saving(whole, name))
                 first, last, other = _stretch(words, template_words[best])
                 if first == last:
                     continue
                 begin, end = piece[first].start(), piece[last - 1].end()
                 notice = text[begin:end]
-                if (_CUE.search(notice) and (names & set(words[first:last]) or last - first - len(other) >= LEAST_WORDING)
+                if (_CUE.search(notice) and (names & _parts(words[first:last]) or last - first - len(other) >= LEAST_WORDING)
                         and 1 - len(other) / (last - first) >= LEAST_COMMON and saving(notice, best) >= LEAST_SAVING):
                     yield begin, end + (text[end:end + 1] in set(".;")), best, last - first, other
 

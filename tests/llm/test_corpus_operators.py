@@ -238,6 +238,16 @@ def test_licences_within_other_text(spark):
     assert {(r.doc_id, r.line, r.license) for r in found} == {(0, 1, "MIT"), (1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_licences_are_not_taken_for_others(spark):
+    notices = {"Licensed under the ISC License.": "ISC", "Licensed under the Eclipse Public License.": "EPL",
+               "Licensed under the Meadow Public License.": "unknown", "This work is dedicated to the public domain.": "Public domain",
+               "Licensed under CC0 1.0.": "CC0-1.0", "Licensed under CC BY 4.0.": "CC-BY", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+               "Licensed under the GNU Lesser General Public License.": "LGPL", "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+               "This work is licensed under the GNU General Public License, version 3.": "GPL", "Released under the BSD License.": "BSD"}
+    found = {r.doc_id: r.license for r in licenses.scan(documents(spark, [f"Prose.\n{n}" for n in notices])).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", prose(i, 200)) for i in range(600)] + [(600, None, None)],
                                   "page_id long, url string, html string")
