@@ -54,11 +54,12 @@ _UNIT = rf"(?<={_MARK} )\s?(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
 # The first test is cheap and rules out nearly every position before the list of words is tried.
 _PROPER = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
 _NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*"
-# Scripts written without spaces, where each letter counts as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Scripts written without spaces, where each letter counts as a word: Thai, Lao, Burmese, Khmer, kana and Han.
+# Ranges, since looking up each letter's script takes far longer.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
 _WORD = rf"(?:[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}&&[\p{{L}}\p{{M}}]]\p{{M}}*)"
 # Signs of arithmetic between two terms, which tell sums of the same numbers apart.
-_SIGN = r"(?<=[\p{L}0-9)]\s?)[-+*/^=<>\u00d7\u00f7\u2212](?=\s?[0-9(])"
+_SIGN = r"(?=[-+*/^=<>\u00d7\u00f7\u2212])(?<=[\p{L}0-9)]\s?)[-+*/^=<>\u00d7\u00f7\u2212](?=\s?[0-9(])"
 
 
 def _marked(text: Column) -> Column:
