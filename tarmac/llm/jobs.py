@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
-    decontamination, language, licenses, mixing, near_duplicates, quality, toxicity, vector_search)
+    decontamination, language, licenses, mixing, near_duplicates, quality, target_likeness, toxicity, vector_search)
 from tarmac.llm.tables import held_out, read
 
 
@@ -58,3 +58,10 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def judge_text_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, and whether it reads like those rated good."""
+    documents = read(spark, folder, "documents")
+    ratios = target_likeness.train(documents, read(spark, folder, "labels").where("quality = 1"))
+    return target_likeness.judge(documents, ratios)

@@ -22,6 +22,7 @@ IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
+_CASED_BYTE_VALUE = _BYTE_VALUE.copy()
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -81,10 +82,10 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, from one running polynomial sum."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """A 64-bit hash of each byte span, from one running polynomial sum; ``cased`` tells ``A`` from ``a``."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _power("up", len(data)), out=total[1:])
+    np.cumsum((_CASED_BYTE_VALUE if cased else _BYTE_VALUE)[data] * _power("up", len(data)), out=total[1:])
     return mix((total[ends] - total[starts]) * _power("down", len(data) + 1)[starts])
 
 
