@@ -13,7 +13,6 @@ a time. A larger vocabulary takes several turns over the same edits.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,26 +33,51 @@ FILTER_WORDS = 8_000_000
 _BLOCK_WORDS = 16
 _LANES = 4
 _EDITS_AT_ONCE = 1 << 20
-
+_COUNTED_AT_ONCE = 1 << 22
+#: Words whose edits one task looks up; each has hundreds.
+_WORDS_PER_TASK = 20_000
+
+#: Bytes with ``A-Z`` in lower case and all else as it stands.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+_IS_LETTER = np.isin(LOWER, np.arange(ord("a"), ord("z") + 1)) | (np.arange(256) == 0xC3)
 _LETTERS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 2**64))
 
 
-def vocabulary(words: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
-    """word and n for each distinct word of ``LEAST_LETTERS`` or more that occurs often enough."""
-    return words.where(F.char_length("word") >= LEAST_LETTERS).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
+def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each maximal run of Latin letters, and each row's first run (plus the total)."""
+    inside = _IS_LETTER[data]
+    # U+00C0 to U+00FF are the byte C3 and one more.
+    inside[1:] |= (data[:-1] == 0xC3) & ((data[1:] & 0xC0) == 0x80)
+    return TA.runs(inside, offsets)
 
 
-def letter_runs(text: F.Column) -> F.Column:
-    """Maximal runs of Latin letters that are long enough to count as words."""
-    return F.regexp_extract_all(text, F.lit(f"[A-Za-zÀ-ÿ]{{{LEAST_LETTERS},}}+"), F.lit(0))
+def vocabulary(documents: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
+    """word and n for every word of ``LEAST_LETTERS`` or more letters that occurs often enough in all texts.
 
+    Words are maximal runs of Latin letters (``A-Z``, ``a-z`` and U+00C0 to
+    U+00FF), with ``A-Z`` in lower case. NULL texts have none. Tasks add up
+    their own counts first, so a frequent word travels a few times only.
+    """
+    def count(batches):
+        for batch in batches:
+            for _, data, offsets in TA.chunks(batch.column(0), _COUNTED_AT_ONCE):
+                data = LOWER[data]
+                starts, ends, _ = letter_runs(data, offsets)
+                letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                long = letters[ends] - letters[starts] >= LEAST_LETTERS
+                starts, ends = starts[long], ends[long]
+                _, first, times = np.unique(TA.span_hashes(data, starts, ends), return_index=True, return_counts=True)
+                starts, sizes = starts[first], (ends - starts)[first]
+                to = np.concatenate([[0], np.cumsum(sizes)])
+                yield pa.RecordBatch.from_arrays(
+                    [TA.as_strings(data[np.arange(to[-1]) + np.repeat(starts - to[:-1], sizes)], to), pa.array(times.astype(np.int64))],
+                    names=["word", "n"])
 
-def lower_ascii(word: F.Column) -> F.Column:
-    """``word`` with ``A-Z`` in lower case and all else as it stands."""
-    return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return documents.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _by_length(words: pa.Array) -> Iterator[np.ndarray]:
@@ -180,8 +204,7 @@ def near_pairs(words: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
                     for word, edited in _edits(rows, letters, filters, turn, turns):
                         yield pa.RecordBatch.from_arrays([_as_text(word), _as_text(edited)], names=["word", "near"])
 
-        # Spread evenly, since long tasks come from few files here.
-        likely = words.select("word").repartition(F.col("word")).mapInArrow(probe, "word string, near string")
+        likely = words.select("word").repartition(-(-total // _WORDS_PER_TASK) or 1, "word").mapInArrow(probe, "word string, near string")
         found = stored(likely.join(exact, "near"), "near-words")
         pairs = found if pairs is None else pairs.unionByName(found)
     one_way = pairs.join(words, "word").select("word", "n", "near", "near_n")

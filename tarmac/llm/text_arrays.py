@@ -53,8 +53,12 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and each row's first word (plus the total)."""
-    inside = IS_WORD[data]
-    bounds = offsets[:-1][offsets[:-1] < len(data)]
+    return runs(IS_WORD[data], offsets)
+
+
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of set flags, and each row's first run (plus the total)."""
+    bounds = offsets[:-1][offsets[:-1] < len(inside)]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[bounds] = False
@@ -112,3 +116,9 @@ def row_shingles(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.n
     starts = np.concatenate([[0], np.cumsum(sizes)])
     take = np.arange(starts[-1]) + np.repeat(rows[:-1] - starts[:-1], sizes)
     return mix(joined[take]), starts
+
+
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An Arrow column of the UTF-8 texts between neighbouring offsets."""
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])

@@ -11,7 +11,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.llm import hard_negatives, spelling, target_likeness
 from tests.llm.test_corpus_operators import ODD_TEXTS, documents, prose
@@ -115,10 +114,8 @@ def test_spelling_groups_equal_brute_force(spark, filter_words):
 
 def test_vocabulary_takes_whole_runs(spark):
     docs = documents(spark, ["ÄPFEL,Äpfel äpfel", "Hello hello-HELLO worldé worldé abcd", None, "", "worldé" + "中" + "abcdeabcde " * 20_000])
-    runs = docs.select(F.explode(spelling.letter_runs(F.col("text"))).alias("run")).select(
-        spelling.lower_ascii(F.col("run")).alias("word"))
-    assert {tuple(r) for r in spelling.vocabulary(runs).collect()} == {("hello", 3), ("worldé", 3), ("abcdeabcde", 20_000)}
-    assert spelling.group_variants(spelling.vocabulary(runs.limit(0))).count() == 0
+    assert {tuple(r) for r in spelling.vocabulary(docs).collect()} == {("hello", 3), ("worldé", 3), ("abcdeabcde", 20_000)}
+    assert spelling.group_variants(spelling.vocabulary(docs.limit(0))).count() == 0
 
 
 @pytest.mark.parametrize("shape", [(1, 1, 1), (33, 64, 70), (130, 65, 97), (5, 200, 3), (64, 64, 64)])
