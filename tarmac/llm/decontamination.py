@@ -49,11 +49,12 @@ OPENERS = (
 ).split()
 
 _MARK = "\u0001"
-_NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
+# Both repetitions are possessive: they never give back, so long lists of numbers or names take no stack.
+_NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
 _UNIT = rf"(?<={_MARK} )\s?(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
 # The first test is cheap and rules out nearly every position before the list of words is tried.
 _PROPER = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
-_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*"
+_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*+"
 # Scripts written without spaces, where each letter counts as a word: Thai, Lao, Burmese, Khmer, kana and Han.
 # Ranges, since looking up each letter's script takes far longer.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
@@ -116,6 +117,25 @@ def _item_windows(items: DataFrame, verbatim: bool) -> DataFrame:
         "item_id", F.lit(verbatim).alias("verbatim"), "length", F.col("pos").alias("item_at"), F.col("col.window").alias("window"))
 
 
+def _probes(item_windows: DataFrame, shared: DataFrame, least_share: float) -> DataFrame:
+    """item_id and window of the rarest windows, so many that no document can hold an item without one of them.
+
+    A wording that many items and documents share, such as a standard
+    instruction, then brings no pairs together by itself. A large enough share
+    meets any choice of the other windows and one more; a long enough run
+    covers a whole block of half its length.
+    """
+    times = shared.groupBy("window").agg(F.count(F.lit(1)).alias("times"))
+    own, block = "item_id, verbatim", f"item_at div {(LEAST_RUN + 1) // 2}"
+    placed = item_windows.join(times, "window", "left").withColumn(
+        "times", F.expr(f"max(coalesce(times, 0)) over (partition by {own}, item_at)")).withColumn(
+        "rank", F.expr(f"dense_rank() over (partition by {own} order by times, item_at)")).withColumn(
+        "windows", F.expr(f"max(rank) over (partition by {own})")).withColumn(
+        "in_block", F.expr(f"dense_rank() over (partition by {own}, {block} order by times, item_at)"))
+    return placed.where((F.col("rank") <= F.col("windows") - F.ceil(F.lit(least_share) * F.col("windows")) + 1)
+                        | (F.col("in_block") == 1)).select("item_id", "window").distinct()
+
+
 def _held(hits: DataFrame, lengths: DataFrame, least_share: float) -> DataFrame:
     """doc_id, item_id, verbatim and share where the share or one unbroken run of windows is large enough."""
     pair = ["doc_id", "item_id", "verbatim"]
@@ -167,8 +187,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
         _windows(F.col("plain" if verbatim else "template"), verbatim, F.lit(length)) for verbatim, length in kinds))).alias(
         "windows")).select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
     few = item_windows.count() <= BROADCAST_WINDOWS
+    small = F.broadcast if few else lambda df: df
+    shared = stored(doc_windows.join(small(item_windows.select("window").distinct()), "window", "left_semi"), "shared-windows")
+    pairs = shared.join(small(_probes(item_windows, shared, least_share)), "window").select("doc_id", "item_id").distinct()
     # A window that recurs in the document counts once in the share.
-    hits = stored(doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window").select(
+    hits = stored(pairs.join(small(item_windows), "item_id").join(shared, ["doc_id", "window"]).select(
         "doc_id", "item_id", "verbatim", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "hits")
     pair = ["doc_id", "item_id"]
     likely = _held(hits, lengths, least_share).select(pair).distinct()

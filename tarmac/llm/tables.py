@@ -25,9 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored with a number for each row in ``row_key``, for ids that are NULL or repeat."""
-    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), name)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for each row, for ids that are NULL or repeat, and that column's name."""
+    key = free_name(df, "row_key")
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), name), key
 
 
 def held_out(doc_id: Column) -> Column:

@@ -52,7 +52,7 @@ class BallTree:
     def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of each query's best ``k`` rows scoring ``least`` or more.
 
-        Unused places have the id -1. A row with the query's own id is left out.
+        Unused places have the lowest int64 as their score. A row with the query's own id is left out.
         """
         n = len(self.ids)
         queries = queries.astype(np.float64)
@@ -90,7 +90,7 @@ class BallTree:
         everyone = np.arange(len(queries))
         visit(0, everyone, bound(0, everyone))
         found = best != _NONE
-        return np.where(found, best // n, 0), np.where(found, self.ids[n - 1 - best % n], -1)
+        return np.where(found, best // n, _NONE), self.ids[n - 1 - best % n]
 
 
 def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -108,7 +108,7 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
                 tree = BallTree(there["vec_id"].to_numpy(), np.stack(there["vector"].to_list()))
                 ids = own["vec_id"].to_numpy()
                 scores, found = tree.search(np.stack(own["vector"].to_list()), ids, k, own["least"].to_numpy())
-                some = found >= 0
+                some = scores != _NONE
                 parts.append(pd.DataFrame({"query_id": np.repeat(ids, some.sum(axis=1)),
                                            "vec_id": found[some], "score": scores[some]}))
         return pd.concat(parts)
@@ -119,7 +119,7 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """query_id, rank, vec_id and score of each query's ``k`` best vectors.
 
-    Both tables hold vec_id, unique and not negative, and vector, an array of
+    Both tables hold vec_id, unique, and vector, an array of
     whole numbers whose products sum to less than 2**53 / ``shard_rows``. Scores
     are inner products; of equal scores the smaller vec_id ranks first, and a
     query is never its own candidate. A query with fewer than ``k`` candidates

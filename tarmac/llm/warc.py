@@ -18,31 +18,33 @@ RANGE_BYTES = 64 << 10
 FAN_OUT = 16
 
 
-def records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+def records(pages: DataFrame, file_bytes: int = FILE_BYTES, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Pages as WARC response records: warc_file, offset, page_id and record.
 
     Pages are dealt by hash to files of about ``file_bytes``; offsets count
     bytes from a file's start. A NULL url or html counts as empty, and pages with a NULL
-    page_id are kept.
+    page_id are kept. Repeated pages give a record each. ``captured`` is the
+    WARC-Date of all records, since pages don't carry one.
     """
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length(html), F.lit("\r\n\r\n"), html)
     head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: "), url, F.lit("\r\nWARC-Record-ID: <urn:sha256:"),
                     F.sha2(F.concat_ws("\n", F.col("page_id"), url), 256),
-                    F.lit(">\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "))
+                    F.lit(f">\r\nWARC-Date: {captured}\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "))
     built = pages.select("page_id", F.concat(head, F.octet_length(http), F.lit("\r\n\r\n"), http, F.lit("\r\n\r\n")).alias("record"))
     total = pages.agg(F.sum(F.octet_length(html) + F.octet_length(url) + 400)).first()[0] or 0
     files = -(-total // file_bytes) or 1
     placed = built.withColumn("warc_file", F.format_string("part-%05d.warc", F.expr(
         f"pmod(if(page_id is null, xxhash64(record), xxhash64(page_id)), {files})")))
-    offsets = placed.select("warc_file", "page_id", F.xxhash64("record").alias("order"), F.octet_length("record").alias("bytes")).withColumn(
-        "offset", F.expr("sum(bytes) over (partition by warc_file order by page_id, order "
-                         "rows between unbounded preceding and current row) - bytes"))
-    found = offsets.dropDuplicates(["warc_file", "page_id", "order"]).select(
-        F.col("warc_file").alias("file"), F.col("page_id").alias("page"), "order", "offset")
-    return placed.withColumn("hash", F.xxhash64("record")).join(
-        found, F.expr("warc_file = file and page_id <=> page and hash = order")).select("warc_file", "offset", "page_id", "record")
+    # Equal pages lie side by side, each behind the last by its length.
+    keyed = placed.withColumn("key", F.xxhash64("page_id", "record")).withColumn(
+        "copy", F.expr("row_number() over (partition by warc_file, key order by page_id)"))
+    starts = placed.select("warc_file", "page_id", F.xxhash64("page_id", "record").alias("key"), F.octet_length("record").alias("bytes")).withColumn(
+        "start", F.expr("sum(bytes) over (partition by warc_file order by page_id, key "
+                        "rows between unbounded preceding and current row) - bytes")).groupBy("warc_file", "key").agg(F.min("start").alias("start"))
+    return keyed.join(starts, ["warc_file", "key"]).select(
+        "warc_file", (F.col("start") + (F.col("copy") - 1) * F.octet_length("record")).alias("offset"), "page_id", "record")
 
 
 def _leaves(archive: DataFrame) -> DataFrame:
