@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder) and returns what it keeps; ``run``
 writes every result as Parquet in the shared checkpoint folder and reads it
 back for the next stage. Every row is a document of its own, also where its
-doc_id is NULL or repeats another's. Models learn from the labelled documents still there.
+doc_id is NULL or repeats another's, and columns of any name pass through
+unchanged. Models learn from the labelled documents still there.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, mixing, near_duplicates, quality, toxicity
-from tarmac.llm.tables import read, stored, with_row_key
+from tarmac.llm.tables import free_name, read, stored, with_row_key
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,26 +30,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id; NULL comes last."""
-    rows = with_row_key(docs, "keyed")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    kept = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key").groupBy(
-        "component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows, key = with_row_key(docs, "keyed")
+    groups = near_duplicates.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    ids = rows.select(F.col(key).alias("row"), F.col("doc_id").alias("own_id"))
+    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy(
+        "component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "row")).alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = with_row_key(docs, "keyed")
-    leaks = decontamination.find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), read(spark, folder, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    rows, key = with_row_key(docs, "keyed")
+    leaks = decontamination.find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: a row for every copy of a document, numbered in ``copy``."""
-    rows = with_row_key(docs, "keyed")
-    taken = mixing.mix(rows, row_key="row_key").where("copies > 0").select("row_key", "copies")
-    return rows.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
-        *docs.columns, "copy")
+    """The training mix: a row for every copy of a document, numbered in ``copy``.
+
+    Where the documents have such a column, the number's name gets an underscore.
+    """
+    rows, key = with_row_key(docs, "keyed")
+    taken = mixing.mix(rows.select(F.col(key).alias("row"), "doc_id", "text", "source"), row_key="row").where("copies > 0").select(
+        F.col("row").alias(key), F.expr("explode(sequence(1L, copies))").alias(free_name(docs, "copy")))
+    return rows.join(taken, key).select(*docs.columns, free_name(docs, "copy"))
 
 
 STAGES = [
