@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--files-per-batch", type=int, default=None)
+    stream.add_argument("--manifest", default=None, help="Parquet table of feed_file, records and announced_at")
     for p in (run, rep, csv, stream):
         p.add_argument("--tables", required=True)
         p.add_argument("--warehouse", required=True)
@@ -77,8 +78,12 @@ def main(argv=None) -> int:
         result = csv_refresh.csv_replay(spark, args.landing, landed, master, wh)
     else:
         feed_stream.run_upsert(spark, args.landing, wh, master, args.checkpoint,
-                               files_per_batch=args.files_per_batch)
-        print(json.dumps({"failed": feed_stream.failed_files(spark, wh)}))
+                               files_per_batch=args.files_per_batch, manifest=args.manifest)
+        report = {"failed": feed_stream.failed_files(spark, wh)}
+        if args.manifest:
+            report["waiting"] = [row["feed_file"] for row in feed_stream.deliveries(spark, wh, args.manifest).where(
+                "outcome in ('incomplete', 'unannounced')").select("feed_file").collect()]
+        print(json.dumps(report))
         return 0
     print(json.dumps({"runs": len(result.runs), "failed": result.failed}))
     return 0

@@ -9,14 +9,14 @@ landed feed records, one run per file in landing order.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import airports as A
 from tarmac.operators import ingest
-from tarmac.plans import refresh
+from tarmac.plans import fold, refresh
+from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import Warehouse
 from tarmac.plans.replay import ReplayResult
 from tarmac.sources import csv_files, snapshots
@@ -71,8 +71,7 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
     ``landed`` lists ``file_name`` and ``landed_at`` for the files (one small
     row per file); ties in landing time go by file name. Each run's
     ``run_ts`` is its landing time cut to whole seconds. Every file is parsed
-    once: the bound records of all loadable files are written partitioned by
-    file, and each run reads only its own partition. Files that the warehouse
+    once, and all are applied in one pass. Files that the warehouse
     has applied or refused before are left out, so the refresh can be repeated
     on a growing folder. Loadable files that ``landed`` does not list stop it
     before anything is applied.
@@ -86,20 +85,14 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
         raise ValueError(f"no landing time for {len(unlisted)} loadable file(s): {', '.join(unlisted)}")
     done = refresh.files_done(spark, wh)
     runs = [r for r in runs if r["file_name"] not in done]
-    bound = feed_records_of(spark, landing)
-    if done:
-        bound = bound.where(F.col("feed_file").isin([r["file_name"] for r in runs]))
-    root = f"{wh.root.rstrip('/')}/records_by_file/{uuid.uuid4().hex}"
-    bound.write.partitionBy("feed_file").parquet(root)
-    by_file = spark.read.schema(bound.schema).parquet(root)
-    out = ReplayResult(wh)
-    for row in sorted(runs, key=lambda r: (r["landed_at"], r["file_name"])):
-        records = by_file.where(F.col("feed_file") == row["file_name"])
-        result = refresh.run_refresh(
-            spark, records, wh, row["landed_at"].replace(microsecond=0),
-            initial_master=initial_master,
-            meta={"feed_file": row["file_name"], "label": row["file_name"]},
-            carry_history=True, fixed=True)
-        out.runs.append(result)
+    applied = []
+    if runs:
+        bound = feed_records_of(spark, landing)
+        if done:
+            bound = bound.where(F.col("feed_file").isin([r["file_name"] for r in runs]))
+        version = snapshots.publish(bound, wh.raw, {"landing": landing})
+        applied = fold.apply_files(snapshots.read(spark, wh.raw, version), [
+            FeedFile(r["file_name"], r["landed_at"].replace(microsecond=0))
+            for r in sorted(runs, key=lambda r: (r["landed_at"], r["file_name"]))], wh, initial_master)
     refresh.publish_if_none(spark, wh, initial_master)
-    return out
+    return ReplayResult(wh, applied)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import airports as A
-from tarmac.plans import refresh
+from tarmac.plans import fold, refresh
+from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import Warehouse
 from tarmac.session import work_dir
 from tarmac.sources import csv_files, snapshots
@@ -71,28 +72,23 @@ def refresh_folder(spark: SparkSession, files: DataFrame, initial_master: DataFr
     bound = csv_files.bound_records(
         fresh.select(F.col("path").alias("file_name"), F.col("body").alias("content")), A.FEED_COLUMNS
     ).withColumnsRenamed({"file_name": "feed_file", "record_no": "line_no"})
-    records = work_dir(spark, "delivered-records")
-    bound.write.partitionBy("feed_file").parquet(records)
-    by_file = spark.read.schema(bound.schema).parquet(records)
+    version = snapshots.publish(bound, wh.raw)
+    rows = sorted(new, key=lambda r: (r["landed_at"], r["path"]))
+    loadable = [FeedFile(r["path"], r["landed_at"].replace(microsecond=0), {"feed_file": names[r["path"]], "path": r["path"]}, names[r["path"]])
+                for r in rows if r["path"] not in failed and names[r["path"]] not in applied]
+    results = {r.label: r for r in fold.apply_files(snapshots.read(spark, wh.raw, version), loadable, wh, initial_master)}
 
     entries = []
-    for row in sorted(new, key=lambda r: (r["landed_at"], r["path"])):
-        path, name = row["path"], names[row["path"]]
-        outcome = "applied"
-        if name in applied:
-            outcome = "applied" if applied[name].get("path") == path else "repeated"
-        elif path in failed:
-            outcome = "failed"
+    for path in (row["path"] for row in rows):
+        earlier, result = applied.get(names[path]), results.get(path)
+        if result is not None:
+            outcome = {"ok": "applied", "failed": "refused"}.get(result.status, result.status)
+            counts = {c: getattr(result, c) for c in COUNTS}
+        elif earlier is not None:
+            outcome, counts = "applied" if earlier.get("path") == path else "repeated", earlier
         else:
-            result = refresh.run_refresh(
-                spark, by_file.where(F.col("feed_file") == path), wh, row["landed_at"], initial_master=initial_master,
-                meta={"feed_file": name, "path": path, "label": path}, carry_history=True, fixed=True)
-            if result.status == "ok":
-                applied[name] = snapshots.metadata(spark, wh.master, result.master_version)
-            else:
-                outcome = "refused"
-        counts = [int(applied[name][c] or 0) if outcome == "applied" else None for c in COUNTS]
-        entries.append((path, outcome, *counts))
+            outcome = "failed"
+        entries.append((path, outcome, *(int(counts[c] or 0) if outcome == "applied" else None for c in COUNTS)))
     snapshots.publish(spark.createDataFrame(entries, LEDGER_SCHEMA), f"{wh.root.rstrip('/')}/ledger", partitions=1)
 
 

@@ -10,8 +10,7 @@ A run follows the job's steps in order:
    allocation all see one fixed copy rather than re-running the parse;
 4. refuse the run if a master key would be updated twice;
 5. merge and publish the master as a new snapshot, with an ``action`` column
-   telling what the run did to each row. Of a large master only the rows that
-   the feed touched are written; readers still get the whole master;
+   telling what the run did to each row;
 6. log and return the counts.
 
 The master snapshot is the only thing readers of the master see; a failed or
@@ -41,14 +40,6 @@ log = logging.getLogger("tarmac.refresh")
 # Rank of each action when several runs touch a row: the strongest wins.
 ACTION_RANK = {"retained": 0, "unchanged": 1, "update": 2, "insert": 3}
 
-#: A whole master is written again after this many runs that wrote changes only,
-#: or once their rows add up to this share of it.
-MOST_CHANGES = 10
-MOST_CHANGED_SHARE = 0.5
-#: Masters of fewer rows are always written whole: copying them costs little,
-#: and the next reads need not put changes together.
-LEAST_ROWS_FOR_CHANGES = 5_000_000
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -187,27 +178,18 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     if carry_history:
         merged = merged.withColumn("history_action", _stronger(F.col("history_action"),
                                                                F.col("action")))
-    earlier, whole_rows, changed_rows = _to_build_on(spark, wh, merged.columns)
-    if earlier:
-        merged = merged.where("action != 'retained'")
     stats = Observation("merge_counts")
     observed = merged.observe(stats,
-                              F.count(F.lit(1)).alias("rows"),
                               F.count_if(F.col("action") == "update").alias("updated"),
                               F.count_if(F.col("action") == "insert").alias("inserted"),
                               F.max("id").alias("max_id"))
 
     def figures() -> dict:
         found = stats.get
-        rows = found["rows"] or 0
-        return {"updated": found["updated"], "inserted": found["inserted"],
-                "max_id": max(max_id, found["max_id"] or 0),
-                "whole_rows": whole_rows if earlier else rows,
-                "changed_rows": changed_rows + rows if earlier else 0}
+        return {"updated": found["updated"], "inserted": found["inserted"], "max_id": max(max_id, found["max_id"] or 0)}
 
     version = snapshots.publish(
-        observed, wh.master, {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")}, late_meta=figures,
-        changes={"earlier": earlier, "key": A.AIRPORT_MERGE.key, "untouched": {"action": "retained"}} if earlier else None)
+        observed, wh.master, {**(meta or {}), "run_ts": run_ts.isoformat(sep=" ")}, late_meta=figures)
     counts = stats.get
     result = RunResult("ok", run_ts, updated=int(counts["updated"] or 0),
                        inserted=int(counts["inserted"] or 0), master_version=version,
@@ -217,22 +199,6 @@ def merge_and_publish(spark: SparkSession, staged: DataFrame, master: DataFrame,
     return result
 
 
-def _to_build_on(spark: SparkSession, wh: Warehouse, columns: list[str]) -> tuple[list[int], int, int]:
-    """The snapshots that the next master can add its changes to, and their whole and changed rows.
-
-    No snapshots when a whole master is due: at first, while it is small,
-    when the columns change, and when the changes have become many.
-    """
-    latest = snapshots.latest_version(spark, wh.master)
-    marker = snapshots.metadata(spark, wh.master, latest) if latest else {}
-    whole, changed = marker.get("whole_rows", 0), marker.get("changed_rows", 0)
-    earlier = [*marker.get("changes", {}).get("earlier", []), latest]
-    if (marker.get("columns") != columns or whole < LEAST_ROWS_FOR_CHANGES or len(earlier) > MOST_CHANGES
-            or changed >= MOST_CHANGED_SHARE * whole):
-        return [], 0, 0
-    return earlier, whole, changed
-
-
 def known_max_id(spark: SparkSession, wh: Warehouse):
     """The highest id of the latest published master, from its commit marker."""
     version = snapshots.latest_version(spark, wh.master)
@@ -298,11 +264,15 @@ def snapshot_diff(spark: SparkSession, wh: Warehouse, first: int, second: int) -
     return diff(before, after)
 
 
+def markers(spark: SparkSession, wh: Warehouse) -> list[dict]:
+    """The commit markers of all published masters and of all refused runs."""
+    return [snapshots.metadata(spark, root, version)
+            for root in (wh.master, wh.refused) for version in snapshots.committed_versions(spark, root)]
+
+
 def files_done(spark: SparkSession, wh: Warehouse) -> set[str]:
     """Feed files that a published master or a refused run names."""
-    named = (snapshots.metadata(spark, root, version).get("feed_file")
-             for root in (wh.master, wh.refused) for version in snapshots.committed_versions(spark, root))
-    return {name for name in named if name}
+    return {name for marker in markers(spark, wh) for name in (marker.get("feed_file"), *marker.get("feed_files", [])) if name}
 
 
 def publish_if_none(spark: SparkSession, wh: Warehouse, initial_master: DataFrame) -> None:
@@ -316,8 +286,8 @@ def publish_if_none(spark: SparkSession, wh: Warehouse, initial_master: DataFram
 def pending_staging(spark: SparkSession, wh: Warehouse):
     """The staging snapshot a stopped run left behind, if no master used it yet."""
     latest = snapshots.latest_version(spark, wh.staging)
-    if latest is None:
-        return None
+    if latest is None or "files" in snapshots.metadata(spark, wh.staging, latest):
+        return None  # staging of many files is made anew from their records
     master_version = snapshots.latest_version(spark, wh.master)
     if master_version is not None:
         used = snapshots.metadata(spark, wh.master, master_version).get("staging_version")

@@ -1,37 +1,31 @@
-"""Rebuild the master by applying feed files one run at a time.
-
-Each distinct feed file is one refresh run, starting from the master the
-previous run published, with ``run_ts`` = the file's landing time cut to
-whole seconds. A run refused by the merge's cardinality check changes
-nothing and the replay goes on. Every applied file leaves its own master
-snapshot. The master carries ``history_action``: ``insert`` if some run
-inserted the row, else ``update`` if some run updated it, else ``unchanged``
-if some run matched it, else ``retained``.
-
-Only the list of files (one small row per file) reaches the driver; each
-run's work is a set of Spark jobs over that file's records. The feed is
-de-duplicated once and written partitioned by file in the warehouse, so each
-run reads only its own file's partition instead of scanning the whole feed
-again: the replay costs one pass over the feed plus one pass per file.
+"""Rebuild the master from all landed feed files.
+
+Each distinct feed file is one run, starting from the master the previous run
+left, with ``run_ts`` = the file's landing time cut to whole seconds. A run
+refused by the merge's cardinality check changes nothing and the replay goes
+on. Every applied file leaves its own numbered master. The master carries
+``history_action``: ``insert`` if some run inserted the row, else ``update`` if
+some run updated it, else ``unchanged`` if some run matched it, else
+``retained``.
+
+All files are applied in one pass (:mod:`tarmac.plans.fold`). Only the list of
+files (one small row per file) reaches the driver.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import airports as A
-from tarmac.plans import refresh
+from tarmac.plans import fold, refresh
+from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import RunResult, Warehouse
+from tarmac.sources import snapshots
 from tarmac.sources.feed import distinct_records
 
-log = logging.getLogger("tarmac.replay")
-
 #: Orders in which files can be applied.
 ORDERS = {
     "snapshot": ("snapshot_date", "landed_at", "feed_file"),
@@ -51,15 +45,10 @@ class ReplayResult:
 
     def refused_keys(self, spark: SparkSession) -> DataFrame:
         """Every key that made a run refuse, with the file of that run."""
-        parts = [refresh.snapshots.read(spark, self.warehouse.refused, r.refused_version)
-                 .withColumn("feed_file", F.lit(r.label))
-                 for r in self.runs if r.refused_version is not None]
-        if not parts:
-            return spark.createDataFrame(
-                [], "identifier string, target_rows bigint, source_rows bigint, feed_file string")
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
+        columns = "identifier string, target_rows bigint, source_rows bigint, feed_file string"
+        out = spark.createDataFrame([], columns)
+        for version in sorted({r.refused_version for r in self.runs if r.refused_version is not None}):
+            out = out.unionByName(snapshots.read(spark, self.warehouse.refused, version).select(out.columns))
         return out
 
     def master(self, spark: SparkSession) -> DataFrame:
@@ -82,35 +71,6 @@ def feed_file_list(feed: DataFrame, order: str = "snapshot") -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: tuple(r[k] for k in keys))
 
 
-def partition_by_file(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Distinct feed records written once, partitioned by ``feed_file``.
-
-    Each call writes a folder of its own. Rebalancing gathers a file's rows
-    in few tasks, and splits large files, so that files are neither many nor huge.
-    """
-    root = f"{wh.root.rstrip('/')}/records_by_file/{uuid.uuid4().hex}"
-    (distinct_records(feed).hint("rebalance", F.col("feed_file"))
-     .write.partitionBy("feed_file").parquet(root))
-    return spark.read.schema(feed.schema).parquet(root)
-
-
-def run_file(spark: SparkSession, by_file: DataFrame, file: dict, wh: Warehouse,
-             initial_master: DataFrame | None = None) -> RunResult:
-    """Apply one feed file (its records already distinct) to the current master."""
-    landed: dt.datetime = file["landed_at"]
-    run_ts = landed.replace(microsecond=0)
-    records = by_file.where(F.col("feed_file") == file["feed_file"])
-    result = refresh.run_refresh(
-        spark, records, wh, run_ts, initial_master=initial_master,
-        meta={"feed_file": file["feed_file"], "label": file["feed_file"],
-              "snapshot_date": str(file["snapshot_date"])},
-        carry_history=True, fixed=True)
-    if result.status != "ok":
-        log.warning("file %s refused; keys matched twice: %s", file["feed_file"],
-                    result.failed_keys[:20])
-    return result
-
-
 def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh: Warehouse,
            order: str = "snapshot") -> ReplayResult:
     """Apply every new file of ``feed`` in ``order`` and return what each run did.
@@ -118,15 +78,17 @@ def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh:
     Files that the warehouse has applied or refused before are left out, so a
     replay can be repeated as the feed grows.
     """
-    out = ReplayResult(wh)
     done = refresh.files_done(spark, wh)
     files = [file for file in feed_file_list(feed, order) if file["feed_file"] not in done]
-    new = feed.where(F.col("feed_file").isin([file["feed_file"] for file in files])) if done else feed
-    by_file = partition_by_file(spark, new, wh) if files else None
-    for file in files:
-        out.runs.append(run_file(spark, by_file, file, wh, initial_master))
+    runs = []
+    if files:
+        new = feed.where(F.col("feed_file").isin([file["feed_file"] for file in files])) if done else feed
+        version = snapshots.publish(distinct_records(new), wh.raw)
+        runs = fold.apply_files(snapshots.read(spark, wh.raw, version), [
+            FeedFile(file["feed_file"], file["landed_at"].replace(microsecond=0), {"snapshot_date": str(file["snapshot_date"])})
+            for file in files], wh, initial_master)
     refresh.publish_if_none(spark, wh, initial_master)
-    return out
+    return ReplayResult(wh, runs)
 
 
 def change_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -135,25 +97,21 @@ def change_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     A type-1 master keeps only the latest values; the numbered snapshots keep
     the rest. One row per master row and published snapshot whose run
     inserted or updated it, with the snapshot number and the feed file of
-    the run. Of each snapshot only the rows written with it are read, with a
-    pushed-down filter on ``action``.
+    the run. Of runs that were written together their stored states are read,
+    of all others the rows of their snapshot, both with a pushed-down filter.
     """
-    parts = []
-    for version in refresh.snapshots.committed_versions(spark, wh.master):
-        meta = refresh.snapshots.metadata(spark, wh.master, version)
-        if not meta.get("feed_file"):
-            continue
-        parts.append(refresh.snapshots.own_rows(spark, wh.master, version)
-                     .where(F.col("action").isin("insert", "update"))
-                     .select(*A.MASTER_COLUMNS, "action",
-                             F.lit(version).cast("bigint").alias("snapshot"),
-                             F.lit(meta["feed_file"]).alias("feed_file")))
-    if not parts:
-        return spark.createDataFrame([], A.MASTER_SCHEMA).select(
-            *A.MASTER_COLUMNS, F.lit(None).cast("string").alias("action"),
-            F.lit(None).cast("bigint").alias("snapshot"),
-            F.lit(None).cast("string").alias("feed_file"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    columns = [*A.MASTER_COLUMNS, "action", "snapshot", "feed_file"]
+    out = spark.createDataFrame([], A.MASTER_SCHEMA).selectExpr("*", "'' as action", "0L as snapshot", "'' as feed_file")
+    together: dict[int, list[tuple[int, str]]] = {}
+    for version in snapshots.committed_versions(spark, wh.master):
+        meta = snapshots.metadata(spark, wh.master, version)
+        if "states_in" in meta:
+            together.setdefault(meta["states_in"], []).append((version, meta["feed_file"]))
+        elif meta.get("feed_file"):
+            out = out.unionByName(snapshots.read(spark, wh.master, version).withColumns(
+                {"snapshot": F.lit(version).cast("bigint"), "feed_file": F.lit(meta["feed_file"])}).select(columns))
+    for last, runs in together.items():
+        names = spark.createDataFrame(runs, "snapshot long, feed_file string")
+        states = snapshots.read_states(spark, wh.master, last).withColumnRenamed("run", "snapshot")
+        out = out.unionByName(states.join(F.broadcast(names), "snapshot").select(columns))
+    return out.where(F.col("action").isin("insert", "update"))

@@ -1,7 +1,7 @@
 """Reports on a refresh: what it changed, what it left behind, and the full directory.
 
 Each job takes a session and the folder holding ``airport_feed`` and
-``airport_master`` and returns a DataFrame.
+``airport_master`` (or the weekly tables) and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import airports as A
-from tarmac.operators import compare, ingest, merge
+from tarmac.operators import compare, identity, ingest, listings, merge
 from tarmac.plans import refresh, replay
-from tarmac.plans.jobs import DEFAULT_SNAPSHOT
+from tarmac.plans.jobs import DEFAULT_SNAPSHOT, airport_enrich_job
 from tarmac.plans.refresh import Warehouse
 from tarmac.session import work_dir
 from tarmac.sources import snapshots
@@ -87,3 +87,18 @@ def snapshot_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     first = snapshots.latest_version(spark, wh.master)
     replay.replay(spark, read_table(spark, folder, "airport_feed"), master, wh)
     return refresh.snapshot_diff(spark, wh, first, snapshots.latest_version(spark, wh.master))
+
+
+def airport_crosswalk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Master rows that describe an airport another row stands for, after a full refresh."""
+    return identity.crosswalk(airport_enrich_job(spark, folder))
+
+
+def airport_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every term of every airport in the directory."""
+    return identity.lookup(airport_directory_job(spark, folder))
+
+
+def feed_dropouts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports that the weekly listings stopped naming."""
+    return listings.dropouts(read_table(spark, folder, "weekly_feed"), read_table(spark, folder, "weekly_manifest"))

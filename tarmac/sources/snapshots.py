@@ -12,9 +12,10 @@ fails part way leaves a folder without a marker, which readers skip, so
 they keep getting the previous snapshot whole. Earlier snapshots stay
 readable by number. One writer per root is assumed.
 
-A snapshot may also hold changes only: new rows that replace all rows of the
-same key in the snapshots that its marker lists. Readers get the whole table
-either way, and what a run writes follows what it touched.
+Several runs may be written at once. Then the last one's folder holds the whole
+table and, in ``states``, every state of each touched row, partitioned by the
+number of the run that left it so. The runs before it have a marker only, and
+are put together from these two when read.
 
 Folders are listed and markers written through the Hadoop file system API,
 so the same code works on HDFS, object stores and local disks.
@@ -105,35 +106,46 @@ def metadata(spark: SparkSession, root: str, version: int) -> dict:
 
 
 def publish(df: DataFrame, root: str, meta: dict | None = None,
-            partitions: int | None = None, late_meta=None, changes: dict | None = None) -> int:
+            partitions: int | None = None, late_meta=None) -> int:
     """Write ``df`` as the next snapshot under ``root`` and return its number.
 
     The number is one above every folder present, committed or not, so a
     half-written folder of a failed run is never reused or read.
     ``late_meta`` is called after the data is written and its result added to
     the commit marker (for figures observed during the write).
-
-    With ``changes``, ``df`` holds changed and new rows only. Its entries are
-    ``earlier``, the snapshots that make up the table so far (a whole one,
-    then changes), ``key``, the column whose earlier rows ``df`` replaces (rows
-    with a NULL key replace none), and ``untouched``, the values that some
-    columns take in rows that ``df`` leaves alone.
     """
     spark = df.sparkSession
-    taken = _versions(spark, root)
-    version = (taken[-1] + 1) if taken else 1
-    target = snapshot_path(root, version)
+    (version,) = next_versions(spark, root, 1)
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(f"{target}/data")
+    out.write.mode("errorifexists").parquet(_data(root, version))
     extra = late_meta() if late_meta is not None else {}
-    if changes:
-        extra = {**extra, "changes": changes}
-    write_text(spark, f"{target}/{MARKER}",
-               json.dumps({"version": version, "columns": df.columns, **(meta or {}), **extra},
-                          default=str, sort_keys=True))
+    commit(spark, root, version, {"columns": df.columns, **(meta or {}), **extra})
     return version
 
 
+def next_versions(spark: SparkSession, root: str, n: int) -> list[int]:
+    """The next ``n`` free snapshot numbers."""
+    taken = _versions(spark, root)
+    first = taken[-1] + 1 if taken else 1
+    return list(range(first, first + n))
+
+
+def commit(spark: SparkSession, root: str, version: int, meta: dict) -> None:
+    """Write a snapshot's marker, which makes it visible."""
+    write_text(spark, f"{snapshot_path(root, version)}/{MARKER}", json.dumps({"version": version, **meta}, default=str, sort_keys=True))
+
+
+def write_runs(table: DataFrame, states: DataFrame, root: str, last: int) -> None:
+    """Write the data of several runs, of which ``last`` is the final one; nothing is visible yet.
+
+    ``table`` is the whole table after the last run. ``states`` holds each
+    touched row after every run that touched it (``run``, the snapshot number)
+    and once as it was before them (``run`` 0), unless a run brought it.
+    """
+    table.write.mode("errorifexists").parquet(_data(root, last))
+    states.hint("rebalance", F.col("run")).write.mode("errorifexists").partitionBy("run").parquet(_states(root, last))
+
+
 def read(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The given snapshot, or the latest committed one."""
     if version is None:
@@ -142,39 +154,32 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
             raise FileNotFoundError(f"no committed snapshot under {root}")
     elif not _committed(spark, root, version):
         raise FileNotFoundError(f"snapshot {version} under {root} is not committed")
-    own = own_rows(spark, root, version)
-    changes = metadata(spark, root, version).get("changes")
-    return _with_earlier(own, root, version, **changes) if changes else own
-
-
-def own_rows(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """The rows that were written with a snapshot: all of a whole one, or its changes."""
-    return spark.read.parquet(_data(root, version))
+    marker = metadata(spark, root, version)
+    last = marker.get("states_in", version)
+    table = spark.read.parquet(_data(root, last))
+    if last == version:
+        return table
+    # Rows that some run touched as they were at the time, if they were there; all others as they are.
+    row_id, columns = marker["row_id"], table.columns
+    states = read_states(spark, root, last)
+    then = states.where(F.col("run") <= version).groupBy(row_id).agg(
+        F.max_by(F.struct(*columns, "run"), "run").alias("state")).select("state.*")
+    acted = F.when(F.col("run") == version, F.col("action")).otherwise("retained")
+    return table.join(states.select(row_id).distinct(), row_id, "left_anti").select(*columns).withColumn(
+        "action", F.lit("retained")).unionByName(then.withColumn("action", acted).select(*columns))
+
+
+def read_states(spark: SparkSession, root: str, last: int) -> DataFrame:
+    """All states of the rows touched by the runs that ended in snapshot ``last``."""
+    return spark.read.parquet(_states(root, last)).withColumn("run", F.col("run").cast("long"))
 
 
 def _data(root: str, version: int) -> str:
     return f"{snapshot_path(root, version)}/data"
 
 
-def _with_earlier(own: DataFrame, root: str, version: int, earlier: list[int], key: str,
-                  untouched: dict) -> DataFrame:
-    """The whole table: of each key, the rows of the last snapshot that has any.
-
-    Only the keys of changes are grouped. Rows with a NULL key are never
-    replaced and stay out of the join.
-    """
-    reader = own.sparkSession.read.schema(own.schema)
-    written_in = F.regexp_extract("_metadata.file_path", r"/v=(\d+)/data/[^/]+$", 1).cast("long")
-    newest = (reader.parquet(*[_data(root, v) for v in [*earlier[1:], version]])
-              .select(F.col(key).alias("_key"), written_in.alias("_at")).where("_key is not null")
-              .groupBy("_key").agg(F.max("_at").alias("_newest")))
-    rows = reader.parquet(*[_data(root, v) for v in [*earlier, version]]).withColumn("_at", written_in)
-    current = (rows.where(F.col(key).isNotNull())
-               .join(newest, (F.col(key) == F.col("_key")) & (F.col("_at") < F.col("_newest")), "left_anti")
-               .unionByName(rows.where(F.col(key).isNull())))
-    return current.select(*[
-        F.when(F.col("_at") == version, F.col(c)).otherwise(F.lit(untouched[c])).alias(c)
-        if c in untouched else F.col(c) for c in own.columns])
+def _states(root: str, version: int) -> str:
+    return f"{snapshot_path(root, version)}/states"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

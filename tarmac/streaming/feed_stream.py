@@ -10,14 +10,15 @@ different batches; each of its records is taken exactly once:
   written per micro-batch into ``<table>/epoch=<id>`` folders, replaced as a
   whole when Spark replays a batch after a failure. Records that an earlier
   epoch took, known by file and line, are skipped.
-* The upsert applies each new file as one refresh run and publishes a master
-  snapshot whose commit marker names the file. A batch only tells which files
-  have news; a run reads all of a file's parts from the landing folder. With a
-  manifest of record counts it waits until they are all there; without one,
-  deliveries have to be moved into the folder whole. The set of applied files is
-  read back from those markers, so a run cut off before its publish leaves
-  no trace and is redone in full after a restart, and a published run is
-  never applied twice.
+* The upsert keeps every landed record once in ``<warehouse>/landed``, by epoch
+  and file, and applies files from there, so no batch reads the landing folder
+  again. With a manifest of record counts a file waits in that table until all
+  its records and its announcement are there, and is then applied as one run,
+  in the order in which files became complete. Without a manifest each batch
+  applies the records it brought; lines of a file that land later are applied
+  as a run of their own. The master's commit markers name what was applied, so
+  a run cut off before its publish is redone in full after a restart, and a
+  published one is never applied twice. :func:`deliveries` reports every file.
 
 Stream progress (which landing files each batch covered) lives in the query's
 checkpoint location, under the shared checkpoint folder.
@@ -25,25 +26,21 @@ checkpoint location, under the shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import logging
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import airports as A
 from tarmac.operators import ingest
-from tarmac.plans import refresh
+from tarmac.plans import fold, refresh
+from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
 from tarmac.sources.feed import distinct_records
 
-log = logging.getLogger("tarmac.stream")
-
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_file", T.StringType()), T.StructField("snapshot_date", T.DateType()),
      T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line_no", T.LongType())]
@@ -149,69 +146,77 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- upsert -------------------------------------------------------------------
 
-def _failed_marker(wh: Warehouse, feed_file: str) -> str:
-    digest = hashlib.sha1(feed_file.encode("utf-8")).hexdigest()
-    return f"{wh.root.rstrip('/')}/failed_files/{digest}.json"
+MANIFEST_SCHEMA = "feed_file string, records long, announced_at timestamp_ntz"
+_LANDED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
-def _complete(landed: DataFrame, files: list, manifest: str | None) -> list:
-    """Of ``files``, those whose records have all landed."""
-    if manifest is None:
-        return files
-    spark = landed.sparkSession
-    arrived = landed.groupBy("feed_file").agg(F.countDistinct("line_no").alias("n"))
-    whole = {r["feed_file"] for r in spark.read.parquet(manifest).join(arrived, "feed_file")
-             .where("n >= records").select("feed_file").collect()}
-    return [f for f in files if f["feed_file"] in whole]
+def _landed_root(wh: Warehouse) -> str:
+    return f"{wh.root.rstrip('/')}/landed"
 
 
-def upsert_handler(wh: Warehouse, initial_master: DataFrame, landing: str, manifest: str | None = None,
-                   before_publish: Callable[[str], None] | None = None):
-    """A ``foreachBatch`` function applying each new feed file as one run.
+def _landed(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every record that the stream has taken, once."""
+    root = _landed_root(wh)
+    if not snapshots.exists(spark, root):
+        return spark.createDataFrame([], _LANDED_SCHEMA)
+    return spark.read.schema(_LANDED_SCHEMA).parquet(root)
 
-    The set of applied files is read from storage once when the query starts
-    (a restart reads it again) and then kept up to date in memory, so a
-    long-running stream does not re-read every snapshot marker per batch.
-    """
-    done: set[str] = set()
-    loaded = []
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if not loaded:
-            done.update(refresh.files_done(spark, wh))
-            loaded.append(True)
-        files = [r for r in (batch.groupBy("feed_file")
-                             .agg(F.min("landed_at").alias("landed_at"),
-                                  F.min("snapshot_date").alias("snapshot_date")).collect())
-                 if r["feed_file"] not in done]
-        if not files:
-            return
-        landed = (spark.read.schema(FEED_SCHEMA).parquet(landing)
-                  .where(F.col("feed_file").isin([r["feed_file"] for r in files])).persist(StorageLevel.DISK_ONLY))
-        try:
-            for row in sorted(_complete(landed, files, manifest), key=lambda r: (r["landed_at"], r["feed_file"])):
-                _apply_file(spark, landed, row, wh, initial_master, before_publish)
-                done.add(row["feed_file"])
-        finally:
-            landed.unpersist()
-    return handle
+def _keep(batch: DataFrame, wh: Warehouse, epoch: int) -> DataFrame:
+    """Store the batch's new records and return them; a replayed batch replaces its own."""
+    spark = batch.sparkSession
+    names = [row[0] for row in batch.select("feed_file").distinct().collect()]
+    earlier = _landed(spark, wh).where(F.col("feed_file").isin(names) & (F.col("epoch") < epoch))
+    first = batch.groupBy("feed_file", "line_no").agg(F.min("landed_at").alias("landed_at"))
+    records = distinct_records(batch).drop("landed_at").join(first, ["feed_file", "line_no"]).join(
+        earlier.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
+    path = f"{_landed_root(wh)}/epoch={epoch}"
+    records.write.mode("overwrite").partitionBy("feed_file").parquet(path)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
 
+def _progress(landed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Of each landed or announced file: how much is there, and since when it is complete.
 
-def _apply_file(spark, batch, row, wh, initial_master, before_publish):
-    name = row["feed_file"]
-    records = distinct_records(batch.where(F.col("feed_file") == name))
-    result = refresh.run_refresh(
-        spark, records, wh, row["landed_at"].replace(microsecond=0),
-        initial_master=initial_master,
-        meta={"feed_file": name, "label": name, "snapshot_date": str(row["snapshot_date"])},
-        carry_history=True,
-        after_stage=(lambda: before_publish(name)) if before_publish is not None else None)
-    if result.status != "ok":
-        snapshots.write_text(spark, _failed_marker(wh, name), json.dumps(
-            {"feed_file": name, "first_keys": result.failed_keys, "refused_keys": result.refused_keys,
-             "refused_version": result.refused_version}))
-        log.warning("file %s refused; keys matched twice: %s", name, result.failed_keys[:20])
+    Only the lines 1 to ``records`` count towards completeness.
+    """
+    announced = manifest.groupBy("feed_file").agg(F.max("records").alias("records"), F.min("announced_at").alias("announced_at"))
+    due = F.col("line_no").between(1, F.col("records"))
+    found = landed.join(F.broadcast(announced.select("feed_file", "records")), "feed_file", "left").groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(due).alias("due_landed"), F.max(F.when(due, F.col("landed_at"))).alias("last_due"))
+    missing = F.col("records") - F.coalesce("due_landed", F.lit(0))
+    return found.join(announced, "feed_file", "full").select(
+        "feed_file", F.coalesce("landed", F.lit(0)).cast("long").alias("landed"), missing.alias("missing"),
+        F.when(missing == 0, F.greatest("last_due", "announced_at")).alias("completed_at"), "records")
+
+
+def _apply_complete(spark: SparkSession, wh: Warehouse, initial_master: DataFrame, manifest: str,
+                    before: dt.datetime | None, before_publish: Callable[[str], None] | None) -> None:
+    """Apply the files that are complete, since before a given time if one is given, oldest first."""
+    done = list(refresh.files_done(spark, wh))
+    waiting = _landed(spark, wh).where(~F.col("feed_file").isin(done))
+    announced = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).where(~F.col("feed_file").isin(done))
+    ready = _progress(waiting, announced).where("completed_at is not null")
+    if before is not None:
+        ready = ready.where(F.col("completed_at") < F.lit(before))
+    files = sorted((row["completed_at"], row["feed_file"], row["records"]) for row in ready.collect())
+    if files:
+        whole = spark.createDataFrame([(name, records) for _, name, records in files], "feed_file string, records long")
+        lines = waiting.where(F.col("feed_file").isin([name for _, name, _ in files])).join(F.broadcast(whole), "feed_file").where(
+            F.col("line_no").between(1, F.col("records"))).select(*A.FEED_COLUMNS, "feed_file", "line_no")
+        fold.apply_files(lines, [FeedFile(name, at.replace(microsecond=0)) for at, name, _ in files], wh, initial_master, before_publish)
+
+
+def _apply_batch(records: DataFrame, wh: Warehouse, initial_master: DataFrame, origin: dict,
+                 before_publish: Callable[[str], None] | None) -> None:
+    """Apply the records that one batch brought, each file's as a run."""
+    spark = records.sparkSession
+    done = {name for marker in refresh.markers(spark, wh) if {k: marker.get(k) for k in origin} == origin
+            for name in (marker.get("feed_file"), *marker.get("feed_files", []))}
+    files = sorted((row["at"], row["feed_file"]) for row in records.groupBy("feed_file").agg(
+        F.min("landed_at").alias("at")).collect() if row["feed_file"] not in done)
+    fold.apply_files(records.where(F.col("feed_file").isin([name for _, name in files])),
+                     [FeedFile(name, at.replace(microsecond=0)) for at, name in files], wh, initial_master, before_publish, origin)
 
 
 def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master: DataFrame,
@@ -220,24 +225,58 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
                processing_time: str | None = None, manifest: str | None = None):
     """Apply landed files to the master; see :func:`_run` for triggers.
 
-    ``manifest``, if given, is a Parquet table (feed_file, records) that says
-    how many records each file has; a file's row has to be there before its
-    last part. A drained stream that applied nothing publishes the starting master.
+    ``manifest``, if given, is a Parquet table (feed_file, records,
+    announced_at) that says how many records each file has; rows may be added
+    while the stream runs, also after a file's last part. While data lands, a
+    file waits until something newer has landed, so that files are applied in
+    the order in which they became complete; a drained stream applies the rest.
+    A drained stream that applied nothing publishes the starting master.
 
     ``before_publish`` is called with each file name after its rows are
     staged and before the master is published; an exception there stops the
     query as a failure would, and a restart with the same ``checkpoint``
     redoes that run.
     """
-    query = _run(read_landing(spark, landing, files_per_batch),
-                 upsert_handler(wh, initial_master, landing, manifest, before_publish), checkpoint,
-                 "feed_upsert", processing_time)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        records = _keep(batch, wh, epoch)
+        if manifest is None:
+            _apply_batch(records, wh, initial_master, {"stream": checkpoint, "epoch": epoch}, before_publish)
+        else:
+            newest = records.agg(F.max("landed_at")).first()[0]
+            if newest is not None:
+                _apply_complete(session, wh, initial_master, manifest, newest, before_publish)
+
+    query = _run(read_landing(spark, landing, files_per_batch), handle, checkpoint, "feed_upsert", processing_time)
     if not processing_time:
+        if manifest is not None:
+            _apply_complete(spark, wh, initial_master, manifest, None, before_publish)
         refresh.publish_if_none(spark, wh, initial_master)
     return query
 
 
+def deliveries(spark: SparkSession, wh: Warehouse, manifest: str) -> DataFrame:
+    """What became of every landed or announced file.
+
+    outcome is ``applied``, ``refused``, ``incomplete`` or ``unannounced``.
+    landed counts a file's distinct lines, missing the announced ones that have
+    not landed. completed_at says since when all were there; updated and
+    inserted are NULL unless the file was applied.
+    """
+    applied = [(m["feed_file"], "applied", m["updated"], m["inserted"]) for m in refresh.markers(spark, wh) if m.get("feed_file")]
+    refused = [(name, "refused", None, None) for m in refresh.markers(spark, wh) for name in m.get("feed_files", [])]
+    outcomes = spark.createDataFrame(applied + refused, "feed_file string, outcome string, updated long, inserted long")
+    return _progress(_landed(spark, wh), spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)).join(
+        F.broadcast(outcomes), "feed_file", "left").select(
+        "feed_file", F.coalesce("outcome", F.when(F.col("missing").isNull(), "unannounced").otherwise("incomplete")).alias("outcome"),
+        "landed", "missing", "completed_at", "updated", "inserted")
+
+
 def failed_files(spark: SparkSession, wh: Warehouse) -> list[dict]:
     """Files whose run was refused, with how many keys did so and the first of them."""
-    return [json.loads(snapshots.read_text(spark, path))
-            for path in snapshots.list_files(spark, f"{wh.root.rstrip('/')}/failed_files")]
+    out = []
+    for version in snapshots.committed_versions(spark, wh.refused):
+        rows = snapshots.read(spark, wh.refused, version).groupBy("feed_file").agg(
+            F.count(F.lit(1)).alias("refused_keys"), F.min("identifier").alias("first_key")).orderBy("feed_file")
+        out += [{**row.asDict(), "refused_version": version} for row in rows.collect()]
+    return out

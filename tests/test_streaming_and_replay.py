@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tarmac import airports as A
 from tarmac.plans import refresh, replay
@@ -229,7 +231,7 @@ def test_a_delivery_in_parts_loses_nothing(spark, scratch, files_per_batch):
 def test_a_listed_delivery_waits_for_its_last_part(spark, scratch):
     rows = [_feed_row("p.csv", i, f"K{i}", f"Name {i}") for i in range(1, 21)]
     landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
-    spark.createDataFrame([("p.csv", 20)], "feed_file string, records long").write.parquet(manifest)
+    spark.createDataFrame([("p.csv", 20, DAY)], feed_stream.MANIFEST_SCHEMA).write.parquet(manifest)
     wh = Warehouse(os.path.join(scratch, "wh"))
     for part, inserted in ((rows[:8], 0), (rows[8:], 20)):
         _parts(spark, landing, part, 1)
@@ -243,3 +245,68 @@ def test_replay_again_applies_only_new_files(spark, scratch):
     second = replay.replay(spark, feed, _master(spark), wh)
     assert len(first.runs) == 3 and [r.label for r in second.runs] == ["f4.csv"]
     assert not replay.replay(spark, feed, _master(spark), wh).runs
+
+
+def test_a_part_that_lands_late_is_applied(spark, scratch):
+    rows = [_feed_row("p.csv", i, f"K{i}", f"Name {i}") for i in range(1, 11)]
+    landing, wh = os.path.join(scratch, "landing"), Warehouse(os.path.join(scratch, "wh"))
+    for part, inserted in ((rows[:5], 5), (rows[5:], 10), (rows[:7], 10)):
+        _parts(spark, landing, part, 1)
+        feed_stream.run_upsert(spark, landing, wh, _master(spark), f"{wh.root}/ck")
+        assert refresh.merged_master(spark, wh, history=True).where("action = 'insert'").count() == inserted
+
+
+def test_every_delivery_is_reported(spark, scratch):
+    """Pieces that land late or never, an announcement that comes last, and a file that repeats a held key."""
+    rows = lambda name, keys, hour: [_feed_row(name, i, k, k, landed=hour) for i, k in keys]
+    landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
+    at = lambda hour: DAY + dt.timedelta(hours=hour)
+    announce = lambda *files: spark.createDataFrame(list(files), feed_stream.MANIFEST_SCHEMA).write.mode("append").parquet(manifest)
+    announce(("a", 3, at(0)), ("b", 2, at(0)), ("c", 2, at(0)), ("never", 4, at(0)))
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    run = lambda: feed_stream.run_upsert(spark, landing, wh, _master(spark), f"{wh.root}/ck", manifest=manifest)
+    _parts(spark, landing, rows("a", [(1, "A"), (2, "N")], 1) + rows("b", [(1, "A"), (2, "A")], 1)
+           + rows("c", [(2, "C")], 1) + rows("d", [(1, "D")], 2) + rows("e", [(1, "E")], 2), 2)
+    run()
+    assert {r["feed_file"]: r["outcome"] for r in feed_stream.deliveries(spark, wh, manifest).collect()} == {
+        "a": "incomplete", "b": "refused", "c": "incomplete", "never": "incomplete", "d": "unannounced", "e": "unannounced"}
+    announce(("d", 1, at(4)))
+    _parts(spark, landing, rows("a", [(3, "M"), (4, "beyond")], 5) + rows("a", [(1, "A")], 5), 1)
+    run()
+    cut = lambda hour: at(hour)
+    assert sorted(map(tuple, feed_stream.deliveries(spark, wh, manifest).collect())) == [
+        ("a", "applied", 4, 0, cut(5), 1, 2), ("b", "refused", 2, 0, cut(1), None, None), ("c", "incomplete", 1, 1, None, None, None),
+        ("d", "applied", 1, 0, cut(4), 0, 1), ("e", "unannounced", 1, None, None, None, None),
+        ("never", "incomplete", 0, 4, None, None, None)]
+    assert "beyond" not in {r["identifier"] for r in refresh.merged_master(spark, wh).collect()}
+
+
+def _by_runs(spark, wh, feed, master, files):
+    """The masters and actions after each file, with one refresh for each."""
+    out = []
+    for name, landed in files:
+        result = refresh.run_refresh(spark, feed.where(F.col("feed_file") == name).dropDuplicates(["line_no"]), wh,
+                                     landed, initial_master=master, carry_history=True)
+        if result.status == "ok":
+            out.append([as_bag(refresh.merged_master(spark, wh, history=history).collect()) for history in (False, True)])
+    return out
+
+
+def test_one_pass_equals_one_run_per_file(spark, scratch):
+    """Random files over few keys: every master in between, and every refusal, must agree."""
+    rng = random.Random(4)
+    rows, files = [], []
+    for n in range(9):
+        name = f"{n}.csv"
+        files.append((name, DAY + dt.timedelta(hours=n)))
+        keys = [rng.choice("ABC")] * 2 if n % 3 == 2 else rng.sample("ABCDEFGHIJ", 4)
+        for line, key in enumerate([*keys, ""] + ([f"N{n}"] * 2 if n % 2 else []), 1):
+            rows.append(_feed_row(name, line, key, rng.choice(["", " ", "x", "y"]), rng.choice(["", "1.5", "2.0"]), landed=n))
+    feed = spark.createDataFrame(rows, feed_stream.FEED_SCHEMA)
+    master = _master(spark).unionByName(_master(spark).where("identifier = 'A'").withColumn("id", F.lit(8).cast("long")))
+    want = _by_runs(spark, Warehouse(os.path.join(scratch, "each")), feed, master, files)
+    wh = Warehouse(os.path.join(scratch, "once"))
+    result = replay.replay(spark, feed, master, wh, order="landed")
+    numbers = [r.master_version for r in result.runs if r.status == "ok"]
+    assert 2 <= len(numbers) < len(files)
+    assert [[as_bag(refresh.merged_master(spark, wh, v, history).collect()) for history in (False, True)] for v in numbers] == want
