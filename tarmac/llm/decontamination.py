@@ -93,10 +93,18 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(words: Column, verbatim: bool, length: Column) -> Column:
-    """Hashes of all windows of ``length`` words, in order; those of templates and plain words never agree."""
-    spans = lambda w: F.when(F.size(w) >= length, F.transform(
-        F.sequence(F.lit(1), F.size(w) - length + 1), lambda i: F.xxhash64(F.slice(w, i, length), F.lit(verbatim))))
+def _windows(words: Column, verbatim: bool, length: Column | int) -> Column:
+    """Hashes of all windows of ``length`` words, in order; those of templates and plain words never agree.
+
+    A length known beforehand saves copying each window; the hashes are the same.
+    """
+    def spans(w: Column) -> Column:
+        if isinstance(length, int):
+            window = lambda i: F.xxhash64(*(F.get(w, i + (k - 1)) for k in range(length)), F.lit(verbatim))
+        else:
+            window = lambda i: F.xxhash64(F.slice(w, i, length), F.lit(verbatim))
+        return F.when(F.size(w) >= length, F.transform(F.sequence(F.lit(1), F.size(w) - length + 1), window))
+
     return _once(F.transform(words, lambda w: F.xxhash64(w)), spans)
 
 
@@ -184,7 +192,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     kinds = sorted(map(tuple, item_windows.select("verbatim", "length").distinct().collect())) or [(True, WINDOW)]
     words = texts.select("doc_id", template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain"))
     doc_windows = words.select("doc_id", F.explode(F.array(*(
-        _windows(F.col("plain" if verbatim else "template"), verbatim, F.lit(length)) for verbatim, length in kinds))).alias(
+        _windows(F.col("plain" if verbatim else "template"), verbatim, length) for verbatim, length in kinds))).alias(
         "windows")).select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
     few = item_windows.count() <= BROADCAST_WINDOWS
     small = F.broadcast if few else lambda df: df
