@@ -18,10 +18,10 @@ import logging
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.plans import csv_refresh, refresh, replay
 from tarmac.plans.refresh import Warehouse
+from tarmac.sources import csv_folder
 from tarmac.sources.feed import feed_records, read_table
 from tarmac.streaming import feed_stream
 
@@ -72,9 +72,7 @@ def main(argv=None) -> int:
         result = replay.replay(spark, read_table(spark, args.tables, "airport_feed"), master,
                                wh, order=args.order)
     elif args.command == "csv-refresh":
-        landed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(args.landing)
-                  .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                          F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")))
+        landed = csv_folder.landing_times(spark, args.landing)
         result = csv_refresh.csv_replay(spark, args.landing, landed, master, wh)
     else:
         feed_stream.run_upsert(spark, args.landing, wh, master, args.checkpoint,

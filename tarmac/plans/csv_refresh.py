@@ -19,7 +19,8 @@ from tarmac.plans import fold, refresh
 from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import Warehouse
 from tarmac.plans.replay import ReplayResult
-from tarmac.sources import csv_files, snapshots
+from tarmac.sources import csv_folder, snapshots
+from tarmac.sources.csv_folder import CsvFolder
 
 log = logging.getLogger("tarmac.csv")
 
@@ -32,23 +33,21 @@ def typed_root(wh: Warehouse) -> str:
     return f"{wh.root.rstrip('/')}/typed"
 
 
-def validate(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame:
-    """Validate every file in ``landing``; publish the failed ones with reasons."""
-    report = csv_files.validate_files(csv_files.read_files(spark, landing), A.FEED_COLUMNS)
+def _read(spark: SparkSession, landing: str, wh: Warehouse) -> tuple[CsvFolder, DataFrame]:
+    """The parsed files of a folder and the published report on each of them."""
+    files = csv_folder.read_folder(spark, landing)
+    report = csv_folder.validate_files(files, A.FEED_COLUMNS)
     version = snapshots.publish(report, quarantine_root(wh), {"landing": landing})
     checked = snapshots.read(spark, quarantine_root(wh), version)
     failed = checked.where(F.col("status") == "failed").select("file_name", "reason").collect()
     for row in failed:
         log.warning("file %s quarantined: %s", row["file_name"], row["reason"])
-    return checked
+    return files, checked
 
 
-def feed_records_of(spark: SparkSession, landing: str, file_name: str | None = None) -> DataFrame:
-    """Bound text records of loadable files, shaped like landed feed records."""
-    path = landing if file_name is None else f"{landing.rstrip('/')}/{file_name}"
-    bound = csv_files.bound_records(csv_files.read_files(spark, path), A.FEED_COLUMNS)
-    return bound.withColumnRenamed("file_name", "feed_file").withColumnRenamed(
-        "record_no", "line_no")
+def validate(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame:
+    """Validate every file in ``landing``; publish the failed ones with reasons."""
+    return _read(spark, landing, wh)[1]
 
 
 def typed_ingest(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame:
@@ -57,9 +56,8 @@ def typed_ingest(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame:
     Failed files are reported in the quarantine table and give no rows;
     records whose id does not parse give no row.
     """
-    validate(spark, landing, wh)
-    bound = csv_files.bound_records(csv_files.read_files(spark, landing), A.FEED_COLUMNS)
-    typed = ingest.typed_projection(bound, keep=("file_name", "record_no"))
+    files, _ = _read(spark, landing, wh)
+    typed = ingest.typed_projection(csv_folder.bound_records(files, A.FEED_COLUMNS), keep=("file_name", "record_no"))
     version = snapshots.publish(typed, typed_root(wh), {"landing": landing})
     return snapshots.read(spark, typed_root(wh), version)
 
@@ -69,14 +67,14 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
     """Apply each loadable file as one run, in landing order.
 
     ``landed`` lists ``file_name`` and ``landed_at`` for the files (one small
-    row per file); ties in landing time go by file name. Each run's
+    row per file, named by its path below ``landing``); ties in landing time go by file name. Each run's
     ``run_ts`` is its landing time cut to whole seconds. Every file is parsed
     once, and all are applied in one pass. Files that the warehouse
     has applied or refused before are left out, so the refresh can be repeated
     on a growing folder. Loadable files that ``landed`` does not list stop it
     before anything is applied.
     """
-    report = validate(spark, landing, wh)
+    files, report = _read(spark, landing, wh)
     runs = (report.where(F.col("status") == "ok").select("file_name")
             .join(landed.select("file_name", "landed_at"), "file_name", "left")
             .collect())
@@ -87,7 +85,8 @@ def csv_replay(spark: SparkSession, landing: str, landed: DataFrame, initial_mas
     runs = [r for r in runs if r["file_name"] not in done]
     applied = []
     if runs:
-        bound = feed_records_of(spark, landing)
+        bound = csv_folder.bound_records(files, A.FEED_COLUMNS).withColumnsRenamed(
+            {"file_name": "feed_file", "record_no": "line_no"})
         if done:
             bound = bound.where(F.col("feed_file").isin([r["file_name"] for r in runs]))
         version = snapshots.publish(bound, wh.raw, {"landing": landing})

@@ -1,14 +1,11 @@
 """Delivered CSV files: strict per-file parsing, header binding and validation.
 
-Files are read whole with Spark's ``binaryFile`` source, one row per file,
-and split into records by :func:`split_records` inside ``mapInPandas``
-tasks (Arrow batches, many files per task). Spark's own CSV reader cannot be
-used here: it fails or repairs a whole folder at once, binds a schema by
-position, renames duplicate headers and accepts stray quotes, whereas a
-delivered file must be accepted or refused on its own, with a reason, and
-its columns must bind by header name. A CSV file is not splittable once
-quoted fields may hold line breaks, so one task per file is also what the
-built-in reader does with ``multiLine``.
+Spark's own CSV reader cannot be used here: it fails or repairs a whole folder at
+once, binds a schema by position, renames duplicate headers and accepts stray
+quotes, whereas a delivered file must be accepted or refused on its own, with a
+reason, and its columns must bind by header name. The functions on DataFrames take
+tables that hold each file's bytes in one row; :mod:`tarmac.sources.csv_folder`
+reads folders, whose files may be of any size.
 
 Rules: comma separator; a field wholly in double quotes may hold commas,
 line breaks and doubled quotes (one quote each); CRLF counts as LF; blank
@@ -22,14 +19,13 @@ required names.
 
 from __future__ import annotations
 
-import fnmatch
 import re
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The parsing functions run in Python workers; ship this module's code with
@@ -56,9 +52,11 @@ def split_records(text: str) -> list[list[str]]:
     field not followed by a separator or line end, or an unterminated quoted
     field. Field counts and headers are checked by the caller.
     """
-    if text.startswith(_BOM):
-        text = text[1:]
-    text = text.replace("\r\n", "\n")
+    return split_plain_lines(text.removeprefix(_BOM).replace("\r\n", "\n"))
+
+
+def split_plain_lines(text: str) -> list[list[str]]:
+    """:func:`split_records` for text without a byte-order mark whose lines end in LF alone."""
     records, pos, end = [], 0, len(text)
     while pos < end:
         if text[pos] == "\n":
@@ -121,95 +119,6 @@ def check_content(content: bytes | None, required=()) -> tuple[list[list[str]] |
     return check_file(text, required)
 
 
-def _empty_files(spark: SparkSession, path: str, glob: str | None) -> list[str]:
-    """Names of zero-byte files under ``path``, which Spark's file sources skip."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = []
-    listing = fs.listFiles(hpath, True)
-    while listing.hasNext():
-        status = listing.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith(("_", ".")) \
-                and (glob is None or fnmatch.fnmatch(name, glob)):
-            names.append(name)
-    return names
-
-
-def read_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file under ``path``: ``file_name`` and ``content`` bytes.
-
-    Empty files are included with empty content: a delivered empty file must
-    still be reported, and the file source alone would drop it.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(path).select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
-    empty = _empty_files(spark, path, glob)
-    if empty:
-        df = df.unionByName(spark.createDataFrame(
-            [(name, bytearray()) for name in empty], "file_name string, content binary"))
-    return df
-
-
-# --- record scan ------------------------------------------------------------
-
-SCAN_SCHEMA = "file_name string, record_no bigint, fields array<string>"
-
-
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        names, numbers, fields = [], [], []
-        for name, content in zip(batch["file_name"], batch["content"]):
-            records, reason = check_content(content)
-            if reason is not None:
-                continue
-            names.extend([name] * len(records))
-            numbers.extend(range(len(records)))
-            fields.extend(records)
-        if names:
-            yield pd.DataFrame({"file_name": names, "record_no": numbers, "fields": fields})
-
-
-def scan_records(files: DataFrame) -> DataFrame:
-    """Every record of every file that parses; the header is record 0.
-
-    Files that are empty, ragged or badly quoted give no rows.
-    """
-    return files.mapInPandas(_scan_batches, SCAN_SCHEMA)
-
-
-# --- validation -------------------------------------------------------------
-
-VALIDATION_SCHEMA = "file_name string, status string, reason string, records bigint"
-
-
-def _validate_batches(required):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for name, content in zip(batch["file_name"], batch["content"]):
-                records, reason = check_content(content, required)
-                if reason is None:
-                    rows.append((name, "ok", None, len(records) - 1))
-                else:
-                    rows.append((name, "failed", reason, None))
-            if rows:
-                yield pd.DataFrame(rows, columns=["file_name", "status", "reason", "records"]) \
-                    .astype({"records": "Int64"})
-    return run
-
-
-def validate_files(files: DataFrame, required=()) -> DataFrame:
-    """One row per file: ``ok`` with its data record count, or ``failed`` with a reason."""
-    return files.mapInPandas(_validate_batches(tuple(required)), VALIDATION_SCHEMA)
-
-
 def refusal_reason(content: str, required=()) -> Column:
     """Why a file with these bytes must not be loaded; NULL if it may be."""
     required = tuple(required)
@@ -221,39 +130,6 @@ def refusal_reason(content: str, required=()) -> Column:
     return reason(content)
 
 
-# --- header binding ---------------------------------------------------------
-
-HEADER_SCHEMA = "file_name string, column_name string, position int, required boolean"
-
-
-def _header_batches(required):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for name, content in zip(batch["file_name"], batch["content"]):
-                records, reason = check_content(content)
-                if reason is not None:
-                    continue
-                positions = header_positions(records[0])
-                for column, pos in positions.items():
-                    rows.append((name, column, pos, column in required))
-                for column in required:
-                    if column not in positions:
-                        rows.append((name, column, None, True))
-            if rows:
-                yield pd.DataFrame(rows, columns=["file_name", "column_name", "position",
-                                                  "required"]).astype({"position": "Int32"})
-    return run
-
-
-def bind_headers(files: DataFrame, required=()) -> DataFrame:
-    """Per file, each distinct header name's last position, plus absent required names.
-
-    Only files that parse (as :func:`scan_records` reads them) have a header.
-    """
-    return files.mapInPandas(_header_batches(tuple(required)), HEADER_SCHEMA)
-
-
 # --- bound records ----------------------------------------------------------
 
 def _bind_batches(columns):

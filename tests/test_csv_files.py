@@ -12,7 +12,7 @@ import pytest
 from tarmac import airports as A
 from tarmac.plans import csv_refresh
 from tarmac.plans.refresh import Warehouse
-from tarmac.sources import csv_files
+from tarmac.sources import csv_folder
 from tarmac.sources.csv_files import check_file, split_records
 
 HEADER = ",".join(A.FEED_COLUMNS)
@@ -82,7 +82,7 @@ def test_binding_by_name_ignores_column_order(spark, scratch):
         "dup_name.csv": HEADER + ",name\n" + "\n".join(
             quoted(r, A.FEED_COLUMNS) + ',"' + r["name"].replace('"', '""') + '"' for r in rows),
     })
-    bound = csv_files.bound_records(csv_files.read_files(spark, scratch), A.FEED_COLUMNS)
+    bound = csv_folder.bound_records(csv_folder.read_folder(spark, scratch), A.FEED_COLUMNS)
     by_file = {}
     for r in bound.collect():
         by_file.setdefault(r["file_name"], []).append(tuple(r[c] for c in A.FEED_COLUMNS))
@@ -96,10 +96,10 @@ def test_duplicate_header_last_one_wins(spark, scratch):
     values = _row()
     line = ",".join(values[c] if c != "name" else "Old,New" for c in A.FEED_COLUMNS)
     _land(scratch, {"dup.csv": header + "\n" + line + "\n"})
-    row = csv_files.bound_records(csv_files.read_files(spark, scratch), A.FEED_COLUMNS).first()
+    row = csv_folder.bound_records(csv_folder.read_folder(spark, scratch), A.FEED_COLUMNS).first()
     assert row["name"] == "New"
     positions = {r["column_name"]: r["position"] for r in
-                 csv_files.bind_headers(csv_files.read_files(spark, scratch), A.FEED_COLUMNS)
+                 csv_folder.bind_headers(csv_folder.read_folder(spark, scratch), A.FEED_COLUMNS)
                  .collect()}
     assert positions["name"] == 4
 
@@ -129,3 +129,44 @@ def test_validation_and_typed_ingest(spark, scratch):
     assert sorted((r["file_name"], r["record_no"], r["id"]) for r in typed) == [
         ("extra.csv", 1, 3), ("good.csv", 1, 1)]
     assert all(r["type"] is None and r["latitude_deg"] == 1.5 for r in typed)
+
+
+LONG_FIELD = "line\r\n" * 40
+EDGE_CASES = {
+    "breaks.csv": "a,b\r\n" + "".join(f'{i},"x{i}\n\n, ""q"" {i}"\r\n\r\n' for i in range(60)),
+    "long field.csv": f'a,b\n1,"{LONG_FIELD}"\n2,z\n',
+    "header%20break+.csv": '"a\nz",b\n1,2\n',
+    "mark.csv": "\ufeffa,b\n\ufeff1,2\n\ufeff3,4",
+    "late quote.csv": "a,b\n" + "1,2\n" * 50 + 'x"y,1\n' + "1,2\n" * 50,
+    "closed late.csv": 'a,b\n1,"x\n' + "1,2\n" * 50 + '3,y"z\n',
+    "never closed.csv": 'a,b\n1,"x\n' + "1,2\n" * 50,
+    "late width.csv": "a,b\n" + "1,2\n" * 50 + "1\n",
+    "blank.csv": "\n\r\n\n",
+    "day 1/same.csv": "a,b\n1,2\n",
+    "day 2/same.csv": "b,a\n3,4\n",
+    "empty.csv": "",
+}
+
+
+@pytest.mark.parametrize("piece_bytes,range_bytes", [(7, 1 << 20), (200, 1500)])
+def test_files_cut_into_pieces_read_like_whole_ones(spark, scratch, monkeypatch, piece_bytes, range_bytes):
+    monkeypatch.setattr(csv_folder, "PIECE_BYTES", piece_bytes)
+    for name, text in EDGE_CASES.items():
+        folder, _, last = name.rpartition("/")
+        _land(os.path.join(scratch, folder), {last: text})
+    with open(os.path.join(scratch, "latin.csv"), "wb") as out:
+        out.write(b"a,b\n" + b"1,2\n" * 50 + b"\xe9,1\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, str(range_bytes))
+    try:
+        folder = csv_folder.read_folder(spark, scratch)
+    finally:
+        spark.conf.set(setting, earlier)
+    reasons = {r["file_name"]: r["reason"] for r in folder.files.collect()}
+    found = {}
+    for r in csv_folder.scan_records(folder).orderBy("file_name", "record_no").collect():
+        found.setdefault(r["file_name"], []).append((r["record_no"], r["fields"]))
+    whole = {name: check_file(text) for name, text in EDGE_CASES.items()} | {"latin.csv": (None, "encoding")}
+    assert reasons == {name: reason for name, (_, reason) in whole.items()}
+    assert found == {name: list(enumerate(records)) for name, (records, _) in whole.items() if records}
