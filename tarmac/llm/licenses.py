@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CUES = r"(?i)licen[cs]e|copyright|permission is|warrant(y|ies)|redistribut|public domain|spdx"
+CUES = r"(?i)licen[cs]e|copyright|permission is|warrant(y|ies)|redistribut|public domain|spdx|\bcc[ -]by\b|\bcc0\b"
 #: Share of a stretch's words that must stand in the template in the same order.
 LEAST_COMMON = 0.75
 #: Share of its compressed size that a stretch must save with a template.
@@ -38,10 +38,17 @@ TEMPLATES = {
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
         "CONDITIONS OF ANY KIND, either express or implied. SPDX-License-Identifier: Apache-2.0"),
     "MIT": (
-        "Released under the MIT License. Licensed under the MIT License. Permission is hereby granted, free of charge, "
-        "to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to "
-        "deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
-        "merge, publish, distribute, sublicense, and/or sell copies of the Software. SPDX-License-Identifier: MIT"),
+        "Released under the MIT License. Licensed under the MIT License. Permission is hereby granted, free of "
+        "charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
+        "the Software is furnished to do so, subject to the following conditions: The above copyright notice and this "
+        "permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS "
+        "PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE. SPDX-License-Identifier: MIT"),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3. This program is free software: you "
         "can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
@@ -50,9 +57,16 @@ TEMPLATES = {
         "SPDX-License-Identifier: GPL-3.0-or-later"),
     "BSD": (
         "Licensed under the BSD License. Redistribution and use in source and binary forms, with or without "
-        "modification, are permitted provided that the following conditions are met: Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following disclaimer. "
-        "SPDX-License-Identifier: BSD-3-Clause"),
+        "modification, are permitted provided that the following conditions are met: 1. Redistributions of source "
+        "code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither "
+        "the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY "
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+        "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES. SPDX-License-Identifier: BSD-3-Clause"),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/. "
@@ -72,9 +86,14 @@ TEMPLATES = {
         "Dedicated to the public domain. Placed in the public domain. Released under the Unlicense License. "
         "SPDX-License-Identifier: Unlicense"),
     "ISC": (
-        "Licensed under the ISC License. Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in "
-        "all copies. SPDX-License-Identifier: ISC"),
+        "Licensed under the ISC License. Permission to use, copy, modify, and/or distribute this software for any "
+        "purpose with or without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH "
+        "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL "
+        "THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER "
+        "RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS "
+        "ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE. "
+        "SPDX-License-Identifier: ISC"),
     "EPL": (
         "Licensed under the Eclipse Public License. This program and the accompanying materials are made available under the terms of "
         "the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/ "
@@ -107,7 +126,8 @@ _WORD = re.compile(r"[\w./]*\w")
 _SENTENCE_END = re.compile(r"[.!?;]\s+|\n\s*\n")
 # What a licence is called: the words after "under" or an SPDX tag, or before "License".
 _NAMED = re.compile(
-    r"(?:\b(?i:under)|SPDX-License-Identifier:)\s+(?i:the\s+terms\s+of\s+)?(?i:the\s+|an?\s+)?((?:[A-Z0-9][\w.+-]*[^\S\n]*)+)"
+    r"(?:\b(?i:under)|SPDX-License-Identifier:)\s+(?i:the\s+terms\s+of\s+)?(?i:the\s+|an?\s+)?"
+    r"((?:[A-Z0-9][\w.+-]*[^\S\n]*(?:(?:or|and)\s+(?:the\s+)?(?=[A-Z]))?)+)"
     r"|((?:\b[A-Z][\w.+-]*\s+)+)(?:v?[0-9.]+\s+(?:International\s+)?)?(?i:licen[cs]e)\b"
     r"|\b(?i:under)\s+(?:the\s+|an?\s+)?((?:[\w.+-]+\s+){1,4}?)(?i:licen[cs]e)\b"
     r"|\b(?i:is|released|dedicated|placed|donated)\s+(?:\w+\s+){0,3}?(?i:in|into|to)\s+the\s+((?i:public\s+domain))")
@@ -145,7 +165,7 @@ def _parts(words: list[str]) -> set[str]:
 def _names(notice: str) -> list[set[str]]:
     """The words of each licence's name in a text."""
     called = (re.split(r"(?i)licen[cs]e\b|\s(?:or|and)\s", "".join(m)) for m in _NAMED.findall(notice))
-    return [names for parts in called for names in [_parts(_words(p)) for p in parts[:2]] if names]
+    return [names for parts in called for names in [_parts(_words(p)) for p in parts[:3]] if names]
 
 
 def _words(text: str) -> list[str]:
@@ -192,8 +212,9 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
     saving is the share of the notice's compressed size that the winning template
     saves; common is the share of its words found in the template in order;
     differences lists its other words, such as another version number. A template
-    that lacks a word of the licence's name in the text cannot win. Where none has
-    the name, license is "unknown", saving 0 and differences the name's words.
+    that lacks a word of the licence's name in the text cannot win, nor can one
+    whose own name has words that the text lacks. A notice that names several
+    licences ("MIT or Apache-2.0") gives a row for each. Where no template has the name, license is "unknown", saving 0 and differences the name's words.
     Of equal savings the licence first in alphabetical order wins. NULL texts and
     texts without a notice give no rows, repeated rows give repeated ones, and NULL
     ids pass through. Other columns are ignored.
@@ -203,29 +224,35 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
         primed = {name: zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in known.items()}
+            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in known.items()}
         template_words = {name: _words(text) for name, text in known.items()}
         vocabulary = {name: _parts(words) for name, words in template_words.items()}
+        titles = {name: _names(text) for name, text in known.items()}
+
+        def fitting(names: set[str], text: str) -> list[str]:
+            """Templates that know a licence's name and are not called by words that the text lacks."""
+            said = _parts(_words(text)) if names else set()
+            return [name for name in known if names <= vocabulary[name]
+                    and (not names or not titles[name] or any(title <= said for title in titles[name]))]
 
         def saving(notice: str, name: str) -> float:
             if name == UNKNOWN:
                 return 0.0
-            data = notice.encode()
+            data = notice.lower().encode()
             return 1 - len(primed[name].compress(data)) / len(plain.compress(data))
 
         def found(text: str) -> Iterator[tuple[int, int, str, int, list[str]]]:
             for piece in _pieces(text):
                 whole = text[piece[0].start():piece[-1].end()]
                 named, words = _names(whole), [w[0].lower() for w in piece]
-                fits = lambda names: [name for name in known if names <= vocabulary[name]]
-                names = next(filter(fits, named), set())
+                names = next((n for n in named if fitting(n, whole)), set())
                 grant = _GRANT.search(whole)
                 if named and not names:
                     if grant:
                         begin = piece[0].start() + grant.start()
                         yield begin, piece[-1].end(), UNKNOWN, len(_words(text[begin:piece[-1].end()])), sorted(named[0])
                     continue
-                best = max(fits(names), key=lambda name: saving(whole, name))
+                best = max(fitting(names, whole), key=lambda name: saving(whole, name))
                 first, last, other = _stretch(words, template_words[best])
                 if first == last:
                     continue
@@ -235,12 +262,26 @@ def scan(documents: DataFrame, templates: dict[str, str] | None = None) -> DataF
                         and 1 - len(other) / (last - first) >= LEAST_COMMON and saving(notice, best) >= LEAST_SAVING):
                     yield begin, end + (text[end:end + 1] in set(".;")), best, last - first, other
 
+        def choices(text: str, begin: int, end: int, name: str) -> list[str]:
+            """The licences that a notice offers or adds beside its first, as in "MIT or Apache-2.0"."""
+            if name == UNKNOWN:
+                return []
+            stop = _SENTENCE_END.search(text, end)
+            line = text[begin:min(stop.start() if stop else len(text), end + 200)].partition("\n")[0]
+            if not re.search(r"(?i)\s(?:or|and)\s", line):
+                return []
+            also = {max(fits, key=lambda other: saving(line, other)) for names in _names(line) if (fits := [
+                other for other in fitting(names, line) if any(title <= names for title in titles[other])])}
+            return sorted(also - {name})
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 for begin, end, name, size, other in _joined(found(text)):
                     notice = " ".join(text[begin:end].split())
                     rows.append((doc_id, text.count("\n", 0, begin) + 1, name, saving(notice, name), 1 - len(other) / size, other, notice))
+                    rows.extend((doc_id, text.count("\n", 0, begin) + 1, also, saving(notice, also), 1 - len(other) / size, other, notice)
+                                for also in choices(text, begin, end, name))
             yield pd.DataFrame(rows, columns=["doc_id", "line", "license", "saving", "common", "differences", "notice"])
 
     likely = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string")).where(F.col("text").rlike(CUES))

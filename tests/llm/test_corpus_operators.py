@@ -304,3 +304,20 @@ def test_chat_attachments_keep_their_order(spark):
         [(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>")).first()
     assert [tuple(a) for a in row.attachments] == [("image", "s3://a", 1024), ("audio", "b.wav", 63), ("document", "c.pdf", 600)]
     assert row.segments[1].text.endswith("<|image|><|audio|><|document|>") and "<|end|>" not in row.segments[1].text
+
+
+def test_licence_names_decide_between_alike_wordings(spark):
+    notices = {
+        "Licensed under the GNU General Public License version 2.": {"GPL"},
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": {"GPL"},
+        "The text is available under CC BY-SA 3.0.": {"CC-BY-SA"},
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "Licensed under the MIT License or the Apache License.": {"MIT", "Apache-2.0"},
+        "Licensed under the GNU Affero General Public License.": {"AGPL"},
+        **{licenses.TEMPLATES[name].partition(". ")[2].rpartition(" SPDX")[0]: {name} for name in ("ISC", "BSD", "Zlib")},
+        licenses.TEMPLATES["MIT"].split("MIT License. ")[2].rpartition(" SPDX")[0]: {"MIT"},
+    }
+    found = {notice: set() for notice in notices}
+    for row in licenses.scan(documents(spark, list(notices))).collect():
+        found[list(notices)[row.doc_id]].add(row.license)
+    assert found == notices
