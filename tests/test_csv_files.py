@@ -5,6 +5,7 @@ All file contents here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -170,3 +171,14 @@ def test_files_cut_into_pieces_read_like_whole_ones(spark, scratch, monkeypatch,
     whole = {name: check_file(text) for name, text in EDGE_CASES.items()} | {"latin.csv": (None, "encoding")}
     assert reasons == {name: reason for name, (_, reason) in whole.items()}
     assert found == {name: list(enumerate(records)) for name, (records, _) in whole.items() if records}
+
+
+def test_equal_names_in_two_folders_are_two_runs(spark, scratch):
+    landing, stamp = os.path.join(scratch, "landing"), dt.datetime(2020, 1, 1)
+    for day, ident in (("monday", "K1"), ("tuesday", "K2")):
+        _land(os.path.join(landing, day), {"x.csv": HEADER + "\n" + _line(_row(ident=ident)) + "\n"})
+    master = spark.createDataFrame([(1, "K0", "OLD", 1.0, 2.0, None, None, None, stamp, stamp, 0)], A.MASTER_SCHEMA)
+    result = csv_refresh.csv_replay(spark, landing, csv_folder.landing_times(spark, landing), master,
+                                    Warehouse(os.path.join(scratch, "wh")))
+    assert sorted((r.label, r.inserted) for r in result.runs) == [("monday/x.csv", 1), ("tuesday/x.csv", 1)]
+    assert {r["identifier"] for r in result.master(spark).collect()} == {"K0", "K1", "K2"}
