@@ -205,9 +205,9 @@ def master_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed file, identifiers staged more than once, and whether the master holds them."""
-    staged = ingest.typed_projection(_records(spark, folder), keep=("feed_file",))
-    source = A.normalize_source(staged, keep=("feed_file",))
-    return duplicates.source_duplicate_keys(source, _master(spark, folder))
+    keys = _records(spark, folder, ["id", "ident"]).where(~ingest.key_rejected()).select(
+        "feed_file", ingest.typed_column("ident").alias("identifier"))
+    return duplicates.source_duplicate_keys(keys, _master(spark, folder))
 
 
 # --- whole runs ------------------------------------------------------------
