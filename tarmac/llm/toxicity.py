@@ -13,6 +13,11 @@ document as its worst sentence. Labels belong to documents: every sentence of
 a clean one is clean, and a toxic one has at least one toxic sentence, whose
 worst word training looks for again after each fit. Words found
 almost only in toxic documents count as examples throughout.
+
+Some toxic documents hold no toxic word, only ordinary words that insult
+together. Pairs of neighbouring words in a sentence that recur in such documents
+and not in clean ones train a second machine with the same kernel. Without such
+pairs, there is none, and scoring looks at words alone.
 """
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ SAMPLE_PER_LABEL = 1500
 LANDMARKS = 192
 #: Log-likelihood gain from which a word counts as toxic wherever it stands.
 SURE_GAIN = 10.0
+#: Different surroundings in which a pair of words must recur to count as an insult.
+LEAST_PLACES = 5
+#: Words to either side that tell surroundings apart; a passage copied as a whole has one.
+REACH = 6
 #: Clean documents per toxic one for which scores are turned into chances.
 CLEAN_PER_TOXIC = 20.0
 #: What a subsequence's weight is multiplied by for each character it spans.
@@ -62,8 +71,8 @@ def _triples(length: int) -> tuple[np.ndarray, np.ndarray, float]:
     return places, weight.astype(np.float32), float(np.sqrt((weight**2).sum()) or 1.0)
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Letter codes, and each word's first and last code (exclusive) and row.
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Letter codes, and each word's first and last code (exclusive), row and sentence.
 
     Signs and the leading bytes of multi-byte characters have no code and go.
     Consecutive words of a single letter make one word; longer words are cut
@@ -73,24 +82,35 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     codes = _CODE[data]
     letters = np.concatenate([[0], np.cumsum(codes > 0)])
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
+    closing = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8))
+    sentence = np.cumsum(closing) - closing
     size = letters[ends] - letters[starts]
     joined = np.zeros(len(starts), bool)
     joined[1:] = (size[1:] == 1) & (size[:-1] == 1) & (row[1:] == row[:-1])
-    starts, row = starts[~joined], row[~joined]
+    starts, row, sentence = starts[~joined], row[~joined], sentence[~joined]
     ends = ends[np.concatenate([~joined[1:], [True]])[:len(ends)]]
     codes, starts, ends = codes[codes > 0], letters[starts], letters[ends]
     some = ends > starts
-    starts, ends, row = starts[some], ends[some], row[some]
+    starts, ends, row, sentence = starts[some], ends[some], row[some], sentence[some]
     pieces = np.maximum(1, -(-(ends - starts - PIECE // 2) // (PIECE // 2)))
     number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(starts, pieces) + number * (PIECE // 2)
-    return codes, starts, np.minimum(starts + PIECE, np.repeat(ends, pieces)), np.repeat(row, pieces)
+    return (codes, starts, np.minimum(starts + PIECE, np.repeat(ends, pieces)), np.repeat(row, pieces),
+            np.repeat(sentence, pieces))
+
 
+def _distinct(texts: pa.Array, pairs: bool = False) -> Iterator[
+        tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+    """For each chunk: distinct words as rows of codes, their hashes, each word's number and row, and the row count.
 
-def _distinct(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """For each chunk: distinct words as rows of codes, their hashes, each word's number and row, and the row count."""
+    With ``pairs``, two neighbouring words of a sentence stand for a word: the end of the first and the start of the second.
+    """
     for _, data, offsets in TA.chunks(texts):
-        codes, starts, ends, row = _words(data, offsets)
+        codes, starts, ends, row, sentence = _words(data, offsets)
+        if pairs:
+            near = np.flatnonzero((row[1:] == row[:-1]) & (sentence[1:] == sentence[:-1]))
+            starts, ends, row = (np.maximum(starts[near], ends[near] - PIECE // 2),
+                                 np.minimum(ends[near + 1], starts[near + 1] + PIECE // 2), row[near])
         keys, first, number = np.unique(TA.span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
         starts, size = starts[first], (ends - starts)[first]
         table = np.zeros((len(keys), PIECE + 2), np.uint8)
@@ -142,24 +162,35 @@ def _kernel(table: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class ToxicityModel:
-    """A weight for each three-character subsequence, and the line from score to chance."""
+    """A weight for each three-character subsequence, and the line from score to chance.
+
+    ``phrases`` holds the weights and bias for pairs of words, if there are any to look for.
+    """
 
     subsequences: np.ndarray
     bias: float
     slope: float
     offset: float
+    phrases: tuple[np.ndarray, float] | None = None
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         """Chance that each text is toxic; texts without letters get the lowest there is."""
-        parts = [np.empty(0)]
-        for table, _, number, row, n in _distinct(texts):
-            worst = np.full(n, -1.0)
-            if len(row):
-                first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-                worst[row[first]] = np.maximum.reduceat(
-                    word_scores(table, self.subsequences)[number] + self.bias, first)
-            parts.append(1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -500, 500))))
-        return np.concatenate(parts)
+        worst = _worst(texts, self.subsequences, self.bias)
+        if self.phrases:
+            worst = np.maximum(worst, _worst(texts, *self.phrases, pairs=True))
+        return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -500, 500)))
+
+
+def _worst(texts: pa.Array, weights: np.ndarray, bias: float, pairs: bool = False) -> np.ndarray:
+    """Highest score of a word, or pair of words, in each text; -1 without any."""
+    parts = [np.empty(0)]
+    for table, _, number, row, n in _distinct(texts, pairs):
+        worst = np.full(n, -1.0)
+        if len(row):
+            first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+            worst[row[first]] = np.maximum.reduceat(word_scores(table, weights)[number] + bias, first)
+        parts.append(worst)
+    return np.concatenate(parts)
 
 
 def _linear_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, passes: int = 30) -> np.ndarray:
@@ -178,6 +209,82 @@ def _linear_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, passes: int = 30
     return w
 
 
+def _whiten(landmarks: np.ndarray) -> np.ndarray:
+    """Map from kernel values with the landmarks to coordinates in which the kernel is a plain product."""
+    values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks)[0].astype(np.float64))
+    keep = values > 1e-4
+    return vectors[:, keep] / np.sqrt(values[keep])
+
+
+def _machine(table: np.ndarray, y: np.ndarray, cost: np.ndarray, landmarks: np.ndarray,
+             whiten: np.ndarray) -> tuple[np.ndarray, float]:
+    """Subsequence weights and bias that tell the rows of ``table`` with y = 1 from those with -1."""
+    x, used, in_landmarks = _kernel(table, landmarks)
+    w = _linear_svm(x @ whiten, y, cost)
+    weights = np.zeros(_CODES**3, np.float32)
+    weights[used] = in_landmarks @ (whiten @ w[:-1])
+    return weights, float(w[-1])
+
+
+def _places(pairs: np.ndarray, surroundings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs, and the number of different surroundings of each."""
+    once = np.unique(TA.mix(pairs) + surroundings, return_index=True)[1]
+    return np.unique(pairs[once], return_counts=True)
+
+
+def _fit_phrases(texts: pa.Array, clean: np.ndarray, missed: np.ndarray,
+                 rounds: int = 3) -> tuple[np.ndarray, float] | None:
+    """Weights and bias for pairs of words that recur in the ``missed`` documents and hardly in ``clean`` ones."""
+    seen, at = [np.empty((3, 0), np.uint64)], 0
+    for _, keys, number, row, n in _distinct(texts, pairs=True):
+        pair = keys[number]
+        seen.append(np.stack([pair, np.roll(pair, REACH), np.roll(pair, -REACH)])[:, missed[at + row]])
+        at += n
+    pair, before, after = np.concatenate(seen, axis=1)
+    marks, times = _places(pair, before)
+    times = np.minimum(times, _places(pair, after)[1])
+    marks, times = marks[times >= LEAST_PLACES], times[times >= LEAST_PLACES]
+    if not len(marks):
+        return None
+
+    in_clean = np.zeros(len(marks), np.int64)
+    mark_table = np.zeros((len(marks), PIECE + 2), np.uint8)
+    at = 0
+    for table, keys, number, row, n in _distinct(texts, pairs=True):
+        _, place, own = np.intersect1d(marks, keys, assume_unique=True, return_indices=True)
+        mark_table[place] = table[own]
+        mark = np.full(len(keys), -1)
+        mark[own] = place
+        held = (mark[number] >= 0) & clean[at + row]
+        in_clean += np.bincount(np.unique(row[held] * len(marks) + mark[number[held]]) % len(marks), minlength=len(marks))
+        at += n
+    sure = times / missed.sum() > 50 * in_clean / clean.sum()
+    if not sure.any():
+        return None
+    marks, times, mark_table = marks[sure], times[sure], mark_table[sure]
+
+    # Counter-examples: the pairs of clean documents that the last machine scores highest; at first, those of lowest hash.
+    against, machine = np.empty((0, PIECE + 2), np.uint8), None
+    for _ in range(rounds):
+        hardest, rank, at = np.empty((0, PIECE + 2), np.uint8), np.empty(0), 0
+        for table, keys, number, row, n in _distinct(texts, pairs=True):
+            own = np.unique(number[clean[at + row]])
+            own = own[~np.isin(keys[own], marks)]
+            score = word_scores(table[own], machine[0]) if machine else -keys[own].astype(np.float64)
+            hardest, rank = np.concatenate([hardest, table[own]]), np.concatenate([rank, score])
+            best = np.argsort(-rank, kind="stable")[:4000]
+            hardest, rank, at = hardest[best], rank[best], at + n
+        against = np.unique(np.concatenate([against, hardest]), axis=0)
+        if machine is None:
+            most = np.argsort(-times, kind="stable")[:LANDMARKS // 2]
+            landmarks = np.unique(np.concatenate([mark_table[most], hardest[:LANDMARKS - len(most)]]), axis=0)
+            whiten = _whiten(landmarks)
+        machine = _machine(
+            np.concatenate([mark_table, against]), np.concatenate([np.ones(len(marks)), -np.ones(len(against))]),
+            _COST * np.concatenate([np.minimum(times, 20.0), np.full(len(against), 2.0)]), landmarks, whiten)
+    return machine
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
     """Choose landmarks, then fit and look for each toxic document's worst word again.
 
@@ -207,10 +314,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
     ranked = np.argsort(-tie, kind="stable")
     common = np.argsort(-in_clean, kind="stable")[:LANDMARKS // 3]
     landmarks = table[np.unique(np.concatenate([ranked[:LANDMARKS - len(common)], common]))]
-    own = _kernel(landmarks, landmarks)[0]
-    values, vectors = np.linalg.eigh(own.astype(np.float64))
-    keep = values > 1e-4
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
+    whiten = _whiten(landmarks)
 
     starts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
     owner = doc[starts]
@@ -230,16 +334,16 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
         hardest = clean_words[np.argsort(-score[clean_words], kind="stable")[:4000]]
         spread = clean_words[np.linspace(0, len(clean_words) - 1, 4000).astype(np.int64)]
         negatives = np.setdiff1d(np.concatenate([negatives, hardest, spread, common]), positives)
-        x, used, in_landmarks = _kernel(table[np.concatenate([positives, negatives])], landmarks)
         y = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
         cost = _COST * np.concatenate([np.minimum(times, 20.0), 1 + np.minimum(in_clean[negatives], 20.0)])
-        w = _linear_svm(x @ whiten, y, cost)
-        weights = np.zeros(_CODES**3, np.float32)
-        weights[used] = in_landmarks @ (whiten @ w[:-1])
-        score = word_scores(table, weights) + w[-1]
+        weights, bias = _machine(table[np.concatenate([positives, negatives])], y, cost, landmarks, whiten)
+        score = word_scores(table, weights) + bias
 
     worst = np.full(len(toxic), -1.0)
     worst[owner] = np.maximum.reduceat(score[word], starts)
+    phrases = _fit_phrases(texts, toxic == 0, (toxic == 1) & (worst < 0))
+    if phrases:
+        worst = np.maximum(worst, _worst(texts, *phrases, pairs=True))
     # The line from score to chance, by logistic regression on the documents' own scores.
     line, design = np.array([2.0, 0.0]), np.stack([worst, np.ones(len(worst))], axis=1)
     heed = np.where(toxic == 1, 1 / toxic.sum(), CLEAN_PER_TOXIC / (len(toxic) - toxic.sum())) * toxic.sum()
@@ -247,7 +351,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(design @ line, -30, 30)))
         curve = (design * (heed * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         line = line - np.clip(np.linalg.solve(curve, design.T @ (heed * (p - toxic)) + 1e-2 * line), -1, 1)
-    return ToxicityModel(weights, float(w[-1]), float(max(line[0], 0.0)), float(line[1]))
+    return ToxicityModel(weights, bias, float(max(line[0], 0.0)), float(line[1]), phrases)
 
 
 def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
