@@ -51,14 +51,16 @@ OPENERS = (
 _MARK = "\u0001"
 # Both repetitions are possessive: they never give back, so long lists of numbers or names take no stack.
 _NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
-_UNIT = rf"(?<={_MARK} )\s?(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])"
+# The mark behind the number is part of the match, so that all other places are ruled out by one character.
+_UNIT = rf"{_MARK} (\s?(?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{M}}])"
 # The first test is cheap and rules out nearly every position before the list of words is tried.
 _PROPER = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
 _NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}]){_PROPER}(?:\s{_PROPER})*+"
 # Scripts written without spaces, where each letter counts as a word: Thai, Lao, Burmese, Khmer, kana and Han.
 # Ranges, since looking up each letter's script takes far longer.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
-_WORD = rf"(?:[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}&&[\p{{L}}\p{{M}}]]\p{{M}}*)"
+# a-z stands first, as most letters then take a single test.
+_WORD = rf"(?:[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[{_UNSPACED}&&[\p{{L}}\p{{M}}]]\p{{M}}*)"
 # Signs of arithmetic between two terms, which tell sums of the same numbers apart.
 _SIGN = r"(?=[-+*/^=<>\u00d7\u00f7\u2212])(?<=[\p{L}0-9)]\s?)[-+*/^=<>\u00d7\u00f7\u2212](?=\s?[0-9(])"
 
@@ -66,9 +68,9 @@ _SIGN = r"(?=[-+*/^=<>\u00d7\u00f7\u2212])(?<=[\p{L}0-9)]\s?)[-+*/^=<>\u00d7\u00
 def _marked(text: Column) -> Column:
     """``text`` with 0, 1 or 2 before each number, name or unit, and marks around its value."""
     out = F.replace(text, F.lit(_MARK), F.lit(" "))
-    for kind, pattern in (("0", _NUMBER), ("2", _UNIT), ("1", _NAME)):
-        out = F.regexp_replace(out, pattern, f" {kind}{_MARK}$0{_MARK} ")
-    return out
+    out = F.regexp_replace(out, _NUMBER, f" 0{_MARK}$0{_MARK} ")
+    out = F.regexp_replace(out, _UNIT, f"{_MARK}  2{_MARK}$1{_MARK} ")
+    return F.regexp_replace(out, _NAME, f" 1{_MARK}$0{_MARK} ")
 
 
 def template_words(text: Column) -> Column:
