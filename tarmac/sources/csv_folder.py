@@ -144,13 +144,17 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @F.pandas_udf(ArrayType(StringType()))
 def _whole_record(text: pd.Series) -> pd.Series:
-    """The fields of one record's text; NULL if a quote is out of place."""
+    """The fields of one record's text; NULL if a quote is out of place.
+
+    Text that is not exactly one record is the rest of one whose start lies in a
+    piece with such a quote.
+    """
     def fields(value):
         try:
-            (record,) = split_plain_lines(value)
-            return record
+            records = split_plain_lines(value)
         except CsvError:
             return None
+        return records[0] if len(records) == 1 else None
     return text.map(fields)
 
 

@@ -141,6 +141,7 @@ EDGE_CASES = {
     "late quote.csv": "a,b\n" + "1,2\n" * 50 + 'x"y,1\n' + "1,2\n" * 50,
     "closed late.csv": 'a,b\n1,"x\n' + "1,2\n" * 50 + '3,y"z\n',
     "never closed.csv": 'a,b\n1,"x\n' + "1,2\n" * 50,
+    "lost start.csv": 'a,b\nx"y"z,1\n1,"u\n' + "1,2\n" * 100,
     "late width.csv": "a,b\n" + "1,2\n" * 50 + "1\n",
     "blank.csv": "\n\r\n\n",
     "day 1/same.csv": "a,b\n1,2\n",
