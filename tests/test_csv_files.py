@@ -183,3 +183,18 @@ def test_equal_names_in_two_folders_are_two_runs(spark, scratch):
                                     Warehouse(os.path.join(scratch, "wh")))
     assert sorted((r.label, r.inserted) for r in result.runs) == [("monday/x.csv", 1), ("tuesday/x.csv", 1)]
     assert {r["identifier"] for r in result.master(spark).collect()} == {"K0", "K1", "K2"}
+
+
+@pytest.fixture
+def cut_landing(scratch, monkeypatch):
+    """A made-up good file, and one with a stray quote before a field that is never closed, read in pieces."""
+    monkeypatch.setattr(csv_folder, "PIECE_BYTES", 400)
+    good = HEADER + "\n" + _line(_row()) + "\n"
+    _land(os.path.join(scratch, "cut"), {"good.csv": good, "bad.csv": HEADER + '\nx"y"z,1\n1,"u\n' + "1,2\n" * 400})
+    return os.path.join(scratch, "cut")
+
+
+def test_headers_bind_beside_a_cut_file_with_a_stray_quote(spark, cut_landing):
+    bound = csv_folder.bind_headers(csv_folder.read_folder(spark, cut_landing), A.FEED_COLUMNS).collect()
+    assert sorted((r["position"], r["file_name"], r["column_name"]) for r in bound) == [
+        (i, "good.csv", c) for i, c in enumerate(A.FEED_COLUMNS)]
