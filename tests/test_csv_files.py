@@ -198,3 +198,8 @@ def test_headers_bind_beside_a_cut_file_with_a_stray_quote(spark, cut_landing):
     bound = csv_folder.bind_headers(csv_folder.read_folder(spark, cut_landing), A.FEED_COLUMNS).collect()
     assert sorted((r["position"], r["file_name"], r["column_name"]) for r in bound) == [
         (i, "good.csv", c) for i, c in enumerate(A.FEED_COLUMNS)]
+
+
+def test_a_cut_file_with_a_stray_quote_is_reported(spark, scratch, cut_landing):
+    report = csv_refresh.validate(spark, cut_landing, Warehouse(os.path.join(scratch, "wh"))).collect()
+    assert sorted(map(tuple, report)) == [("bad.csv", "failed", "bad_quote", None), ("good.csv", "ok", None, 1)]
