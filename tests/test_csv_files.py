@@ -203,3 +203,8 @@ def test_headers_bind_beside_a_cut_file_with_a_stray_quote(spark, cut_landing):
 def test_a_cut_file_with_a_stray_quote_is_reported(spark, scratch, cut_landing):
     report = csv_refresh.validate(spark, cut_landing, Warehouse(os.path.join(scratch, "wh"))).collect()
     assert sorted(map(tuple, report)) == [("bad.csv", "failed", "bad_quote", None), ("good.csv", "ok", None, 1)]
+
+
+def test_typed_rows_come_from_the_files_beside_a_cut_one(spark, scratch, cut_landing):
+    typed = csv_refresh.typed_ingest(spark, cut_landing, Warehouse(os.path.join(scratch, "wh"))).collect()
+    assert [(r["file_name"], r["record_no"], r["ident"]) for r in typed] == [("good.csv", 1, "K1")]
