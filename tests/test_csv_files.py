@@ -208,3 +208,10 @@ def test_a_cut_file_with_a_stray_quote_is_reported(spark, scratch, cut_landing):
 def test_typed_rows_come_from_the_files_beside_a_cut_one(spark, scratch, cut_landing):
     typed = csv_refresh.typed_ingest(spark, cut_landing, Warehouse(os.path.join(scratch, "wh"))).collect()
     assert [(r["file_name"], r["record_no"], r["ident"]) for r in typed] == [("good.csv", 1, "K1")]
+
+
+def test_a_refresh_goes_on_beside_a_cut_file_with_a_stray_quote(spark, scratch, cut_landing):
+    master = spark.createDataFrame([], A.MASTER_SCHEMA)
+    result = csv_refresh.csv_replay(spark, cut_landing, csv_folder.landing_times(spark, cut_landing), master,
+                                    Warehouse(os.path.join(scratch, "wh")))
+    assert [(r.label, r.inserted) for r in result.runs] == [("good.csv", 1)]
