@@ -9,9 +9,9 @@ different batches; each of its records is taken exactly once:
 * Append outputs (typed staging history, diagnostics, per-file counts) are
   written per micro-batch into ``<table>/epoch=<id>`` folders, replaced as a
   whole when Spark replays a batch after a failure. Records that an earlier
-  epoch took, known by file and line, are skipped.
-* The upsert keeps every landed record once in ``<warehouse>/landed``, by epoch
-  and file, and applies files from there, so no batch reads the landing folder
+  epoch took, known by file and line, are skipped; a batch looks for them only
+  where records of its own files can be.
+* The upsert keeps every landed record once in ``<warehouse>/landed`` and applies files from there, so no batch reads the landing folder
   again. With a manifest of record counts a file waits in that table until all
   its records and its announcement are there, and is then applied as one run,
   in the order in which files became complete. Without a manifest each batch
@@ -39,7 +39,7 @@ from tarmac.plans import fold, refresh
 from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
-from tarmac.sources.feed import distinct_records
+from tarmac.sources.feed import RECORD_KEY
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("feed_file", T.StringType()), T.StructField("snapshot_date", T.DateType()),
@@ -47,6 +47,7 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in A.FEED_COLUMNS])
 
 OUTPUTS = ("staging", "diagnostics", "counts")
+_COUNTS = ("records", "rejected", "staged", "warnings")
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,23 +81,39 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{table}/epoch={epoch:09d}"
 
 
-def _new_records(spark: SparkSession, batch: DataFrame, root: str, epoch: int) -> DataFrame:
-    """The batch's distinct records that no earlier epoch holds."""
-    records = distinct_records(batch)
-    earlier = f"{root.rstrip('/')}/raw"
-    if not snapshots.exists(spark, earlier):
-        return records
-    taken = (spark.read.schema(T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())]))
-             .parquet(earlier).where(F.col("epoch") < epoch).select("feed_file", "line_no"))
-    return records.join(taken, ["feed_file", "line_no"], "left_anti")
+#: Folders that stored records are dealt to by file, so that a batch looks for its files' earlier records in a few of them.
+SHELVES = 1024
+_STORED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())])
+
+
+def _store_new(batch: DataFrame, root: str, epoch: int) -> DataFrame:
+    """Store the batch's records that no earlier epoch holds, once each, and return them.
+
+    ``root`` has a folder for each shelf and in it one for each epoch. A replayed
+    batch replaces its own folders, and finds the same new records as before.
+    """
+    spark = batch.sparkSession
+    shelved = batch.withColumn("shelf", F.pmod(F.crc32(F.coalesce("feed_file", F.lit("")).cast("binary")), F.lit(SHELVES)).cast("int"))
+    shelves = [f"{root}/shelf={row[0]}" for row in shelved.select("shelf").distinct().collect()]
+    others = [c for c in shelved.columns if c not in (*RECORD_KEY, "landed_at")]
+    records = shelved.groupBy(*RECORD_KEY).agg(
+        F.min("landed_at").alias("landed_at"), F.any_value(F.struct(*others)).alias("_record")).select(
+        *RECORD_KEY, "landed_at", "_record.*")
+    earlier = [shelf for shelf in shelves if snapshots.exists(spark, shelf)]
+    if earlier:
+        taken = spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(*earlier).where(F.col("epoch") < epoch)
+        records = records.join(taken.select(*RECORD_KEY), [*RECORD_KEY], "left_anti")
+    records.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("shelf", "epoch").parquet(root)
+    own = [path for path in (f"{shelf}/epoch={epoch}" for shelf in shelves) if snapshots.exists(spark, path)]
+    return spark.read.schema(FEED_SCHEMA).parquet(*own) if own else spark.createDataFrame([], FEED_SCHEMA)
 
 
 def stream_outputs(records: DataFrame) -> dict[str, DataFrame]:
     """What each append output holds for a set of new feed records."""
-    file_info = records.groupBy("feed_file").agg(F.min("snapshot_date").alias("snapshot_date"),
-                                                 F.min("landed_at").alias("landed_at"))
-    counts = ingest.load_counts(records).join(file_info, "feed_file").select(
-        "feed_file", "snapshot_date", "landed_at", "records", "rejected", "staged", "warnings")
+    counts = ingest.load_counts(records, ("feed_file", "snapshot_date", "landed_at")).groupBy("feed_file").agg(
+        F.min("snapshot_date").alias("snapshot_date"), F.min("landed_at").alias("landed_at"),
+        *[F.sum(c).alias(c) for c in _COUNTS])
     return {
         "staging": ingest.typed_projection(
             records, keep=("feed_file", "line_no", "snapshot_date", "landed_at")),
@@ -108,16 +125,11 @@ def stream_outputs(records: DataFrame) -> dict[str, DataFrame]:
 def ingest_handler(root: str, outputs=OUTPUTS):
     """A ``foreachBatch`` function writing the chosen append outputs.
 
-    The batch's new records are written once as ``raw/epoch=<id>`` (replaced
-    whole if the batch is replayed); every output is derived from that copy,
-    so the batch is read and de-duplicated once.
+    The batch's new records are written once below ``raw``; every output is
+    derived from that copy, so the batch is read and de-duplicated once.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        raw = _epoch_path(root, "raw", epoch)
-        _new_records(spark, batch, root, epoch).write.mode("overwrite").parquet(raw)
-        records = spark.read.parquet(raw)
-        built = stream_outputs(records)
+        built = stream_outputs(_store_new(batch, f"{root.rstrip('/')}/raw", epoch))
         for name in outputs:
             built[name].write.mode("overwrite").parquet(_epoch_path(root, name, epoch))
     return handle
@@ -141,13 +153,12 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
         return rows
     return rows.groupBy("feed_file").agg(
         F.min("snapshot_date").alias("snapshot_date"), F.min("landed_at").alias("landed_at"),
-        *[F.sum(c).alias(c) for c in ("records", "rejected", "staged", "warnings")])
+        *[F.sum(c).alias(c) for c in _COUNTS])
 
 
 # --- upsert -------------------------------------------------------------------
 
 MANIFEST_SCHEMA = "feed_file string, records long, announced_at timestamp_ntz"
-_LANDED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
 def _landed_root(wh: Warehouse) -> str:
@@ -158,21 +169,8 @@ def _landed(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Every record that the stream has taken, once."""
     root = _landed_root(wh)
     if not snapshots.exists(spark, root):
-        return spark.createDataFrame([], _LANDED_SCHEMA)
-    return spark.read.schema(_LANDED_SCHEMA).parquet(root)
-
-
-def _keep(batch: DataFrame, wh: Warehouse, epoch: int) -> DataFrame:
-    """Store the batch's new records and return them; a replayed batch replaces its own."""
-    spark = batch.sparkSession
-    names = [row[0] for row in batch.select("feed_file").distinct().collect()]
-    earlier = _landed(spark, wh).where(F.col("feed_file").isin(names) & (F.col("epoch") < epoch))
-    first = batch.groupBy("feed_file", "line_no").agg(F.min("landed_at").alias("landed_at"))
-    records = distinct_records(batch).drop("landed_at").join(first, ["feed_file", "line_no"]).join(
-        earlier.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
-    path = f"{_landed_root(wh)}/epoch={epoch}"
-    records.write.mode("overwrite").partitionBy("feed_file").parquet(path)
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+        return spark.createDataFrame([], _STORED_SCHEMA)
+    return spark.read.schema(_STORED_SCHEMA).parquet(root)
 
 
 def _progress(landed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -227,9 +225,11 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
 
     ``manifest``, if given, is a Parquet table (feed_file, records,
     announced_at) that says how many records each file has; rows may be added
-    while the stream runs, also after a file's last part. While data lands, a
-    file waits until something newer has landed, so that files are applied in
-    the order in which they became complete; a drained stream applies the rest.
+    while the stream runs, also after a file's last part. While the query keeps
+    running, a file waits until something newer has landed, so that files are
+    applied in the order in which they became complete. A query that drains the
+    folder first stores all that has landed and then applies the complete files
+    together, so that the master is written once and not for every batch.
     A drained stream that applied nothing publishes the starting master.
 
     ``before_publish`` is called with each file name after its rows are
@@ -239,7 +239,7 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
     """
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        records = _keep(batch, wh, epoch)
+        records = _store_new(batch, _landed_root(wh), epoch)
         if manifest is None:
             _apply_batch(records, wh, initial_master, {"stream": checkpoint, "epoch": epoch}, before_publish)
         else:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac import airports as A
 from tarmac.plans import refresh, replay
 from tarmac.plans.refresh import Warehouse
+from tarmac.sources import snapshots
 from tarmac.sources.feed import read_table
 from tarmac.streaming import feed_stream
 from tests.conftest import as_bag
@@ -310,3 +311,16 @@ def test_one_pass_equals_one_run_per_file(spark, scratch):
     numbers = [r.master_version for r in result.runs if r.status == "ok"]
     assert 2 <= len(numbers) < len(files)
     assert [[as_bag(refresh.merged_master(spark, wh, v, history).collect()) for history in (False, True)] for v in numbers] == want
+
+
+def test_a_batch_reads_only_earlier_records_of_its_own_files(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    run = lambda: feed_stream.run_ingest(spark, landing, root, f"{root}-ck", outputs=("counts",))
+    _parts(spark, landing, [_feed_row("a.csv", 1, "A", "Alpha")], 1)
+    run()
+    (stored,) = [os.path.join(folder, name) for folder, _, names in os.walk(f"{root}/raw") for name in names if name.endswith(".parquet")]
+    with open(os.path.join(os.path.dirname(stored), "broken.parquet"), "w") as out:
+        out.write("made up for the test: reading this file fails")
+    _parts(spark, landing, [_feed_row("b.csv", 1, "B", "Bravo")], 1)
+    run()
+    assert {r["feed_file"] for r in feed_stream.read_output(spark, root, "counts").collect()} == {"a.csv", "b.csv"}
