@@ -242,7 +242,7 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
         records = _store_new(batch, _landed_root(wh), epoch)
         if manifest is None:
             _apply_batch(records, wh, initial_master, {"stream": checkpoint, "epoch": epoch}, before_publish)
-        else:
+        elif processing_time:
             newest = records.agg(F.max("landed_at")).first()[0]
             if newest is not None:
                 _apply_complete(session, wh, initial_master, manifest, newest, before_publish)

@@ -324,3 +324,12 @@ def test_a_batch_reads_only_earlier_records_of_its_own_files(spark, scratch):
     _parts(spark, landing, [_feed_row("b.csv", 1, "B", "Bravo")], 1)
     run()
     assert {r["feed_file"] for r in feed_stream.read_output(spark, root, "counts").collect()} == {"a.csv", "b.csv"}
+
+
+def test_a_drained_stream_writes_the_master_once(spark, scratch, landed):
+    manifest, wh = os.path.join(scratch, "manifest"), Warehouse(os.path.join(scratch, "wh"))
+    spark.createDataFrame([(name, len(rows), DAY) for name, rows in FILES.items()], feed_stream.MANIFEST_SCHEMA).write.parquet(manifest)
+    feed_stream.run_upsert(spark, landed, wh, _master(spark), f"{wh.root}/ck", files_per_batch=1, manifest=manifest)
+    versions = snapshots.committed_versions(spark, wh.master)
+    assert len(versions) == 3
+    assert [v for v in versions if os.path.exists(f"{snapshots.snapshot_path(wh.master, v)}/data")] == versions[-1:]
