@@ -11,9 +11,9 @@ for each. Here the number of jobs does not depend on the number of files:
 3. each key's rows of all applied files are put in file order, at most one per
    file, and folded over the master row with the change rule. The first file to
    bring a new key inserts its rows, which later files then update;
-4. the fold keeps the state of a row after every file that touched it. These
-   states are one table, partitioned by snapshot number, next to the final
-   master; from them any master in between can be read by its number.
+4. the fold keeps the state of a row after every file that touched it. The
+   touched rows with their states are one table next to the final master; from
+   these two any master in between can be read by its number.
 
 Commit markers are written in file order once all data is there. A job that
 stops half way through them leaves a master that is whole after some file, and
@@ -213,12 +213,9 @@ def _publish(source: DataFrame, master: DataFrame, files: list[FeedFile], run_of
     known = refresh.known_max_id(spark, wh)
     max_id = high_water_mark(master) if known is None else known
     runs = spark.createDataFrame(list(run_of.items()), "file_no int, run long")
-    folded = _stored(_folded(source.join(F.broadcast(runs), "file_no"), master, max_id), "folded")
-    columns = [*master.drop("history_action").columns, "action", "history_action"]
-    states = folded.select("*", F.explode("states").alias("state")).select(
-        *[F.col(f"state.{c}" if c in _STATE else c).alias(c) for c in columns], "state.run")
-
     last = max(run_of.values())
+    folded = snapshots.write_touched(_folded(source.join(F.broadcast(runs), "file_no"), master, max_id), wh.master, last)
+    columns = [*master.drop("history_action").columns, "action", "history_action"]
     now = folded.withColumn("state", F.element_at("states", -1)).select(
         *[F.col(f"state.{c}" if c in _STATE else c).alias(c) for c in columns], "state.run").withColumn(
         "action", F.when(F.col("run") == last, F.col("action")).otherwise("retained")).drop("run")
@@ -227,8 +224,9 @@ def _publish(source: DataFrame, master: DataFrame, files: list[FeedFile], run_of
     rest = master.where(has_key).join(folded.select(SPEC.key), SPEC.key, "left_anti").select(master.columns).unionByName(
         master.where(~has_key)).withColumns(
         {"action": F.lit("retained"), "history_action": F.coalesce("history_action", F.lit("retained"))})
-    snapshots.write_runs(now.unionByName(rest.select(columns)), states, wh.master, last)
+    snapshots.write_last(now.unionByName(rest.select(columns)), wh.master, last)
 
+    states = folded.select(F.explode("states").alias("state")).select("state.run", "state.action")
     acted = {(row["run"], row["action"]): row["count"] for row in states.where("run > 0").groupBy("run", "action").count().collect()}
     highest = max_id + sum(n for (_, action), n in acted.items() if action == "insert")
     for n, run in run_of.items():

@@ -13,9 +13,9 @@ they keep getting the previous snapshot whole. Earlier snapshots stay
 readable by number. One writer per root is assumed.
 
 Several runs may be written at once. Then the last one's folder holds the whole
-table and, in ``states``, every state of each touched row, partitioned by the
-number of the run that left it so. The runs before it have a marker only, and
-are put together from these two when read.
+table and, in ``touched``, every touched row with the list of its states, each
+with the number of the run that left it so. The runs before it have a marker
+only, and are put together from these two when read.
 
 Folders are listed and markers written through the Hadoop file system API,
 so the same code works on HDFS, object stores and local disks.
@@ -135,15 +135,20 @@ def commit(spark: SparkSession, root: str, version: int, meta: dict) -> None:
     write_text(spark, f"{snapshot_path(root, version)}/{MARKER}", json.dumps({"version": version, **meta}, default=str, sort_keys=True))
 
 
-def write_runs(table: DataFrame, states: DataFrame, root: str, last: int) -> None:
-    """Write the data of several runs, of which ``last`` is the final one; nothing is visible yet.
+def write_touched(rows: DataFrame, root: str, last: int) -> DataFrame:
+    """Write the rows that several runs touched, of which ``last`` is the final one, and read them back.
 
-    ``table`` is the whole table after the last run. ``states`` holds each
-    touched row after every run that touched it (``run``, the snapshot number)
-    and once as it was before them (``run`` 0), unless a run brought it.
+    ``states`` lists what a row held after every run that touched it, in order,
+    each with ``run``, the snapshot number; before them stands what it held at
+    first (``run`` 0), unless a run brought it. Nothing is visible yet.
     """
+    rows.write.mode("errorifexists").parquet(_touched(root, last))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_touched(root, last))
+
+
+def write_last(table: DataFrame, root: str, last: int) -> None:
+    """Write the whole table after the final one of several runs; nothing is visible yet."""
     table.write.mode("errorifexists").parquet(_data(root, last))
-    states.hint("rebalance", F.col("run")).write.mode("errorifexists").partitionBy("run").parquet(_states(root, last))
 
 
 def read(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -161,25 +166,29 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
         return table
     # Rows that some run touched as they were at the time, if they were there; all others as they are.
     row_id, columns = marker["row_id"], table.columns
-    states = read_states(spark, root, last)
-    then = states.where(F.col("run") <= version).groupBy(row_id).agg(
-        F.max_by(F.struct(*columns, "run"), "run").alias("state")).select("state.*")
+    touched = spark.read.parquet(_touched(root, last))
+    then = _with_state(touched.withColumn("state", F.expr(f"try_element_at(filter(states, s -> s.run <= {int(version)}), -1)")).where(
+        "state is not null"))
     acted = F.when(F.col("run") == version, F.col("action")).otherwise("retained")
-    return table.join(states.select(row_id).distinct(), row_id, "left_anti").select(*columns).withColumn(
+    return table.join(touched.select(row_id), row_id, "left_anti").select(*columns).withColumn(
         "action", F.lit("retained")).unionByName(then.withColumn("action", acted).select(*columns))
 
 
+def _with_state(rows: DataFrame) -> DataFrame:
+    return rows.select(*[c for c in rows.columns if c not in ("states", "state")], "state.*")
+
+
 def read_states(spark: SparkSession, root: str, last: int) -> DataFrame:
     """All states of the rows touched by the runs that ended in snapshot ``last``."""
-    return spark.read.parquet(_states(root, last)).withColumn("run", F.col("run").cast("long"))
+    return _with_state(spark.read.parquet(_touched(root, last)).withColumn("state", F.explode("states")))
 
 
 def _data(root: str, version: int) -> str:
     return f"{snapshot_path(root, version)}/data"
 
 
-def _states(root: str, version: int) -> str:
-    return f"{snapshot_path(root, version)}/states"
+def _touched(root: str, version: int) -> str:
+    return f"{snapshot_path(root, version)}/touched"
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

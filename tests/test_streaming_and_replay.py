@@ -333,3 +333,11 @@ def test_a_drained_stream_writes_the_master_once(spark, scratch, landed):
     versions = snapshots.committed_versions(spark, wh.master)
     assert len(versions) == 3
     assert [v for v in versions if os.path.exists(f"{snapshots.snapshot_path(wh.master, v)}/data")] == versions[-1:]
+
+
+def test_touched_rows_are_stored_once_with_all_their_states(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    replay.replay(spark, _feed(spark), _master(spark), wh)
+    last = snapshots.latest_version(spark, wh.master)
+    touched = spark.read.parquet(f"{snapshots.snapshot_path(wh.master, last)}/touched")
+    assert touched.count() == touched.select("id").distinct().count() < snapshots.read_states(spark, wh.master, last).count()
