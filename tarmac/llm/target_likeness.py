@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import text_arrays as TA
-from tarmac.llm.tables import sampled_rows
 
-#: Trusted documents that the target's counts are fitted on; their ids are sent to every executor.
-TRUSTED_DOCUMENTS = 200_000
 BUCKETS = 1 << 17
 PSEUDO_COUNT = 20.0
 #: Mean log ratio from which a text passes. Ordinary texts score near zero, since most of a corpus is like them.
@@ -45,13 +42,11 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndar
 def bucket_counts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """bucket, target and raw: how often trusted documents, and all, use each bucket.
 
-    All documents are counted. Of the trusted ones up to about
-    ``TRUSTED_DOCUMENTS`` count as the target, the same ones on every run, so
-    that no text has to be shuffled to find them.
+    Every document is counted, and every trusted one as the target too. Spark
+    sends the trusted ids to all tasks while they are few, and shuffles beyond that.
     """
-    ids = sampled_rows(trusted.select("doc_id", F.lit(True).alias("_trusted")).where("doc_id is not null").distinct(),
-                       "doc_id", "_trusted", TRUSTED_DOCUMENTS)
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(ids), "doc_id", "left").select(
+    ids = trusted.select("doc_id", F.lit(True).alias("_trusted")).where("doc_id is not null").distinct()
+    rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(ids, "doc_id", "left").select(
         "text", F.col("_trusted").isNotNull().alias("trusted"))
 
     def count(batches):

@@ -153,3 +153,8 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == want and want
     assert hard_negatives.mine(table, table.limit(0)).count() == 0
     assert hard_negatives.mine(table.limit(0), table).count() == 0
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(250_000).selectExpr("id as doc_id", "'word' as text")
+    assert [(r["target"], r["raw"]) for r in target_likeness.bucket_counts(docs, docs).collect()] == [(250_000, 250_000)]
