@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import text_arrays as TA
 
+#: Up to this many trusted ids go to every executor, in some 200 MB; beyond it they and the texts are shuffled.
+IDS_SENT = 8_000_000
 BUCKETS = 1 << 17
 PSEUDO_COUNT = 20.0
 #: Mean log ratio from which a text passes. Ordinary texts score near zero, since most of a corpus is like them.
@@ -42,10 +44,12 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndar
 def bucket_counts(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """bucket, target and raw: how often trusted documents, and all, use each bucket.
 
-    Every document is counted, and every trusted one as the target too. Spark
-    sends the trusted ids to all tasks while they are few, and shuffles beyond that.
+    Every document is counted, and every trusted one as the target too. No text
+    is shuffled to find them while there are at most ``IDS_SENT``.
     """
     ids = trusted.select("doc_id", F.lit(True).alias("_trusted")).where("doc_id is not null").distinct()
+    if ids.count() <= IDS_SENT:
+        ids = F.broadcast(ids)
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(ids, "doc_id", "left").select(
         "text", F.col("_trusted").isNotNull().alias("trusted"))
 

@@ -155,6 +155,8 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert hard_negatives.mine(table.limit(0), table).count() == 0
 
 
-def test_every_trusted_document_counts(spark):
+@pytest.mark.parametrize("ids_sent", [0, 1_000_000])
+def test_every_trusted_document_counts(spark, monkeypatch, ids_sent):
+    monkeypatch.setattr(target_likeness, "IDS_SENT", ids_sent)
     docs = spark.range(250_000).selectExpr("id as doc_id", "'word' as text")
     assert [(r["target"], r["raw"]) for r in target_likeness.bucket_counts(docs, docs).collect()] == [(250_000, 250_000)]
