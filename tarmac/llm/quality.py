@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import text_arrays as TA
-from tarmac.llm.tables import sampled_rows
+from tarmac.llm.tables import learned, sampled_rows
 
 BUCKETS = 1 << 16
 #: Rated documents that the model learns from, for each grade.
@@ -134,8 +134,13 @@ def train(documents: DataFrame, ratings: DataFrame, per_grade: int = SAMPLE_PER_
     chosen = sampled_rows(ratings.where("doc_id is not null and grade >= 0").select(
         "doc_id", F.col("grade").cast("int")), "doc_id", "grade", per_grade)
     rows = (documents.select("doc_id", F.col("text").cast("string")).where("text is not null")
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "grade").toArrow().sort_by("doc_id"))
-    return fit(rows["text"], rows["grade"].to_numpy().astype(np.int64))
+            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "grade"))
+
+    def fit_rows(sample: pa.Table) -> OrdinalModel:
+        sample = sample.sort_by("doc_id")
+        return fit(sample["text"], sample["grade"].to_numpy().astype(np.int64))
+
+    return learned(rows, fit_rows, OrdinalModel)
 
 
 def grade_tails(model: OrdinalModel, text: Column) -> Column:

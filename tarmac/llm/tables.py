@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import work_dir
 
+Model = TypeVar("Model")
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of a folder."""
@@ -55,3 +62,21 @@ def sampled_rows(labelled: DataFrame, id_column: str, label: str, per_label: int
     ranked = dealt.withColumn("_rank", F.expr(
         f"row_number() over (partition by {label}, _deal order by xxhash64({id_column}, 1), {id_column})"))
     return ranked.where(F.col("_rank") <= -(-per_label // 16)).drop("_rank", "_deal")
+
+
+def learned(sample: DataFrame, fit: Callable[[pa.Table], Model], kind: type[Model]) -> Model:
+    """The model, a dataclass of type ``kind``, that ``fit`` makes of a bounded sample of rows.
+
+    It is made by one task. The driver gets the model's fields alone, so neither the
+    texts nor the arrays that training needs take room there.
+    """
+    columns = sample.limit(0).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        rows = pa.Table.from_batches(found) if found else columns.empty_table()
+        yield pa.RecordBatch.from_pydict({"fields": [pickle.dumps(vars(fit(rows)))]})
+
+    made = sample.repartition(1).mapInArrow(run, "fields binary").collect()
+    # A plan that is known to be empty may have no task at all.
+    return kind(**pickle.loads(made[0]["fields"])) if made else fit(columns.empty_table())

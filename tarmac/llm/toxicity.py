@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import text_arrays as TA
-from tarmac.llm.tables import sampled_rows
+from tarmac.llm.tables import learned, sampled_rows
 
 #: Labelled documents that the machine learns from, for either label.
 SAMPLE_PER_LABEL = 1500
@@ -363,8 +363,13 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     chosen = sampled_rows(labels.where("doc_id is not null and toxic in (0, 1)").select(
         "doc_id", F.col("toxic").cast("int")), "doc_id", "toxic", per_label)
     rows = (documents.select("doc_id", F.col("text").cast("string")).where("text is not null")
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
-    return fit(rows["text"], rows["toxic"].to_numpy().astype(np.int64))
+            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic"))
+
+    def fit_rows(sample: pa.Table) -> ToxicityModel:
+        sample = sample.sort_by("doc_id")
+        return fit(sample["text"], sample["toxic"].to_numpy().astype(np.int64))
+
+    return learned(rows, fit_rows, ToxicityModel)
 
 
 def toxic_chance(model: ToxicityModel, text: Column) -> Column:

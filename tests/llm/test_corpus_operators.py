@@ -5,8 +5,10 @@ All texts, ratings and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import corpus_pipeline
 from tarmac.llm import (
     chat, decontamination, language, licenses, mixing, near_duplicates, quality, toxicity, vector_search, warc)
 from tarmac.llm.components import connected_components
+from tarmac.llm.tables import learned
 
 DOCUMENTS = "doc_id long, text string, source string, lang string, score double, kept string, size string"
 ODD_TEXTS = [None, "", " \t\n", "one", "one two three four", "long " * 50_000, "...", "ÉÀ ß 中文 \u0001 \\ <|"]
@@ -82,6 +85,20 @@ def test_quality_grades_are_learned_in_order(spark):
     assert rated[300].expected_grade == rated[301].tail_probability == 0 and not rated[302].kept
 
 
+def test_models_are_trained_outside_the_driver(spark):
+    @dataclass
+    class Trained:
+        process: int
+        rows: int
+
+    def fit(sample):
+        return Trained(os.getpid(), sample.num_rows)
+
+    made = learned(documents(spark, ["one", "two", None]), fit, Trained)
+    assert made.rows == 3 and made.process != os.getpid()
+    assert learned(documents(spark, ["one"]).limit(0), fit, Trained).rows == 0
+
+
 def test_language_probabilities_sum_to_one():
     model = language.fit(pa.array(["hello hello help", "der die das und"]), ["en", "de"])
     after_hel = (np.uint32(int.from_bytes(b"hel", "big") << 8)) + np.arange(256, dtype=np.uint32)
