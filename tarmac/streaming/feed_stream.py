@@ -2,14 +2,16 @@
 
 The stream reads delivered feed records (Parquet files in a landing folder,
 the columns of a landed feed table) with Structured Streaming; every
-micro-batch is handled by ``foreachBatch``. A delivered file can land more
-than once (a re-send) and in several parts, which may reach the stream in
-different batches; each of its records is taken exactly once:
+micro-batch is first kept as it came, by ``foreachBatch``. Kept batches are taken
+in sets: one by one while a query keeps running, and all together when a query
+drains the folder, so that its time does not grow with the number of batches. A
+delivered file can land more than once (a re-send) and in several parts, which
+may reach the stream in different batches; each of its records is taken exactly once:
 
 * Append outputs (typed staging history, diagnostics, per-file counts) are
-  written per micro-batch into ``<table>/epoch=<id>`` folders, replaced as a
-  whole when Spark replays a batch after a failure. Records that an earlier
-  epoch took, known by file and line, are skipped; a batch looks for them only
+  written per set into ``<table>/epoch=<last batch>`` folders, replaced as a
+  whole when the set is taken again after a failure. Records that an earlier
+  set took, known by file and line, are skipped; a set looks for them only
   where records of its own files can be.
 * The upsert keeps every landed record once in ``<warehouse>/landed`` and applies files from there, so no batch reads the landing folder
   again. With a manifest of record counts a file waits in that table until all
@@ -20,8 +22,9 @@ different batches; each of its records is taken exactly once:
   a run cut off before its publish is redone in full after a restart, and a
   published one is never applied twice. :func:`deliveries` reports every file.
 
-Stream progress (which landing files each batch covered) lives in the query's
-checkpoint location, under the shared checkpoint folder.
+Stream progress (which landing files each batch covered, the kept batches and
+which of them were taken) lives in the query's checkpoint location, under the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -58,20 +61,50 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str,
-         processing_time: str | None = None):
+def _take_kept(spark: SparkSession, kept: str, take: Callable[[DataFrame, int], None]) -> None:
+    """Call ``take`` with the records of all batches not taken yet, and the number of the last one.
+
+    The end of a set is noted before it is taken. After a failure the same
+    batches make up the set again, whatever has been kept since.
+    """
+    fs, folder = snapshots.filesystem(spark, f"{kept}/batches")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    batches = sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+    begun, taken = f"{kept}/begun", f"{kept}/taken"
+    if batches and batches[-1] > (-1 if (last := snapshots.latest_version(spark, begun)) is None else last):
+        snapshots.commit(spark, begun, batches[-1], {})
+    done = snapshots.latest_version(spark, taken)
+    start = -1 if done is None else done
+    for end in snapshots.committed_versions(spark, begun):
+        if end > start:
+            take(spark.read.schema(FEED_SCHEMA).parquet(*[_epoch_path(kept, "batches", n) for n in batches if start < n <= end]), end)
+            snapshots.commit(spark, taken, end, {})
+            start = end
+
+
+def _run(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+         processing_time: str | None = None, each_batch: bool = False):
     """Start the query; drain what has landed and stop, or keep running.
 
     With ``processing_time`` (for example ``"1 minute"``) the query keeps
-    running and is returned at once; otherwise it processes everything that
-    has landed (``availableNow``) and returns when done.
+    running and is returned at once, and ``take`` gets every batch; otherwise it
+    processes everything that has landed (``availableNow``) and returns when
+    done. ``take`` then gets all batches together, unless ``each_batch`` is set.
     """
-    writer = (stream.writeStream.queryName(name).foreachBatch(handler)
+    kept = f"{checkpoint.rstrip('/')}/kept"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(_epoch_path(kept, "batches", epoch))
+        if processing_time or each_batch:
+            _take_kept(batch.sparkSession, kept, take)
+
+    writer = (stream.writeStream.queryName(name).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    _take_kept(stream.sparkSession, kept, take)
     return query
 
 
@@ -83,22 +116,26 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
 
 #: Folders that stored records are dealt to by file, so that a batch looks for its files' earlier records in a few of them.
 SHELVES = 1024
+#: Lines of a file that one task de-duplicates and writes.
+SLICE_LINES = 100_000
 _STORED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
 def _store_new(batch: DataFrame, root: str, epoch: int) -> DataFrame:
-    """Store the batch's records that no earlier epoch holds, once each, and return them.
+    """Store the records that no earlier epoch holds, once each, and return them.
 
-    ``root`` has a folder for each shelf and in it one for each epoch. A replayed
-    batch replaces its own folders, and finds the same new records as before.
+    ``root`` has a folder for each shelf and in it one for each epoch. Records that
+    are stored again replace their own folders, and the same ones are new as before.
+    A file's lines are brought together in a few tasks, so that a shelf gets few files.
     """
     spark = batch.sparkSession
     shelved = batch.withColumn("shelf", F.pmod(F.crc32(F.coalesce("feed_file", F.lit("")).cast("binary")), F.lit(SHELVES)).cast("int"))
     shelves = [f"{root}/shelf={row[0]}" for row in shelved.select("shelf").distinct().collect()]
-    others = [c for c in shelved.columns if c not in (*RECORD_KEY, "landed_at")]
-    records = shelved.groupBy(*RECORD_KEY).agg(
+    others = [c for c in batch.columns if c not in (*RECORD_KEY, "landed_at")]
+    dealt = ["shelf", "slice"]
+    records = shelved.withColumn("slice", F.floor(F.col("line_no") / SLICE_LINES)).repartition(*dealt).groupBy(*dealt, *RECORD_KEY).agg(
         F.min("landed_at").alias("landed_at"), F.any_value(F.struct(*others)).alias("_record")).select(
-        *RECORD_KEY, "landed_at", "_record.*")
+        *RECORD_KEY, "landed_at", "_record.*", "shelf")
     earlier = [shelf for shelf in shelves if snapshots.exists(spark, shelf)]
     if earlier:
         taken = spark.read.schema(_STORED_SCHEMA).option("basePath", root).parquet(*earlier).where(F.col("epoch") < epoch)
@@ -123,13 +160,13 @@ def stream_outputs(records: DataFrame) -> dict[str, DataFrame]:
 
 
 def ingest_handler(root: str, outputs=OUTPUTS):
-    """A ``foreachBatch`` function writing the chosen append outputs.
+    """A function of landed records and their epoch that writes the chosen append outputs.
 
-    The batch's new records are written once below ``raw``; every output is
-    derived from that copy, so the batch is read and de-duplicated once.
+    New records are written once below ``raw``; every output is derived from
+    that copy, so they are de-duplicated once.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        built = stream_outputs(_store_new(batch, f"{root.rstrip('/')}/raw", epoch))
+    def handle(landed: DataFrame, epoch: int) -> None:
+        built = stream_outputs(_store_new(landed, f"{root.rstrip('/')}/raw", epoch))
         for name in outputs:
             built[name].write.mode("overwrite").parquet(_epoch_path(root, name, epoch))
     return handle
@@ -237,9 +274,9 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
     query as a failure would, and a restart with the same ``checkpoint``
     redoes that run.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
-        records = _store_new(batch, _landed_root(wh), epoch)
+    def take(landed: DataFrame, epoch: int) -> None:
+        session = landed.sparkSession
+        records = _store_new(landed, _landed_root(wh), epoch)
         if manifest is None:
             _apply_batch(records, wh, initial_master, {"stream": checkpoint, "epoch": epoch}, before_publish)
         elif processing_time:
@@ -247,7 +284,8 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
             if newest is not None:
                 _apply_complete(session, wh, initial_master, manifest, newest, before_publish)
 
-    query = _run(read_landing(spark, landing, files_per_batch), handle, checkpoint, "feed_upsert", processing_time)
+    query = _run(read_landing(spark, landing, files_per_batch), take, checkpoint, "feed_upsert", processing_time,
+                 each_batch=manifest is None)
     if not processing_time:
         if manifest is not None:
             _apply_complete(spark, wh, initial_master, manifest, None, before_publish)

@@ -341,3 +341,11 @@ def test_touched_rows_are_stored_once_with_all_their_states(spark, scratch):
     last = snapshots.latest_version(spark, wh.master)
     touched = spark.read.parquet(f"{snapshots.snapshot_path(wh.master, last)}/touched")
     assert touched.count() == touched.select("id").distinct().count() < snapshots.read_states(spark, wh.master, last).count()
+
+
+def test_a_drained_stream_appends_its_batches_together(spark, scratch, landed):
+    root = os.path.join(scratch, "out")
+    feed_stream.run_ingest(spark, landed, root, f"{root}-ck", outputs=("staging",), files_per_batch=1)
+    assert len(os.listdir(f"{root}-ck/kept/batches")) > 1
+    assert len([name for name in os.listdir(f"{root}/staging") if name.startswith("epoch=")]) == 1
+    assert feed_stream.read_output(spark, root, "staging").count() == 9
