@@ -349,3 +349,23 @@ def test_a_drained_stream_appends_its_batches_together(spark, scratch, landed):
     assert len(os.listdir(f"{root}-ck/kept/batches")) > 1
     assert len([name for name in os.listdir(f"{root}/staging") if name.startswith("epoch=")]) == 1
     assert feed_stream.read_output(spark, root, "staging").count() == 9
+
+
+def test_an_append_that_was_cut_off_is_redone_with_the_same_batches(spark, scratch, landed, monkeypatch):
+    root = os.path.join(scratch, "out")
+    run = lambda: feed_stream.run_ingest(spark, landed, root, f"{root}-ck", outputs=("diagnostics",), files_per_batch=1)
+    write = feed_stream.stream_outputs
+
+    def stop(records):
+        write(records)["diagnostics"].write.parquet(f"{root}/diagnostics/epoch=000000004")
+        raise RuntimeError("made-up crash for the test")
+
+    monkeypatch.setattr(feed_stream, "stream_outputs", stop)
+    with pytest.raises(RuntimeError):
+        run()
+    monkeypatch.setattr(feed_stream, "stream_outputs", write)
+    spark.createDataFrame([_feed_row("late.csv", 1, "L", "Late", "n/a")], feed_stream.FEED_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(scratch, "landing", "005_late.csv"))
+    run()
+    assert sorted((r["feed_file"], r["column_name"]) for r in feed_stream.read_output(spark, root, "diagnostics").collect()) == [
+        ("f4.csv", "id"), ("f4.csv", "latitude_deg"), ("late.csv", "latitude_deg")]
