@@ -369,3 +369,19 @@ def test_an_append_that_was_cut_off_is_redone_with_the_same_batches(spark, scrat
     run()
     assert sorted((r["feed_file"], r["column_name"]) for r in feed_stream.read_output(spark, root, "diagnostics").collect()) == [
         ("f4.csv", "id"), ("f4.csv", "latitude_deg"), ("late.csv", "latitude_deg")]
+
+
+def test_a_restarted_stream_stores_what_it_drained_together(spark, scratch, landed):
+    manifest, wh = os.path.join(scratch, "manifest"), Warehouse(os.path.join(scratch, "wh"))
+    spark.createDataFrame([(name, len(rows), DAY) for name, rows in FILES.items()], feed_stream.MANIFEST_SCHEMA).write.parquet(manifest)
+
+    def crash(name):
+        raise RuntimeError("made-up crash for the test")
+
+    run = lambda before_publish=None: feed_stream.run_upsert(
+        spark, landed, wh, _master(spark), f"{wh.root}/ck", files_per_batch=1, manifest=manifest, before_publish=before_publish)
+    with pytest.raises(RuntimeError):
+        run(crash)
+    run()
+    assert {name for _, folders, _ in os.walk(f"{wh.root}/landed") for name in folders if name.startswith("epoch=")} == {"epoch=4"}
+    assert len(snapshots.committed_versions(spark, wh.master)) == 3
