@@ -140,9 +140,11 @@ def _after(states: Column, event: Column) -> Column:
 def _folded(source: DataFrame, master: DataFrame, max_id: int) -> DataFrame:
     """Every touched or new master row, with its ``states`` in order; the first is the one before the runs."""
     live = source.where(F.col(SPEC.key).isNotNull())
-    first = live.groupBy(SPEC.key).agg(F.min("run").alias("run")).join(
+    first = live.groupBy(SPEC.key).agg(F.min("run").alias("first_run")).join(
         master.select(SPEC.key).where(F.col(SPEC.key).isNotNull()), SPEC.key, "left_anti")
-    new = live.join(first, [SPEC.key, "run"], "left_semi").select(*source.columns).unionByName(
+    # Joined by key alone, rows need not be shuffled again to be put in order by key.
+    marked = live.join(first, SPEC.key, "left")
+    new = marked.where("run = first_run").select(*source.columns).unionByName(
         source.where(F.col(SPEC.key).isNull()))
     numbered = number_rows(new, ("run", *SPEC.insert_order), max_id, id_col=SPEC.id_column)
     own = {SPEC.created: F.col("run_ts"), SPEC.modified: F.col("run_ts"), SPEC.version: F.lit(0).cast("long"),
@@ -152,7 +154,7 @@ def _folded(source: DataFrame, master: DataFrame, max_id: int) -> DataFrame:
         for c, kind in master.dtypes], F.lit("insert").alias("action"), "run")
 
     # One row per key and run: files that repeat a held key are refused, and new rows are taken out here.
-    events = live.join(first, [SPEC.key, "run"], "left_anti").groupBy(SPEC.key).agg(
+    events = marked.where("first_run is null or run > first_run").groupBy(SPEC.key).agg(
         F.sort_array(F.collect_list(F.struct("run", "run_ts", *SPEC.tracked))).alias("events"))
     before = master.withColumns({"action": F.lit("retained"), "run": F.lit(0).cast("long"),
                                  "history_action": F.coalesce("history_action", F.lit("retained"))}).join(events, SPEC.key)

@@ -24,7 +24,7 @@ from tarmac.plans import fold, refresh
 from tarmac.plans.fold import FeedFile
 from tarmac.plans.refresh import RunResult, Warehouse
 from tarmac.sources import snapshots
-from tarmac.sources.feed import distinct_records
+from tarmac.sources.feed import distinct_files
 
 #: Orders in which files can be applied.
 ORDERS = {
@@ -83,7 +83,7 @@ def replay(spark: SparkSession, feed: DataFrame, initial_master: DataFrame, wh:
     runs = []
     if files:
         new = feed.where(F.col("feed_file").isin([file["feed_file"] for file in files])) if done else feed
-        version = snapshots.publish(distinct_records(new), wh.raw)
+        version = snapshots.publish(distinct_files(new), wh.raw)
         runs = fold.apply_files(snapshots.read(spark, wh.raw, version), [
             FeedFile(file["feed_file"], file["landed_at"].replace(microsecond=0), {"snapshot_date": str(file["snapshot_date"])})
             for file in files], wh, initial_master)

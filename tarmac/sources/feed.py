@@ -77,3 +77,15 @@ def distinct_records(feed: DataFrame) -> DataFrame:
             .agg(F.any_value(F.struct(*others)).alias("_record"))
             .select(*RECORD_KEY, "_record.*"))
     return kept.select(*feed.columns)
+
+
+def distinct_files(feed: DataFrame) -> DataFrame:
+    """As :func:`distinct_records`, for many files of which few were sent again.
+
+    The keys of all records tell which files hold copies. Only those files' whole
+    records are shuffled; the names of these files go to every task.
+    """
+    again = feed.groupBy(*RECORD_KEY).count().where("count > 1").select(F.col("feed_file").alias("_again")).distinct()
+    same_file = F.col("feed_file").eqNullSafe(F.col("_again"))
+    return feed.join(F.broadcast(again), same_file, "left_anti").unionByName(
+        distinct_records(feed.join(F.broadcast(again), same_file, "left_semi")))

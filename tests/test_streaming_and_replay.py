@@ -18,7 +18,7 @@ from tarmac import airports as A
 from tarmac.plans import refresh, replay
 from tarmac.plans.refresh import Warehouse
 from tarmac.sources import snapshots
-from tarmac.sources.feed import read_table
+from tarmac.sources.feed import distinct_files, read_table
 from tarmac.streaming import feed_stream
 from tests.conftest import as_bag
 
@@ -385,3 +385,10 @@ def test_a_restarted_stream_stores_what_it_drained_together(spark, scratch, land
     run()
     assert {name for _, folders, _ in os.walk(f"{wh.root}/landed") for name in folders if name.startswith("epoch=")} == {"epoch=4"}
     assert len(snapshots.committed_versions(spark, wh.master)) == 3
+
+
+def test_only_files_that_were_sent_again_are_searched_for_copies(spark):
+    row = lambda file, line: _feed_row(file, line, f"K{line}", "Name")
+    rows = [row("once", 1), row("once", 2), row("again", 1), row("again", 2), row(None, 1)]
+    feed = spark.createDataFrame([*rows, row("again", 1), row(None, 1)], feed_stream.FEED_SCHEMA)
+    assert as_bag(distinct_files(feed).collect()) == as_bag(rows)
