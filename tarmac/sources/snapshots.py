@@ -49,10 +49,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small file; fails if it already exists, unless it may be replaced."""
     fs, hpath = filesystem(spark, path)
-    stream = fs.create(hpath, False)
+    stream = fs.create(hpath, replace)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

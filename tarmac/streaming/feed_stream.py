@@ -1,10 +1,11 @@
 """Streaming ingest and refresh of feed files landing in a folder.
 
 The stream reads delivered feed records (Parquet files in a landing folder,
-the columns of a landed feed table) with Structured Streaming; every
-micro-batch is first kept as it came, by ``foreachBatch``. Kept batches are taken
+the columns of a landed feed table) with Structured Streaming; of every
+micro-batch the names of its files are first noted, by ``foreachBatch``. Noted batches are taken
 in sets: one by one while a query keeps running, and all together when a query
-drains the folder, so that its time does not grow with the number of batches. A
+drains the folder, so that records are read and stored by all tasks at once. Landed
+files must stay unchanged in the folder until the query has taken them. A
 delivered file can land more than once (a re-send) and in several parts, which
 may reach the stream in different batches; each of its records is taken exactly once:
 
@@ -22,15 +23,17 @@ may reach the stream in different batches; each of its records is taken exactly
   a run cut off before its publish is redone in full after a restart, and a
   published one is never applied twice. :func:`deliveries` reports every file.
 
-Stream progress (which landing files each batch covered, the kept batches and
-which of them were taken) lives in the query's checkpoint location, under the
+Stream progress (which landing files each batch covered and which batches were
+taken) lives in the query's checkpoint location, under the
 shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +54,8 @@ FEED_SCHEMA = T.StructType(
 
 OUTPUTS = ("staging", "diagnostics", "counts")
 _COUNTS = ("records", "rejected", "staged", "warnings")
+#: Characters that make a path a pattern for Spark's readers; a backslash before one takes it as it is.
+_PATTERN = r"[{}\[\]*?\\]"
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,11 +66,22 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _take_kept(spark: SparkSession, kept: str, take: Callable[[DataFrame, int], None]) -> None:
+def _records_of(spark: SparkSession, landing: str, batches: list[str]) -> DataFrame:
+    """The records of the landed files that these batches' notes name."""
+    paths = [row["value"] for row in spark.read.text(batches).collect()]
+    if not paths:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    reader = spark.read.schema(FEED_SCHEMA)
+    if not re.search(_PATTERN, landing):
+        reader = reader.option("basePath", landing)  # for columns that stand in folder names
+    return reader.parquet(*[re.sub(_PATTERN, r"\\\g<0>", path) for path in paths])
+
+
+def _take_kept(spark: SparkSession, landing: str, kept: str, take: Callable[[DataFrame, int], None]) -> None:
     """Call ``take`` with the records of all batches not taken yet, and the number of the last one.
 
     The end of a set is noted before it is taken. After a failure the same
-    batches make up the set again, whatever has been kept since.
+    batches make up the set again, whatever has been noted since.
     """
     fs, folder = snapshots.filesystem(spark, f"{kept}/batches")
     names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
@@ -77,13 +93,13 @@ def _take_kept(spark: SparkSession, kept: str, take: Callable[[DataFrame, int],
     start = -1 if done is None else done
     for end in snapshots.committed_versions(spark, begun):
         if end > start:
-            take(spark.read.schema(FEED_SCHEMA).parquet(*[_epoch_path(kept, "batches", n) for n in batches if start < n <= end]), end)
+            take(_records_of(spark, landing, [_epoch_path(kept, "batches", n) for n in batches if start < n <= end]), end)
             snapshots.commit(spark, taken, end, {})
             start = end
 
 
-def _run(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, name: str,
-         processing_time: str | None = None, each_batch: bool = False):
+def _run(spark: SparkSession, landing: str, files_per_batch: int | None, take: Callable[[DataFrame, int], None],
+         checkpoint: str, name: str, processing_time: str | None = None, each_batch: bool = False):
     """Start the query; drain what has landed and stop, or keep running.
 
     With ``processing_time`` (for example ``"1 minute"``) the query keeps
@@ -94,17 +110,20 @@ def _run(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint:
     kept = f"{checkpoint.rstrip('/')}/kept"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_path(kept, "batches", epoch))
+        paths = sorted(unquote(row["file_path"]) for row in batch.collect())
+        snapshots.write_text(batch.sparkSession, _epoch_path(kept, "batches", epoch), "\n".join(paths), replace=True)
         if processing_time or each_batch:
-            _take_kept(batch.sparkSession, kept, take)
+            _take_kept(batch.sparkSession, landing, kept, take)
 
-    writer = (stream.writeStream.queryName(name).foreachBatch(handle)
+    # One row for each file that has any; no column of the records is read for this.
+    names = read_landing(spark, landing, files_per_batch).where("_metadata.row_index = 0").select("_metadata.file_path")
+    writer = (names.writeStream.queryName(name).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    _take_kept(stream.sparkSession, kept, take)
+    _take_kept(spark, landing, kept, take)
     return query
 
 
@@ -176,8 +195,7 @@ def run_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
                outputs=OUTPUTS, files_per_batch: int | None = None,
                processing_time: str | None = None):
     """Write the append outputs for landed files; see :func:`_run` for triggers."""
-    return _run(read_landing(spark, landing, files_per_batch), ingest_handler(root, outputs),
-                checkpoint, "feed_ingest", processing_time)
+    return _run(spark, landing, files_per_batch, ingest_handler(root, outputs), checkpoint, "feed_ingest", processing_time)
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -284,7 +302,7 @@ def run_upsert(spark: SparkSession, landing: str, wh: Warehouse, initial_master:
             if newest is not None:
                 _apply_complete(session, wh, initial_master, manifest, newest, before_publish)
 
-    query = _run(read_landing(spark, landing, files_per_batch), take, checkpoint, "feed_upsert", processing_time,
+    query = _run(spark, landing, files_per_batch, take, checkpoint, "feed_upsert", processing_time,
                  each_batch=manifest is None)
     if not processing_time:
         if manifest is not None:

@@ -392,3 +392,24 @@ def test_only_files_that_were_sent_again_are_searched_for_copies(spark):
     rows = [row("once", 1), row("once", 2), row("again", 1), row("again", 2), row(None, 1)]
     feed = spark.createDataFrame([*rows, row("again", 1), row(None, 1)], feed_stream.FEED_SCHEMA)
     assert as_bag(distinct_files(feed).collect()) == as_bag(rows)
+
+
+def test_a_stream_reads_landed_files_without_copying_them(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, ["f1.csv"])
+    # Made-up folder names with characters that addresses encode or that make a path a pattern.
+    _land(spark, os.path.join(landing, "a+b [1] 50%25"), ["f2.csv", "f4.csv"])
+    root = os.path.join(scratch, "out")
+    for pattern in (f"{landing}/{{*,*/*}}/*.parquet", f"{landing}/{{*,*/*}}/*.parquet"):
+        feed_stream.run_ingest(spark, pattern, root, f"{root}-ck", files_per_batch=1)
+        counts = {r["feed_file"]: r["records"] for r in feed_stream.read_output(spark, root, "counts").collect()}
+        assert counts == {"f1.csv": 3, "f2.csv": 3, "f4.csv": 2}
+    assert not [name for _, _, names in os.walk(f"{root}-ck/kept") for name in names if name.endswith(".parquet")]
+
+
+def test_a_stream_takes_columns_from_the_names_of_landed_folders(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    spark.createDataFrame(_rows("f1.csv") + _rows("f2.csv"), feed_stream.FEED_SCHEMA).write.partitionBy("feed_file").parquet(landing)
+    feed_stream.run_ingest(spark, landing, root, f"{root}-ck")
+    counts = {r["feed_file"]: r["records"] for r in feed_stream.read_output(spark, root, "counts").collect()}
+    assert counts == {"f1.csv": 3, "f2.csv": 3}
